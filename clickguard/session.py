@@ -53,3 +53,23 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/clickguard/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (``--py-files`` at run time).
+
+    Needed where the package is not installed on the executors, since the stateful
+    attention tracker runs as Python code there.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_clickguard_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="clickguard-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "clickguard"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="clickguard")
+    sc.addPyFile(archive)
+    sc._clickguard_shipped = True
