@@ -49,3 +49,20 @@ def new_bans(offending: DataFrame, table: DataFrame) -> DataFrame:
     cond = ((pairs["black_id"] == existing["black_id"])
             & pairs["black_name"].eqNullSafe(existing["black_name"]))
     return pairs.join(existing, cond, "left_anti")
+
+
+def ban_then_filter(visits: DataFrame, names: DataFrame, cutoff, window: str = "1 day",
+                    threshold: int = 6, time_col: str = "timestamp", list_col: str = "blackName") -> DataFrame:
+    """Two rounds of feedback: ban by name the offenders among visits before ``cutoff``,
+    then keep the visits from ``cutoff`` on whose name is on neither list.
+
+    ``cutoff`` is a timestamp column or literal; the two rounds read disjoint time ranges.
+    """
+    from clickguard.operators.blacklist import exclude_blacklisted
+
+    before = visits.where(F.col(time_col) < cutoff)
+    after = visits.where(F.col(time_col) >= cutoff)
+    listed = names.select(F.col(list_col).alias("blackName"))
+    found = offenders(exclude_blacklisted(before, listed), window, threshold, time_col)
+    grown = listed.unionByName(found.select(F.col("name").alias("blackName")))
+    return exclude_blacklisted(after, grown)

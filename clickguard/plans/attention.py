@@ -136,7 +136,12 @@ FROM ({source})
 """
 
 
-ATTENTION_CURVE_MESSAGES_SQL = _message_sql(ATTENTION_SLIDING_SQL, "window_start", "window_end", "avg", "sum")
+def window_messages_sql(windowed_sql: str) -> str:
+    """Messages for the rows of a windowed-attention query."""
+    return _message_sql(windowed_sql, "window_start", "window_end", "avg", "sum")
+
+
+ATTENTION_CURVE_MESSAGES_SQL = window_messages_sql(ATTENTION_SLIDING_SQL)
 
 
 def attention_state_messages(spark: SparkSession, folder: str) -> DataFrame:

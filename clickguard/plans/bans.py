@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.operators import blacklist, rates
-from clickguard.plans.visits import visits
+from clickguard.plans.visits import OFFENDERS_SQL, visits
 from clickguard.session import run_folder
 from clickguard.sources.blacklists import list_names
 from clickguard.sources.tables import read_table
@@ -94,3 +94,20 @@ def ban_feedback_daily(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "ban_feedback_daily")
     table_path = seed_table(read_table(spark, folder, "blacklist_rows"), f"{run}/blacklist")
     return replay_daily_bans(spark, visits(spark, folder), table_path, f"{run}/bans")
+
+
+# Offending pairs not yet rows of the table: what one round appends.
+BAN_WRITER_JOB_SQL = f"""
+SELECT DISTINCT id AS black_id, name AS black_name FROM ({OFFENDERS_SQL}) o
+WHERE NOT EXISTS (SELECT 1 FROM blacklist_rows b WHERE b.black_id = o.id AND b.black_name = o.name)
+"""
+
+# Daily feedback in closed form.  Bans block by name from the next day on, so a pair is
+# banned on its first offending day exactly when no pair of its name offended earlier.
+BAN_FEEDBACK_DAILY_SQL = f"""
+WITH f AS (SELECT id, name, min(epoch_us(window_start) // 86400000000) AS d FROM ({OFFENDERS_SQL}) GROUP BY id, name),
+     n AS (SELECT name, min(d) AS dn FROM f GROUP BY name)
+SELECT f.id, f.name, DATE '1970-01-01' + CAST(f.d AS INTEGER) AS ban_day
+FROM f JOIN n ON f.name = n.name
+WHERE f.d = n.dn
+"""

@@ -13,8 +13,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickguard.plans.attention import ATTENTION_SLIDING_SQL, ATTENTION_TUMBLING_SQL, window_messages_sql
 from clickguard.plans.bans import seed_table
-from clickguard.plans.visits import file_list, table_list
+from clickguard.plans.visits import (
+    BLACKLIST_EXCLUDE_FILE_SQL,
+    BLACKLIST_EXCLUDE_TABLE_SQL,
+    VISIT_COUNTS_SQL,
+    file_list,
+    table_list,
+)
+from clickguard.plans.words import RUNNING_WORD_COUNTS_SQL, WINDOWED_WORD_COUNTS_SQL
 from clickguard.session import run_folder
 from clickguard.sources.blacklists import list_names
 from clickguard.sources.streams import table_stream
@@ -181,3 +189,15 @@ def product_relay_job(spark: SparkSession, folder: str) -> DataFrame:
     finish(*jobs.relay_products(records, f"{run}/checkpoint", path=f"{run}/topic", console=True,
                                 trigger=TO_END))
     return sinks.all_rows(spark, f"{run}/topic").drop(sinks.EPOCH)
+
+
+# Final results of the streams, stated over the recorded tables.
+WORD_COUNT_JOB_SQL = WINDOWED_WORD_COUNTS_SQL
+RUNNING_WORD_COUNT_STREAM_SQL = RUNNING_WORD_COUNTS_SQL
+VISIT_FILTER_FILE_JOB_SQL = f"SELECT id, name FROM ({BLACKLIST_EXCLUDE_FILE_SQL})"
+VISIT_FILTER_TABLE_STREAM_SQL = f'SELECT id, name, "timestamp" FROM ({BLACKLIST_EXCLUDE_TABLE_SQL})'
+VISIT_COUNTS_COMPLETE_STREAM_SQL = VISIT_COUNTS_SQL
+ATTENTION_TUMBLING_STREAM_SQL = ATTENTION_TUMBLING_SQL
+ATTENTION_CURVE_STREAM_SQL = ATTENTION_SLIDING_SQL
+ATTENTION_PUBLISH_JOB_SQL = window_messages_sql(ATTENTION_TUMBLING_SQL)
+PRODUCT_RELAY_JOB_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM product_messages'

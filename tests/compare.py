@@ -9,15 +9,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("visit_lines", "word_lines", "product_messages", "blacklist_lines", "blacklist_rows")
-
-
 def duck(folder: str, sql: str) -> pd.DataFrame:
+    """Run ``sql`` with every table of ``folder`` registered as a view of its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            path = os.path.join(folder, f)
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
