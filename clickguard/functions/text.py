@@ -13,11 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020 count as surrounding whitespace when a number is read.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_BLANKS = "".join(chr(code) for code in range(0x21))
 # Accepted number texts: optional sign and ASCII digits; doubles may add a fraction and an
-# exponent.  Words such as inf or NaN and hexadecimal forms are not numbers here.
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# exponent.  Words such as inf or NaN and hexadecimal forms are not numbers here.  Either
+# may be padded with characters up to U+0020, which Spark's casts strip.
+_PAD = r"[\x00-\x20]*"
+_INTEGER = rf"^{_PAD}[+-]?[0-9]+{_PAD}$"
+_DECIMAL = rf"^{_PAD}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_PAD}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +32,7 @@ def split_fields(value: Column | str, sep: str) -> Column:
     pattern = re.escape(sep)
     if len(sep) == 1:
         # One-character separator: trailing empty fields are exactly trailing separators.
-        body = F.regexp_replace(value, F.lit(f"(?:{pattern})+$"), F.lit(""))
+        body = F.rtrim(value, F.lit(sep))
         return (F.when(value == "", F.array(F.lit("")))
                 .when(body == "", F.array().cast("array<string>"))
                 .otherwise(F.split(body, pattern, -1)))
@@ -39,24 +41,45 @@ def split_fields(value: Column | str, sep: str) -> Column:
     return F.when(value == "", parts).otherwise(F.slice(parts, F.lit(1), last))
 
 
+def exact_fields(value: Column | str, sep: str, n: int) -> tuple[Column, Column]:
+    """``(ok, parts)``: whether ``value`` has exactly ``n`` fields once trailing empty fields
+    are dropped, and its raw parts (fields ``0 .. n-1`` are ``parts[i]`` when ``ok``).
+
+    Equivalent to ``size(split_fields(value, sep)) == n``, but checks the n-th part and
+    what follows it instead of rebuilding the array.
+    """
+    value = _col(value)
+    parts = F.split(value, re.escape(sep), -1)
+    tail = F.slice(parts, F.lit(n + 1), F.greatest(F.size(parts) - F.lit(n), F.lit(0)))
+    ok = (F.size(parts) >= n) & (F.get(parts, n - 1) != "") & (F.array_join(tail, "") == "")
+    return ok, parts
+
+
 def java_trim(text: Column | str) -> Column:
     """Strip characters up to U+0020 from both ends."""
-    return F.regexp_replace(_col(text), F.lit(_EDGE_BLANKS), F.lit(""))
+    return F.btrim(_col(text), F.lit(_BLANKS))
+
+
+def is_integer_text(text: Column | str) -> Column:
+    """Whether ``text`` is a decimal integer, possibly padded with whitespace."""
+    return _col(text).rlike(_INTEGER)
+
+
+def is_decimal_text(text: Column | str) -> Column:
+    """Whether ``text`` is a decimal number (sign, fraction, exponent), possibly padded."""
+    return _col(text).rlike(_DECIMAL)
 
 
 def int_or_null(text: Column | str) -> Column:
-    """The 32-bit integer written by ``text`` after trimming, else null."""
-    t = java_trim(text)
-    return F.when(t.rlike(_INTEGER), t.try_cast("int"))
+    """The 32-bit integer written by ``text`` (padding stripped), else null."""
+    return F.when(is_integer_text(text), _col(text).try_cast("int"))
 
 
 def long_or_null(text: Column | str) -> Column:
-    """The 64-bit integer written by ``text`` after trimming, else null."""
-    t = java_trim(text)
-    return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
+    """The 64-bit integer written by ``text`` (padding stripped), else null."""
+    return F.when(is_integer_text(text), _col(text).try_cast("bigint"))
 
 
 def decimal_or_null(text: Column | str) -> Column:
-    """The double written by ``text`` (sign, fraction, exponent) after trimming, else null."""
-    t = java_trim(text)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    """The double written by ``text`` (padding stripped), else null."""
+    return F.when(is_decimal_text(text), _col(text).try_cast("double"))

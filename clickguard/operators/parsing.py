@@ -12,13 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.text import decimal_or_null, int_or_null, long_or_null, split_fields
+from clickguard.functions.text import (
+    decimal_or_null,
+    exact_fields,
+    int_or_null,
+    long_or_null,
+    split_fields,
+)
 
 VISIT_SEPARATOR = " "
 WORD_SEPARATOR = ","
 PRODUCT_SEPARATOR = "::"
 PRODUCT_FIELDS = ("goodID", "browNum", "stayTime", "isColl", "buyNum", "times")
 
+# A whole valid product payload: the product id up to the first "::", four padded decimal
+# numbers and a padded integer, then nothing but empty fields.
+_PAD = r"[\x00-\x20]*"
+_NUM = rf"{_PAD}[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?{_PAD}"
+_INT = rf"{_PAD}[+-]?[0-9]+{_PAD}"
+VALID_PRODUCT_LINE = rf"^(?:[^:]|:(?!:))*::{_NUM}::{_NUM}::{_NUM}::{_NUM}::{_INT}(?:::)*$"
+
 
 def _around(df: DataFrame, value_col: str, new: list[Column]) -> list[Column]:
     """Input columns with ``value_col`` replaced by ``new``."""
@@ -50,13 +63,16 @@ def parse_visits(lines: DataFrame, value_col: str = "value", on_error: str = "dr
     A line splits at each single space; after dropping trailing empty fields exactly two
     must remain.  The first, stripped of whitespace, must be a 32-bit integer; the second
     is the name, unchanged.  Other columns (``line_no``, ``timestamp``) pass through.
+
+    Validity is checked on the raw line and the projection only casts, so the cheap
+    filter runs first and the typed columns are built once, for kept lines only.
     """
     value = F.col(value_col)
-    n, uid, name = _visit_parts(value)
-    staged = lines.select(*lines.columns, n.alias("_n"), uid.alias("_id"), name.alias("_name"))
-    valid = (F.col("_n") == 2) & F.col("_id").isNotNull()
-    kept = staged.where(_check(valid, "visit line", value, on_error))
-    return kept.select(_around(lines, value_col, [F.col("_id").alias("id"), F.col("_name").alias("name")]))
+    two, parts = exact_fields(value, VISIT_SEPARATOR, 2)
+    valid = two & int_or_null(F.get(parts, 0)).isNotNull()
+    kept = lines.where(_check(valid, "visit line", value, on_error))
+    typed = [F.get(parts, 0).try_cast("int").alias("id"), F.get(parts, 1).alias("name")]
+    return kept.select(_around(lines, value_col, typed))
 
 
 def visit_line_problems(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -112,19 +128,15 @@ def parse_product_events(records: DataFrame, keep: tuple[str, ...] = ("partition
     kept exactly as written.  No range checks: negative values stay.
     """
     text = F.col(value_col).cast("string")
-    n, typed = _product_parts(text)
-    names = ["_g", "_b", "_s", "_i", "_u", "_ms"]
-    staged = records.select(*[F.col(k) for k in keep], text.alias("_text"), n.alias("_n"),
-                            *[c.alias(a) for c, a in zip(typed, names)])
-    valid = (F.col("_text").isNotNull() & (F.col("_n") == 6)
-             & F.col("_b").isNotNull() & F.col("_s").isNotNull() & F.col("_i").isNotNull()
-             & F.col("_u").isNotNull() & F.col("_ms").isNotNull())
-    kept = staged.where(_check(valid, "product event", F.col("_text"), on_error))
-    times = F.timestamp_micros(F.try_multiply(F.col("_ms"), F.lit(1000)))
-    return kept.select(*[F.col(k) for k in keep],
-                       F.col("_g").alias("goodID"), F.col("_b").alias("browNum"),
-                       F.col("_s").alias("stayTime"), F.col("_i").alias("isColl"),
-                       F.col("_u").alias("buyNum"), times.alias("times"))
+    parts = F.split(text, PRODUCT_SEPARATOR, -1)
+    valid = text.rlike(VALID_PRODUCT_LINE) & F.get(parts, 5).try_cast("bigint").isNotNull()
+    kept = records.where(_check(F.coalesce(valid, F.lit(False)), "product event", text, on_error))
+    numbers = [F.get(parts, i).try_cast("double").alias(name)
+               for i, name in enumerate(PRODUCT_FIELDS[1:5], start=1)]
+    millis = F.get(parts, 5).try_cast("bigint")
+    times = F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+    return kept.select(*[F.col(k) for k in keep], F.get(parts, 0).alias("goodID"), *numbers,
+                       times.alias("times"))
 
 
 def product_record_problems(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),

@@ -56,44 +56,46 @@ def ban_writer_job(spark: SparkSession, folder: str, table_path: str | None = No
     return append_new_bans(spark, visits(spark, folder), table_path, f"{run}/appended")
 
 
-def _day_range(visits_df: DataFrame) -> tuple[int, int] | None:
-    row = visits_df.agg(F.min(F.unix_seconds("timestamp")).alias("lo"),
-                        F.max(F.unix_seconds("timestamp")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"] // DAY_SECONDS, row["hi"] // DAY_SECONDS
-
-
-def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: str, log_path: str,
+def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: str, work_path: str,
                       window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD) -> DataFrame:
     """Replay visits one UTC day at a time, banning each day's offenders by name.
 
-    Before a day is processed, the previous day's bans are appended to the table, so
-    they block that name, namesakes included, from then on.  Each day reads only its own
-    time range (the filter reaches the Parquet scan).  Returns the ban log
+    Before a day is processed, the earlier days' bans are appended to the table, so they
+    block that name, namesakes included, from then on.  Returns the ban log
     ``id, name, ban_day``.
+
+    Exclusion is by name, so it commutes with counting per (id, name): the visits are
+    read and counted once, excluding the names listed at the start, and only the
+    offending windows are kept, per day, in a small table under ``work_path``.  Each day
+    then only checks its offending windows against the table as it stands.
     """
-    days = _day_range(visits_df)
-    if days is None:
+    start_table = spark.read.parquet(table_path)
+    day = F.floor(F.unix_seconds("timestamp") / DAY_SECONDS).cast("int").alias("day")
+    kept = blacklist.exclude_blacklisted(visits_df, list_names(start_table))
+    counted = kept.groupBy(day, F.window("timestamp", window).alias("window"), "id", "name").count()
+    (counted.where(F.col("count") >= threshold).select("day", "id", "name")
+     .write.mode("overwrite").partitionBy("day").parquet(f"{work_path}/offending"))
+    offending = spark.read.parquet(f"{work_path}/offending")
+    days = sorted(r["day"] for r in offending.select("day").distinct().collect())
+    for d in days:
+        table = spark.read.parquet(table_path)
+        today = offending.where(F.col("day") == d)
+        fresh = blacklist.exclude_blacklisted(today, list_names(table))
+        out = f"{work_path}/bans/day={d}"
+        rates.new_bans(fresh, table).write.mode("overwrite").parquet(out)
+        spark.read.parquet(out).write.mode("append").parquet(table_path)
+    if not days:
         return spark.createDataFrame([], "id int, name string, ban_day date")
-    for day in range(days[0], days[1] + 1):
-        start = F.timestamp_seconds(F.lit(day * DAY_SECONDS))
-        end = F.timestamp_seconds(F.lit((day + 1) * DAY_SECONDS))
-        today = visits_df.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-        day_out = f"{log_path}/day={day}"
-        append_new_bans(spark, today, table_path, f"{log_path}-pending/day={day}", window, threshold)
-        (spark.read.parquet(f"{log_path}-pending/day={day}")
-         .select(F.col("black_id").alias("id"), F.col("black_name").alias("name"),
-                 F.date_from_unix_date(F.lit(day)).alias("ban_day"))
-         .write.mode("overwrite").parquet(day_out))
-    return spark.read.parquet(log_path).select("id", "name", "ban_day")
+    return spark.read.parquet(f"{work_path}/bans").select(
+        F.col("black_id").alias("id"), F.col("black_name").alias("name"),
+        F.date_from_unix_date("day").alias("ban_day"))
 
 
 def ban_feedback_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ban feedback over ``visit_lines``, starting from ``blacklist_rows``."""
     run = run_folder(spark, "ban_feedback_daily")
     table_path = seed_table(read_table(spark, folder, "blacklist_rows"), f"{run}/blacklist")
-    return replay_daily_bans(spark, visits(spark, folder), table_path, f"{run}/bans")
+    return replay_daily_bans(spark, visits(spark, folder), table_path, f"{run}/work")
 
 
 # Offending pairs not yet rows of the table: what one round appends.
