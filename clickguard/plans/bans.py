@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickguard.operators import blacklist, rates
 from clickguard.plans.visits import OFFENDERS_SQL, visits
 from clickguard.session import run_folder
-from clickguard.sources.blacklists import list_names
+from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.sources.tables import read_table
 
 DAY_SECONDS = 86_400
@@ -26,7 +26,7 @@ def seed_table(seed: DataFrame, table_path: str) -> str:
     return table_path
 
 
-def append_new_bans(spark: SparkSession, visits_df: DataFrame, table_path: str, out_path: str,
+def append_new_bans(spark: SparkSession, visits_df: DataFrame, table_path: BanTable | str, out_path: str,
                     window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD) -> DataFrame:
     """One round of banning over ``visits_df``; returns the rows appended to the table.
 
@@ -35,15 +35,16 @@ def append_new_bans(spark: SparkSession, visits_df: DataFrame, table_path: str,
     and then appended to the table from there, so the result is stable and a rerun
     appends nothing.
     """
-    table = spark.read.parquet(table_path)
+    store = ban_table(table_path)
+    table = store.read(spark)
     found = rates.offenders(blacklist.exclude_blacklisted(visits_df, list_names(table)), window, threshold)
     rates.new_bans(found, table).write.mode("overwrite").parquet(out_path)
     appended = spark.read.parquet(out_path)
-    appended.write.mode("append").parquet(table_path)
+    store.append(appended)
     return appended
 
 
-def ban_writer_job(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+def ban_writer_job(spark: SparkSession, folder: str, table_path: BanTable | str | None = None) -> DataFrame:
     """Ban users with at least 10 visits in a 30-second window, appending each new
     ``(black_id, black_name)`` once to the blacklist table.
 
@@ -56,7 +57,7 @@ def ban_writer_job(spark: SparkSession, folder: str, table_path: str | None = No
     return append_new_bans(spark, visits(spark, folder), table_path, f"{run}/appended")
 
 
-def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: str, work_path: str,
+def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: BanTable | str, work_path: str,
                       window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD) -> DataFrame:
     """Replay visits one UTC day at a time, banning each day's offenders by name.
 
@@ -69,7 +70,8 @@ def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: str
     offending windows are kept, per day, in a small table under ``work_path``.  Each day
     then only checks its offending windows against the table as it stands.
     """
-    start_table = spark.read.parquet(table_path)
+    store = ban_table(table_path)
+    start_table = store.read(spark)
     day = F.floor(F.unix_seconds("timestamp") / DAY_SECONDS).cast("int").alias("day")
     kept = blacklist.exclude_blacklisted(visits_df, list_names(start_table))
     counted = kept.groupBy(day, F.window("timestamp", window).alias("window"), "id", "name").count()
@@ -78,12 +80,12 @@ def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: str
     offending = spark.read.parquet(f"{work_path}/offending")
     days = sorted(r["day"] for r in offending.select("day").distinct().collect())
     for d in days:
-        table = spark.read.parquet(table_path)
+        table = store.read(spark)
         today = offending.where(F.col("day") == d)
         fresh = blacklist.exclude_blacklisted(today, list_names(table))
         out = f"{work_path}/bans/day={d}"
         rates.new_bans(fresh, table).write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).write.mode("append").parquet(table_path)
+        store.append(spark.read.parquet(out))
     if not days:
         return spark.createDataFrame([], "id int, name string, ban_day date")
     return spark.read.parquet(f"{work_path}/bans").select(

@@ -41,3 +41,51 @@ def list_names(table: DataFrame, name_col: str = "black_name") -> DataFrame:
 def table_rows(table: DataFrame) -> DataFrame:
     """The ``(black_id, black_name)`` rows of a blacklist table."""
     return table.select("black_id", "black_name")
+
+
+class BanTable:
+    """A blacklist table that jobs read afresh and append bans to.
+
+    ``ParquetBanTable`` keeps it as a Parquet folder; ``JdbcBanTable`` as a database table.
+    Rows are ``(black_id int, black_name string)``.
+    """
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        raise NotImplementedError
+
+    def append(self, rows: DataFrame) -> None:
+        raise NotImplementedError
+
+
+class ParquetBanTable(BanTable):
+    def __init__(self, path: str):
+        self.path = path
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.select("black_id", "black_name").write.mode("append").parquet(self.path)
+
+
+class JdbcBanTable(BanTable):
+    """A database table through Spark's JDBC source and writer.
+
+    Inserts go through the JDBC writer in batches, from at most ``write_partitions``
+    connections.
+    """
+
+    def __init__(self, url: str, table: str, write_partitions: int = 4, **properties: str):
+        self.url, self.table, self.write_partitions, self.properties = url, table, write_partitions, properties
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_list_table(spark, self.url, self.table, **self.properties)
+
+    def append(self, rows: DataFrame) -> None:
+        (rows.select("black_id", "black_name").coalesce(self.write_partitions)
+         .write.mode("append").jdbc(self.url, self.table, properties=self.properties))
+
+
+def ban_table(table: "BanTable | str") -> BanTable:
+    """A ``BanTable``; a plain string names a Parquet folder."""
+    return ParquetBanTable(table) if isinstance(table, str) else table

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.operators import attention, blacklist, parsing, rates, words
-from clickguard.sources.blacklists import list_names
+from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
 from clickguard.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, tracker
 
@@ -108,7 +108,7 @@ def offenders_stream(lines: DataFrame, names: DataFrame, out: str, checkpoint: s
     return _start(found, "append", checkpoint, trigger, None, "parquet", out)
 
 
-def ban_visitors(lines: DataFrame, table_path: str, bans_out: str, checkpoint: str,
+def ban_visitors(lines: DataFrame, table_path: BanTable | str, bans_out: str, checkpoint: str,
                  window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD,
                  delay: str = "30 seconds", trigger: dict | None = None,
                  live_view_checkpoint: str | None = None) -> list[StreamingQuery]:
@@ -124,15 +124,16 @@ def ban_visitors(lines: DataFrame, table_path: str, bans_out: str, checkpoint: s
     mode on the console as well.
     """
     spark = lines.sparkSession
-    start_table = spark.read.parquet(table_path)
+    store = ban_table(table_path)
+    start_table = store.read(spark)
     found = _offending(lines, list_names(start_table), window, threshold, delay)
 
     def ban(batch: DataFrame, epoch_id: int) -> None:
-        table = spark.read.parquet(table_path)
+        table = store.read(spark)
         fresh = blacklist.exclude_blacklisted(batch, list_names(table))
         pending = f"{bans_out}/{sinks.EPOCH}={epoch_id}"
         rates.new_bans(fresh, table).write.mode("overwrite").parquet(pending)
-        spark.read.parquet(pending).write.mode("append").parquet(table_path)
+        store.append(spark.read.parquet(pending))
 
     queries = [_start(found, "append", checkpoint, trigger, None, ban)]
     if live_view_checkpoint:
@@ -183,16 +184,18 @@ def publish_attention(records: DataFrame, checkpoint: str, servers: str | None =
 
 
 def track_attention(records: DataFrame, out: str | None, checkpoint: str, timeout: str = "30 seconds",
-                    expiry: str = "first_batch", trigger: dict | None = None) -> StreamingQuery:
+                    expiry: str = "first_batch", trigger: dict | None = None,
+                    output_mode: str = "update") -> StreamingQuery:
     """Per product and micro-batch emit ``nowData, total, goodID, times`` from state that
     expires by processing time (see ``clickguard.streaming.state``).  ``out=None`` prints
-    to the console."""
+    to the console.  ``output_mode="append"`` suits sinks that only take appends; the
+    tracker emits each row once either way."""
     scored = _scored(records).select("goodID", "rank", "times")
     conf = "NoTimeout" if expiry == "none" else "ProcessingTimeTimeout"
     tracked = scored.groupBy("goodID").applyInPandasWithState(
-        tracker(duration_ms(timeout), expiry), OUTPUT_SCHEMA, STATE_SCHEMA, "update", conf)
+        tracker(duration_ms(timeout), expiry), OUTPUT_SCHEMA, STATE_SCHEMA, output_mode, conf)
     sink = "console" if out is None else sinks.epoch_writer(out)
-    return _start(tracked, "update", checkpoint, trigger, None, sink)
+    return _start(tracked, output_mode, checkpoint, trigger, None, sink)
 
 
 def relay_products(records: DataFrame, checkpoint_root: str, servers: str | None = None,

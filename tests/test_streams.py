@@ -98,11 +98,12 @@ def product_folder(spark, folder, batches):
         add_file(spark, folder, [(line.encode(),) for line in lines], PRODUCTS)
 
 
-def test_tracker_follows_the_worked_example(spark, scratch):
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_tracker_follows_the_worked_example(spark, scratch, mode):
     src, out = f"{scratch}/in", f"{scratch}/out"
     product_folder(spark, src, BATCHES)
     q = jobs.track_attention(replay(spark, src, PRODUCTS), out, f"{scratch}/ckpt", expiry="none",
-                             trigger={"availableNow": True})
+                             trigger={"availableNow": True}, output_mode=mode)
     run_to_end(q)
     rows = spark.read.parquet(out).orderBy("epoch", "goodID").collect()
     got = [(r.epoch, r.goodID, round(r.nowData, 6), round(r.total, 6), r.times.strftime("%H:%M:%S")) for r in rows]
