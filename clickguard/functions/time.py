@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,15 @@ def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format an instant as UTC wall-clock text, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+
+
+_UNITS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
+          "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def duration_us(text: str) -> int:
+    """``"30 seconds"`` -> 30000000 (microseconds)."""
+    m = re.fullmatch(r"\s*(\d+)\s*(microsecond|millisecond|second|minute|hour|day)s?\s*", text)
+    if not m:
+        raise ValueError(f"not a duration: {text!r}")
+    return int(m.group(1)) * _UNITS[m.group(2)]

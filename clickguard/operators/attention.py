@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.messages import encode_message
+from clickguard.functions.time import duration_us
 
 # Weights of views, dwell seconds, favouriting and purchases in the attention score.
 DEFAULT_WEIGHTS = (0.8, 0.6, 1.0, 1.0)
@@ -64,7 +65,18 @@ def attention_totals(scored: DataFrame, batch_col: str) -> DataFrame:
 def windowed_attention(scored: DataFrame, length: str = "30 seconds", slide: str | None = None,
                        time_col: str = "times", flat: bool = True) -> DataFrame:
     """Mean and sum of rank per product in tumbling (or, with ``slide``, sliding) windows
-    of event time: ``window_start, window_end, goodID, avg, sum``."""
+    of event time: ``window_start, window_end, goodID, avg, sum``.
+
+    On a table, sliding windows are built from panes: events are first summed per
+    product and ``slide``-long pane, and only those pane sums are spread over the
+    ``length / slide`` windows that contain each pane.  Every event is then aggregated
+    once instead of once per window.  Streams (and ``flat=False``) use Spark's sliding
+    ``window``, since a streaming query allows one aggregation.
+    """
+    if slide and flat and not scored.isStreaming:
+        step, span = duration_us(slide), duration_us(length)
+        if span % step == 0 and span > step:
+            return _sliding_by_panes(scored, step, span, time_col)
     win = F.window(time_col, length, slide) if slide else F.window(time_col, length)
     agg = scored.groupBy(win.alias("window"), "goodID").agg(F.avg("rank").alias("avg"),
                                                             F.sum("rank").alias("sum"))
@@ -74,6 +86,21 @@ def windowed_attention(scored: DataFrame, length: str = "30 seconds", slide: str
                       "goodID", "avg", "sum")
 
 
+def _sliding_by_panes(scored: DataFrame, step: int, span: int, time_col: str) -> DataFrame:
+    pane = F.window(time_col, f"{step} microseconds").start
+    panes = (scored.where(F.col(time_col).isNotNull())
+             .groupBy(pane.alias("pane"), "goodID")
+             .agg(F.sum("rank").alias("s"), F.count("rank").alias("n")))
+    offsets = F.array(*[F.lit(k * step) for k in range(span // step)])
+    spread = (panes.select("pane", "goodID", "s", "n", F.explode(offsets).alias("back"))
+              .select(F.timestamp_micros(F.unix_micros("pane") - F.col("back")).alias("window_start"),
+                      "goodID", "s", "n"))
+    agg = spread.groupBy("window_start", "goodID").agg(F.sum("s").alias("sum"), F.sum("n").alias("n"))
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(span))
+    return agg.select("window_start", end.alias("window_end"), "goodID",
+                      (F.col("sum") / F.col("n")).alias("avg"), "sum")
+
+
 def window_messages(windowed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``key, value`` JSON messages from ``window_start, window_end, goodID, avg, sum``."""
     k, v = encode_message("window_start", "window_end", "goodID", "avg", "sum")

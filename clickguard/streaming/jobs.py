@@ -10,28 +10,24 @@ with a ``value`` payload.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickguard.functions.time import duration_us
 from clickguard.operators import attention, blacklist, parsing, rates, words
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
 from clickguard.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, tracker
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
-_UNITS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
 
 
 def duration_ms(text: str) -> int:
     """``"30 seconds"`` -> 30000."""
-    m = re.fullmatch(r"\s*(\d+)\s*(millisecond|second|minute|hour|day)s?\s*", text)
-    if not m:
-        raise ValueError(f"not a duration: {text!r}")
-    return int(m.group(1)) * _UNITS[m.group(2)]
+    return duration_us(text) // 1000
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None, name: str | None,
