@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
@@ -31,11 +31,15 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The final state of an update-mode result: the latest row per key across epochs."""
+    """The final state of an update-mode result: the latest row per key across epochs.
+
+    A hash aggregate with ``max_by`` keeps one row per key and task before the shuffle.
+    """
     rows = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
-    return (rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_rank", EPOCH))
+    values = [c for c in rows.columns if c not in keys and c != EPOCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_latest"))
+    out = {k: F.col(k) for k in keys} | {v: F.col(f"_latest.{v}").alias(v) for v in values}
+    return latest.select(*[out[c] for c in rows.columns if c != EPOCH])
 
 
 def all_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -146,3 +146,21 @@ def test_expiry_policies(spark, scratch, expiry, expired):
         q.stop()
     for r in spark.read.parquet(out).where(F.col("times").isNull()).collect():
         assert (r.nowData, r.total) == (0.0, 0.0)
+
+
+def test_update_mode_resume_matches_the_table_form(spark, scratch):
+    from clickguard.operators import attention, parsing
+
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    product_folder(spark, src, BATCHES[:2])
+    run_to_end(jobs.windowed_attention(replay(spark, src, PRODUCTS), out, ckpt, "5 minutes", "1 minute",
+                                       trigger={"availableNow": True}))
+    product_folder(spark, src, BATCHES[2:])
+    run_to_end(jobs.windowed_attention(replay(spark, src, PRODUCTS), out, ckpt, "5 minutes", "1 minute",
+                                       trigger={"availableNow": True}))
+    streamed = sinks.latest_rows(spark, out, ["window_start", "goodID"])
+    table = attention.windowed_attention(
+        attention.score(parsing.parse_product_events(spark.read.parquet(src), keep=())), "5 minutes", "1 minute")
+    got = {(r.window_start, r.goodID): (round(r.avg, 9), round(r.sum, 9)) for r in streamed.collect()}
+    want = {(r.window_start, r.goodID): (round(r.avg, 9), round(r.sum, 9)) for r in table.collect()}
+    assert got == want and len(got) == 18
