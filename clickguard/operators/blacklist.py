@@ -18,33 +18,51 @@ def _names(names: DataFrame, list_col: str, broadcast: bool) -> DataFrame:
     return F.broadcast(side) if broadcast else side
 
 
+def _join(visits: DataFrame, names: DataFrame, how: str, list_col: str, name_col: str,
+          broadcast: bool, salt_buckets: int | None) -> DataFrame:
+    side = _names(names, list_col, broadcast)
+    if not salt_buckets or broadcast:
+        return visits.join(side, visits[name_col] == side["blackName"], how)
+    # Salted sort-merge join: each visit goes to one of ``salt_buckets`` sub-keys of its
+    # name and every list entry is copied to all of them, so a name carried by a large
+    # share of the visits spreads over that many tasks.  Each visit still meets every
+    # entry of its name exactly once.
+    salted = visits.withColumn("_salt", F.pmod(F.xxhash64(*visits.columns), F.lit(salt_buckets)))
+    copies = side.select("blackName", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
+    cond = (salted[name_col] == copies["blackName"]) & (salted["_salt"] == copies["_salt"])
+    joined = salted.join(copies, cond, how)
+    keep = [salted[c] for c in visits.columns] + ([copies["blackName"]] if how == "left" else [])
+    return joined.select(keep)
+
+
 def flag_blacklisted(visits: DataFrame, names: DataFrame, list_col: str = "blackName",
-                     name_col: str = "name", broadcast: bool = False) -> DataFrame:
+                     name_col: str = "name", broadcast: bool = False,
+                     salt_buckets: int | None = None) -> DataFrame:
     """Each visit with ``blackName``: one row per matching list entry, or one null row.
 
     A name listed k times gives k rows.  ``broadcast=True`` is for lists whose size the
-    caller has bounded.
+    caller has bounded; ``salt_buckets`` spreads hot names when the list is joined by
+    sort-merge.
     """
-    side = _names(names, list_col, broadcast)
-    return visits.join(side, visits[name_col] == side["blackName"], "left")
+    return _join(visits, names, "left", list_col, name_col, broadcast, salt_buckets)
 
 
 def exclude_blacklisted(visits: DataFrame, names: DataFrame, list_col: str = "blackName",
-                        name_col: str = "name", broadcast: bool = False) -> DataFrame:
+                        name_col: str = "name", broadcast: bool = False,
+                        salt_buckets: int | None = None) -> DataFrame:
     """The visits whose name equals no list entry; repeated visits stay.
 
     Equal to ``flag_blacklisted`` followed by ``blackName IS NULL``, written as an anti
     join so no visit is ever multiplied.
     """
-    side = _names(names, list_col, broadcast)
-    return visits.join(side, visits[name_col] == side["blackName"], "left_anti")
+    return _join(visits, names, "left_anti", list_col, name_col, broadcast, salt_buckets)
 
 
 def blocked_visits(visits: DataFrame, names: DataFrame, list_col: str = "blackName",
-                   name_col: str = "name", broadcast: bool = False) -> DataFrame:
+                   name_col: str = "name", broadcast: bool = False,
+                   salt_buckets: int | None = None) -> DataFrame:
     """The visits a list removes, once each however often the name is listed."""
-    side = _names(names, list_col, broadcast)
-    return visits.join(side, visits[name_col] == side["blackName"], "left_semi")
+    return _join(visits, names, "left_semi", list_col, name_col, broadcast, salt_buckets)
 
 
 def blacklist_hits(visits: DataFrame, table: DataFrame) -> DataFrame:

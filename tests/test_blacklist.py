@@ -55,3 +55,14 @@ def test_new_bans_skip_existing_pairs(spark):
     offending = visits(spark, [(1, "a", 0), (1, "a", 1), (2, "b", 2), (3, None, 3)])
     t = table(spark, [(1, "a"), (3, None)])
     assert sorted((r.black_id, r.black_name) for r in rates.new_bans(offending, t).collect()) == [(2, "b")]
+
+
+def test_salted_joins_equal_plain_joins(spark):
+    rows = [(1, "hot", i) for i in range(200)] + [(2, "cold", 1), (3, None, 2), (4, "x", 3)]
+    v = visits(spark, rows)
+    listed = names(spark, ["hot", "hot", "x", ""])
+    for fn in (blacklist.exclude_blacklisted, blacklist.blocked_visits, blacklist.flag_blacklisted):
+        plain = sorted(fn(v, listed).collect())
+        salted = fn(v, listed, salt_buckets=8)
+        assert salted.columns == fn(v, listed).columns
+        assert sorted(salted.collect()) == plain
