@@ -23,7 +23,7 @@ from clickguard.plans.visits import (
     table_list,
 )
 from clickguard.plans.words import RUNNING_WORD_COUNTS_SQL, WINDOWED_WORD_COUNTS_SQL
-from clickguard.session import run_folder
+from clickguard.session import run_folder, ship_package
 from clickguard.sources.blacklists import list_names
 from clickguard.sources.streams import table_stream
 from clickguard.sources.tables import read_table
@@ -160,6 +160,7 @@ def attention_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tracked(spark: SparkSession, folder: str, job: str, timeout: str, expiry: str) -> DataFrame:
+    ship_package(spark)  # the tracker's state function runs in Python workers
     run = run_folder(spark, job)
     records = table_stream(spark, folder, "product_messages").select("value")
     drain(jobs.track_attention(records, f"{run}/out", f"{run}/checkpoint", timeout, expiry,
