@@ -75,11 +75,15 @@ def parse_visits(lines: DataFrame, value_col: str = "value", on_error: str = "dr
     return kept.select(_around(lines, value_col, typed))
 
 
+def visit_line_reason(value: Column) -> Column:
+    """Why a visit line is malformed ('field_count' or 'bad_id'), or null when it is valid."""
+    n, uid, _ = _visit_parts(value)
+    return F.when(n != 2, F.lit("field_count")).when(uid.isNull(), F.lit("bad_id"))
+
+
 def visit_line_problems(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """The malformed visit lines, with ``reason`` 'field_count' or 'bad_id'."""
-    n, uid, _ = _visit_parts(F.col(value_col))
-    reason = F.when(n != 2, F.lit("field_count")).when(uid.isNull(), F.lit("bad_id"))
-    return (lines.select(*lines.columns, reason.alias("reason"))
+    return (lines.select(*lines.columns, visit_line_reason(F.col(value_col)).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -139,17 +143,23 @@ def parse_product_events(records: DataFrame, keep: tuple[str, ...] = ("partition
                        times.alias("times"))
 
 
-def product_record_problems(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
-                            value_col: str = "value") -> DataFrame:
-    """Records that are not valid product events, with ``value`` as text and a ``reason``:
+def product_record_reason(text: Column) -> Column:
+    """Why a product payload (as text) is not a valid event, or null when it is valid:
     'null_value', 'field_count' (other than six fields) or 'bad_number'."""
-    text = F.col(value_col).cast("string")
     n, typed = _product_parts(text)
     numbers_ok = typed[1].isNotNull()
     for c in typed[2:]:
         numbers_ok = numbers_ok & c.isNotNull()
-    reason = (F.when(text.isNull(), F.lit("null_value"))
-              .when(n != 6, F.lit("field_count"))
-              .when(~numbers_ok, F.lit("bad_number")))
-    return (records.select(*[F.col(k) for k in keep], text.alias(value_col), reason.alias("reason"))
+    return (F.when(text.isNull(), F.lit("null_value"))
+            .when(n != 6, F.lit("field_count"))
+            .when(~numbers_ok, F.lit("bad_number")))
+
+
+def product_record_problems(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                            value_col: str = "value") -> DataFrame:
+    """Records that are not valid product events, with ``value`` as text and a ``reason``:
+    'null_value', 'field_count' (other than six fields) or 'bad_number'."""
+    text = F.col(value_col).cast("string")
+    return (records.select(*[F.col(k) for k in keep], text.alias(value_col),
+                           product_record_reason(text).alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -151,3 +151,31 @@ def attention_state_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 ATTENTION_STATE_MESSAGES_SQL = _message_sql(
     ATTENTION_HISTORY_SQL, "times", "times + INTERVAL 5 MINUTE", "total", "nowData", keep="batch_start,")
+
+
+def product_record_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of broker time: valid product records and invalid ones by reason.
+
+    One pass over ``product_messages`` with conditional counts, combined map-side.
+    """
+    records = _records(spark, folder).select("timestamp", "value")
+    reason = parsing.product_record_reason(F.col("value").cast("string"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    counts = [F.count_if(F.col("reason").isNull()).alias("valid")]
+    counts += [F.count_if(F.col("reason") == r).alias(r) for r in ("null_value", "field_count", "bad_number")]
+    return records.select(day.alias("day"), reason.alias("reason")).groupBy("day").agg(*counts)
+
+
+PRODUCT_RECORD_HEALTH_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER) AS day,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid,
+       count(*) FILTER (WHERE reason = 'null_value')::BIGINT AS null_value,
+       count(*) FILTER (WHERE reason = 'field_count')::BIGINT AS field_count,
+       count(*) FILTER (WHERE reason = 'bad_number')::BIGINT AS bad_number
+FROM (SELECT "timestamp",
+             CASE WHEN v IS NULL THEN 'null_value' WHEN n <> 6 THEN 'field_count'
+                  WHEN browNum IS NULL OR stayTime IS NULL OR isColl IS NULL OR buyNum IS NULL OR ms IS NULL
+                  THEN 'bad_number' END AS reason
+      FROM ({PRODUCT_FIELDS_SQL}))
+GROUP BY ALL
+"""

@@ -24,7 +24,6 @@ from clickguard.plans.visits import (
 )
 from clickguard.plans.words import RUNNING_WORD_COUNTS_SQL, WINDOWED_WORD_COUNTS_SQL
 from clickguard.session import run_folder, ship_package
-from clickguard.sources.blacklists import list_names
 from clickguard.sources.streams import table_stream
 from clickguard.sources.tables import read_table
 from clickguard.streaming import jobs, sinks

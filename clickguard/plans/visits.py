@@ -172,3 +172,30 @@ def offenders_by_file_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OFFENDERS_BY_FILE_LIST_SQL = _counts_sql(BLACKLIST_EXCLUDE_FILE_SQL, 30, 10)
+
+
+def visit_line_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of line time: valid visit lines and malformed ones by reason.
+
+    One pass over ``visit_lines`` with conditional counts, combined map-side; a rising
+    share of malformed lines points at a broken line source.
+    """
+    lines = read_table(spark, folder, "visit_lines").select("line_no", "value", "timestamp")
+    reason = parsing.visit_line_reason(F.col("value"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    return (lines.select(day.alias("day"), reason.alias("reason")).groupBy("day")
+            .agg(F.count_if(F.col("reason").isNull()).alias("valid"),
+                 F.count_if(F.col("reason") == "field_count").alias("field_count"),
+                 F.count_if(F.col("reason") == "bad_id").alias("bad_id")))
+
+
+VISIT_LINE_HEALTH_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(epoch_us(l."timestamp") // 86400000000 AS INTEGER) AS day,
+       count(*) FILTER (WHERE q.reason IS NULL)::BIGINT AS valid,
+       count(*) FILTER (WHERE q.reason = 'field_count')::BIGINT AS field_count,
+       count(*) FILTER (WHERE q.reason = 'bad_id')::BIGINT AS bad_id
+FROM visit_lines l
+LEFT JOIN (SELECT DISTINCT line_no, value, "timestamp", reason FROM ({VISIT_LINE_QUARANTINE_SQL})) q
+  ON l.line_no = q.line_no AND l.value = q.value AND l."timestamp" = q."timestamp"
+GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from tests.conftest import data_folder
 CASES = [
     (visits.parse_visits, visits.PARSE_VISITS_SQL),
     (visits.visit_line_quarantine, visits.VISIT_LINE_QUARANTINE_SQL),
+    (visits.visit_line_health, visits.VISIT_LINE_HEALTH_SQL),
     (visits.blacklist_flag, visits.BLACKLIST_FLAG_SQL),
     (visits.blacklist_exclude_file, visits.BLACKLIST_EXCLUDE_FILE_SQL),
     (visits.blacklist_exclude_table, visits.BLACKLIST_EXCLUDE_TABLE_SQL),
@@ -26,6 +27,7 @@ CASES = [
     (words.windowed_word_counts, words.WINDOWED_WORD_COUNTS_SQL),
     (attention.parse_product_events, attention.PARSE_PRODUCT_EVENTS_SQL),
     (attention.product_message_quarantine, attention.PRODUCT_MESSAGE_QUARANTINE_SQL),
+    (attention.product_record_health, attention.PRODUCT_RECORD_HEALTH_SQL),
     (attention.attention_score, attention.ATTENTION_SCORE_SQL),
     (attention.attention_history, attention.ATTENTION_HISTORY_SQL),
     (attention.attention_totals, attention.ATTENTION_TOTALS_SQL),
