@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 _BLANKS = "".join(chr(code) for code in range(0x21))
 # Accepted number texts: optional sign and ASCII digits; doubles may add a fraction and an
 # exponent.  Words such as inf or NaN and hexadecimal forms are not numbers here.  Either
-# may be padded with characters up to U+0020, which Spark's casts strip.
+# may be padded with characters up to U+0020, which Spark's casts strip.  ``\z`` anchors at
+# the very end (``$`` would also match before a final line terminator).
 _PAD = r"[\x00-\x20]*"
-_INTEGER = rf"^{_PAD}[+-]?[0-9]+{_PAD}$"
-_DECIMAL = rf"^{_PAD}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_PAD}$"
+_INTEGER = rf"^{_PAD}[+-]?[0-9]+{_PAD}\z"
+_DECIMAL = rf"^{_PAD}[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_PAD}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -56,7 +56,9 @@ def visit_lines(spark, values):
 
 def test_parse_visits_cases(spark):
     good = ["1 alice", "5 dave ", "\t9 ivy", "+10 jo", "007 kim"]
-    bad = ["6  erin", " 7 fay", "8 ", "", "x gus", "1.5 hal", "2147483648 lee", "1 nbsp", "3 a b"]
+    # "1\xa0nbsp" has a no-break space and "\uff17" is a full-width digit: both malformed.
+    bad = ["6  erin", " 7 fay", "8 ", "", "x gus", "1.5 hal", "2147483648 lee", "1\xa0nbsp", "3 a b",
+           "7\u0085 ned", "\u20097 ann", "\uff17 wide"]
     got = parsing.parse_visits(visit_lines(spark, good + bad)).orderBy("line_no").collect()
     assert [(r.id, r.name) for r in got] == [(1, "alice"), (5, "dave"), (9, "ivy"), (10, "jo"), (7, "kim")]
     assert got[0].timestamp is not None
@@ -94,7 +96,8 @@ def test_parse_product_events_cases(spark):
     good = ["g1::3::10::1::2::1528376520000", "g2:: 5 ::0::0::1::1528376530000", "g1::1::2::0::1::5::",
             "\"q\"::1e1::-2.5::3.0::.5::\t7 ", " g::1.::0::0::0::0::::"]
     bad = ["g1::1::2::0::1", "g1::x::2::0::1::5", "g1::1::2::0::1::5.5", "g1::1::2::0::1::5::x", "",
-           None, "g1::inf::2::0::1::5", "g1::1::2::0::1::99999999999999999999", "g::1::2::0::1:::"]
+           None, "g1::inf::2::0::1::5", "g1::1::2::0::1::99999999999999999999", "g::1::2::0::1:::",
+           "g::1::2::0::1::5::\n", "g::1::2::0::1::5\u0085", "g::1\u2028::2::0::1::5", "g::0x1p3::2::0::1::5"]
     parsed = parsing.parse_product_events(product_records(spark, good + bad))
     events = parsed.withColumn("ms", F.unix_millis("times")).orderBy("offset").collect()
     assert [e.offset for e in events] == [0, 1, 2, 3, 4]
