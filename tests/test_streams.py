@@ -164,3 +164,28 @@ def test_update_mode_resume_matches_the_table_form(spark, scratch):
     got = {(r.window_start, r.goodID): (round(r.avg, 9), round(r.sum, 9)) for r in streamed.collect()}
     want = {(r.window_start, r.goodID): (round(r.avg, 9), round(r.sum, 9)) for r in table.collect()}
     assert got == want and len(got) == 18
+
+
+def test_scripted_ban_scenario(spark, scratch):
+    src = f"{scratch}/in"
+    table_path = seed_table(spark.createDataFrame([(2, "bob")], "black_id int, black_name string"), f"{scratch}/bl")
+
+    def visit(uid, name, seconds):
+        return [(f"{uid} {name}", at(s)) for s in seconds]
+
+    steps = [
+        visit(1, "alice", range(10)) + visit(3, "carol", range(9)) + visit(4, "dave", range(25, 35))
+        + visit(2, "bob", range(12)),
+        visit(2, "bob", [300]),                       # blocked: moves no watermark
+        visit(5, "erin", [59]),
+        visit(5, "erin", [60]),                       # closes [0, 30): alice has exactly 10
+        visit(3, "carol", [9]) + visit(1, "alice", range(60, 72)) + visit(9, "alice", range(60, 72)),
+        visit(5, "erin", [150]),
+    ]
+    for rows in steps:                                # each step is processed before the next arrives
+        add_file(spark, src, rows, LINES)
+        for q in jobs.ban_visitors(replay(spark, src, LINES), table_path, f"{scratch}/bans", f"{scratch}/ckpt",
+                                   trigger={"availableNow": True}):
+            run_to_end(q)
+    rows = sorted((r.black_id, r.black_name) for r in spark.read.parquet(table_path).collect())
+    assert rows == [(1, "alice"), (2, "bob")]
