@@ -189,3 +189,15 @@ def test_scripted_ban_scenario(spark, scratch):
             run_to_end(q)
     rows = sorted((r.black_id, r.black_name) for r in spark.read.parquet(table_path).collect())
     assert rows == [(1, "alice"), (2, "bob")]
+
+
+def test_complete_mode_keeps_late_rows(spark, scratch):
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    steps = [[("3 carol", at(s)) for s in range(9)], [("5 erin", at(60))], [("5 erin", at(61))],
+             [("3 carol", at(9))]]
+    for rows in steps:
+        add_file(spark, src, rows, LINES)
+        run_to_end(jobs.count_visits(replay(spark, src, LINES), names(spark, []), out, ckpt,
+                                     trigger={"availableNow": True}))
+    got = {r.name: r["count"] for r in spark.read.parquet(out).collect()}
+    assert got == {"carol": 10, "erin": 2}
