@@ -47,7 +47,7 @@ def _caught_up(q: StreamingQuery) -> bool:
     return all(src.get("numInputRows", 0) == 0 for src in progress["sources"])
 
 
-def drain(*queries: StreamingQuery, poll_seconds: float = 0.5, limit_seconds: float = 3600) -> None:
+def drain(*queries: StreamingQuery, poll_seconds: float = 0.2, limit_seconds: float = 3600) -> None:
     """Process everything available now, then stop.
 
     For queries that keep running batches with no input, such as processing-time state
@@ -163,7 +163,7 @@ def _tracked(spark: SparkSession, folder: str, job: str, timeout: str, expiry: s
     run = run_folder(spark, job)
     records = table_stream(spark, folder, "product_messages").select("value")
     drain(jobs.track_attention(records, f"{run}/out", f"{run}/checkpoint", timeout, expiry,
-                               trigger={"processingTime": "1 second"}))
+                               trigger={"processingTime": "250 milliseconds"}))
     return sinks.all_rows(spark, f"{run}/out").withColumnRenamed(sinks.EPOCH, "batch")
 
 

@@ -57,12 +57,15 @@ class BanTable:
         raise NotImplementedError
 
 
+BAN_SCHEMA = "black_id int, black_name string"
+
+
 class ParquetBanTable(BanTable):
     def __init__(self, path: str):
         self.path = path
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.schema(BAN_SCHEMA).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         rows.select("black_id", "black_name").write.mode("append").parquet(self.path)
