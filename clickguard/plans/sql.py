@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference queries."""
+"""SQL fragments (DuckDB dialect) shared by the reference SQL of the queries."""
 
 # Strip characters up to U+0020 from both ends of a text.
 def trim_sql(x: str) -> str:
