@@ -55,6 +55,7 @@ def visit_lines(spark, values):
 
 
 def test_parse_visits_cases(spark):
+    # Made-up lines for the test; the second list is deliberately malformed.
     good = ["1 alice", "5 dave ", "\t9 ivy", "+10 jo", "007 kim"]
     # "1\xa0nbsp" has a no-break space and "\uff17" is a full-width digit: both malformed.
     bad = ["6  erin", " 7 fay", "8 ", "", "x gus", "1.5 hal", "2147483648 lee", "1\xa0nbsp", "3 a b",
@@ -65,6 +66,7 @@ def test_parse_visits_cases(spark):
 
 
 def test_visit_problems_are_the_rest(spark):
+    # Made-up lines for the test, most of them deliberately malformed.
     values = ["1 alice", "6  erin", " 7 fay", "8 ", "", "x gus", "1.5 hal", "2147483648 lee", "-5 neg"]
     lines = visit_lines(spark, values)
     problems = {r.value: r.reason for r in parsing.visit_line_problems(lines).collect()}
@@ -93,6 +95,7 @@ def product_records(spark, values):
 
 
 def test_parse_product_events_cases(spark):
+    # Made-up payloads for the test; the second list is deliberately malformed.
     good = ["g1::3::10::1::2::1528376520000", "g2:: 5 ::0::0::1::1528376530000", "g1::1::2::0::1::5::",
             "\"q\"::1e1::-2.5::3.0::.5::\t7 ", " g::1.::0::0::0::0::::"]
     bad = ["g1::1::2::0::1", "g1::x::2::0::1::5", "g1::1::2::0::1::5.5", "g1::1::2::0::1::5::x", "",
@@ -110,6 +113,7 @@ def test_parse_product_events_cases(spark):
 
 
 def test_product_problems_reasons(spark):
+    # Made-up payloads for the test, most of them deliberately malformed.
     values = ["g1::1::2::0::1::5", "g1::1::2::0::1", "g1::x::2::0::1::5", "g1::1::2::0::1::5.5", "", None,
               "g1::1::2::0::1::5::x"]
     problems = {r.offset: r.reason for r in parsing.product_record_problems(product_records(spark, values)).collect()}

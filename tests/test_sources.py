@@ -19,6 +19,7 @@ def test_list_files_keep_every_line_whole(spark, scratch):
 
 
 def test_text_line_stream_feeds_the_file_filter(spark, scratch):
+    # Made-up visit lines for the test; the third is deliberately malformed.
     write_text(f"{scratch}/in", "part-1.txt", "1 alice\n2 bob\nbad line here\n3 Bob\n")
     lines = line_stream(spark, "text", f"{scratch}/in")
     q = jobs.filter_visits_by_list(lines, names(spark, ["bob"]), f"{scratch}/out", f"{scratch}/ckpt",
