@@ -20,7 +20,7 @@ from clickguard.functions.time import duration_us
 from clickguard.operators import attention, blacklist, parsing, rates, words
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
-from clickguard.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, tracker
+from clickguard.streaming.state import OUTPUT_SCHEMA, PARTIAL_SCHEMA, STATE_SCHEMA, combine_batches, tracker
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 
@@ -187,8 +187,9 @@ def track_attention(records: DataFrame, out: str | None, checkpoint: str, timeou
     to the console.  ``output_mode="append"`` suits sinks that only take appends; the
     tracker emits each row once either way."""
     scored = _scored(records).select("goodID", "rank", "times")
+    combined = scored.mapInPandas(combine_batches, PARTIAL_SCHEMA)
     conf = "NoTimeout" if expiry == "none" else "ProcessingTimeTimeout"
-    tracked = scored.groupBy("goodID").applyInPandasWithState(
+    tracked = combined.groupBy("goodID").applyInPandasWithState(
         tracker(duration_ms(timeout), expiry), OUTPUT_SCHEMA, STATE_SCHEMA, output_mode, conf)
     sink = "console" if out is None else sinks.epoch_writer(out)
     return _start(tracked, output_mode, checkpoint, trigger, None, sink)

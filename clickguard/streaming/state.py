@@ -14,9 +14,10 @@ Expiry policies (processing time):
   every call; at the deadline the state is dropped and the running total restarts.
 * ``"none"`` never expires state.
 
-An expired product emits ``(0.0, 0.0, goodID, null)`` and loses its state.  Each group's
-rows arrive as a stream of Arrow chunks that are folded one at a time, so a hot product
-never has to fit in memory at once.
+An expired product emits ``(0.0, 0.0, goodID, null)`` and loses its state.  Rows are
+combined per product before the shuffle (``combine_batches``), and each group's rows
+arrive as a stream of Arrow chunks that are folded one at a time, so a hot product never
+has to fit in memory at once.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 import pandas as pd
 
 OUTPUT_SCHEMA = "nowData double, total double, goodID string, times timestamp"
+PARTIAL_SCHEMA = "goodID string, rank double, times timestamp"
 STATE_SCHEMA = "total double, times timestamp, deadline long"
 EXPIRY_POLICIES = ("first_batch", "lifetime", "none")
 
@@ -35,6 +37,21 @@ def _row(now: float, total: float, good_id: str, times) -> pd.DataFrame:
                          "times": pd.Series([times], dtype="datetime64[us]")})
 
 
+def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine for ``mapInPandas``: per Arrow batch, one row per product with the
+    summed rank and the earliest time.
+
+    Streaming queries allow no aggregation before the state operator, so this stateless
+    step stands in for partial aggregation: a product with a large share of the events
+    reaches its state task as about one row per input batch instead of one per event.
+    """
+    for pdf in batches:
+        if len(pdf):
+            yield (pdf.groupby("goodID", sort=False)
+                   .agg(rank=("rank", "sum"), times=("times", "min"))
+                   .reset_index()[["goodID", "rank", "times"]])
+
+
 def tracker(timeout_ms: int, expiry: str = "first_batch"):
     """The state function for ``groupBy("goodID").applyInPandasWithState``."""
     if expiry not in EXPIRY_POLICIES:

@@ -201,3 +201,34 @@ def test_complete_mode_keeps_late_rows(spark, scratch):
                                      trigger={"availableNow": True}))
     got = {r.name: r["count"] for r in spark.read.parquet(out).collect()}
     assert got == {"carol": 10, "erin": 2}
+
+
+def test_tracker_replay_totals_equal_table_scores(spark):
+    from clickguard.plans import attention as attention_plans
+    from clickguard.plans import streams as stream_plans
+    from tests.conftest import data_folder
+
+    folder = data_folder("0.001")
+    tracked = stream_plans.attention_expiry_stream(spark, folder).where(F.col("times").isNotNull())
+    last = {r.goodID: r.total for r in tracked.groupBy("goodID").agg(F.max("total").alias("total")).collect()}
+    scores = attention_plans.attention_score(spark, folder).groupBy("goodID").agg(F.sum("rank").alias("s"))
+    want = {r.goodID: r.s for r in scores.collect()}
+    assert last.keys() == want.keys()
+    for g, total in last.items():
+        assert total == pytest.approx(want[g], rel=1e-9, abs=1e-6)
+
+
+def test_combine_batches_sums_per_product():
+    import pandas as pd
+
+    from clickguard.streaming.state import combine_batches
+
+    t = pd.Timestamp("2024-01-01 00:00:00")
+    chunks = [pd.DataFrame({"goodID": ["a", "b", "a"], "rank": [1.0, 2.0, 3.0],
+                            "times": [t + pd.Timedelta(seconds=5), t, t]}),
+              pd.DataFrame({"goodID": [], "rank": [], "times": pd.Series([], dtype="datetime64[ns]")}),
+              pd.DataFrame({"goodID": ["a"], "rank": [-0.5], "times": [t - pd.Timedelta(seconds=1)]})]
+    out = pd.concat(list(combine_batches(iter(chunks))))
+    assert list(out.columns) == ["goodID", "rank", "times"]
+    assert out.groupby("goodID")["rank"].sum().to_dict() == {"a": 3.5, "b": 2.0}
+    assert out.groupby("goodID")["times"].min()["a"] == t - pd.Timedelta(seconds=1)
