@@ -29,6 +29,9 @@ from clickguard.sources.tables import read_table
 from clickguard.streaming import jobs, sinks
 
 TO_END = {"availableNow": True}
+# Files per micro-batch when a table is replayed: bounds the batch size (and the state work
+# per batch) for tables of many files; a one-file table is one batch.
+REPLAY_FILES_PER_TRIGGER = 256
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -72,7 +75,7 @@ def drain(*queries: StreamingQuery, poll_seconds: float = 0.2, limit_seconds: fl
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 5-second window, complete mode; the final table."""
     run = run_folder(spark, "word_count_job")
-    lines = table_stream(spark, folder, "word_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "word_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.count_words(lines, f"{run}/out", f"{run}/checkpoint", trigger=TO_END))
     return spark.read.parquet(f"{run}/out")
 
@@ -80,7 +83,7 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts since the start, complete mode; the final table."""
     run = run_folder(spark, "running_word_count_stream")
-    lines = table_stream(spark, folder, "word_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "word_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.count_words(lines, f"{run}/out", f"{run}/checkpoint", window=None, trigger=TO_END))
     return spark.read.parquet(f"{run}/out")
 
@@ -88,7 +91,7 @@ def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 def visit_filter_file_job(spark: SparkSession, folder: str) -> DataFrame:
     """Visits not on the blacklist files, delivered to an output folder."""
     run = run_folder(spark, "visit_filter_file_job")
-    lines = table_stream(spark, folder, "visit_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.filter_visits_by_list(lines, file_list(spark, folder), f"{run}/out",
                                       f"{run}/checkpoint", trigger=TO_END))
     return spark.read.parquet(f"{run}/out")
@@ -97,7 +100,7 @@ def visit_filter_file_job(spark: SparkSession, folder: str) -> DataFrame:
 def visit_filter_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Visits not in the blacklist table, the table read afresh for every micro-batch."""
     run = run_folder(spark, "visit_filter_table_stream")
-    lines = table_stream(spark, folder, "visit_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.filter_visits_fresh_list(lines, lambda: table_list(spark, folder), f"{run}/out",
                                          f"{run}/checkpoint", trigger=TO_END))
     return sinks.all_rows(spark, f"{run}/out").drop(sinks.EPOCH)
@@ -106,7 +109,7 @@ def visit_filter_table_stream(spark: SparkSession, folder: str) -> DataFrame:
 def visit_counts_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live per-user 30-second visit counts after table exclusion; the final table."""
     run = run_folder(spark, "visit_counts_complete_stream")
-    lines = table_stream(spark, folder, "visit_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.count_visits(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint",
                              trigger=TO_END))
     return spark.read.parquet(f"{run}/out")
@@ -115,7 +118,7 @@ def visit_counts_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
 def offenders_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Offenders emitted as the watermark closes their windows."""
     run = run_folder(spark, "offenders_append_stream")
-    lines = table_stream(spark, folder, "visit_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.offenders_stream(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint",
                                  trigger=TO_END))
     return spark.read.parquet(f"{run}/out")
@@ -126,7 +129,7 @@ def visit_ban_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "visit_ban_job")
     seed = read_table(spark, folder, "blacklist_rows")
     table_path = seed_table(seed, f"{run}/blacklist")
-    lines = table_stream(spark, folder, "visit_lines").select("value", "timestamp")
+    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(*jobs.ban_visitors(lines, table_path, f"{run}/bans", f"{run}/checkpoint", trigger=TO_END))
     return sinks.all_rows(spark, f"{run}/bans").drop(sinks.EPOCH)
 
@@ -135,7 +138,7 @@ def attention_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sum per product and 30-second window, updated per micro-batch; the
     latest row per window and product."""
     run = run_folder(spark, "attention_tumbling_stream")
-    records = table_stream(spark, folder, "product_messages").select("value")
+    records = table_stream(spark, folder, "product_messages", REPLAY_FILES_PER_TRIGGER).select("value")
     finish(jobs.windowed_attention(records, f"{run}/out", f"{run}/checkpoint", "30 seconds", trigger=TO_END))
     return sinks.latest_rows(spark, f"{run}/out", ["window_start", "goodID"])
 
@@ -143,7 +146,7 @@ def attention_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame:
 def attention_curve_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The 5-minute attention curve sliding by one minute, updated per micro-batch."""
     run = run_folder(spark, "attention_curve_stream")
-    records = table_stream(spark, folder, "product_messages").select("value")
+    records = table_stream(spark, folder, "product_messages", REPLAY_FILES_PER_TRIGGER).select("value")
     finish(jobs.windowed_attention(records, f"{run}/out", f"{run}/checkpoint", "5 minutes", "1 minute",
                                    trigger=TO_END))
     return sinks.latest_rows(spark, f"{run}/out", ["window_start", "goodID"])
@@ -153,7 +156,7 @@ def attention_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """JSON messages per product and 30-second window, published in update mode; the
     latest message per key."""
     run = run_folder(spark, "attention_publish_job")
-    records = table_stream(spark, folder, "product_messages").select("value")
+    records = table_stream(spark, folder, "product_messages", REPLAY_FILES_PER_TRIGGER).select("value")
     finish(jobs.publish_attention(records, f"{run}/checkpoint", path=f"{run}/topic", trigger=TO_END))
     return sinks.latest_rows(spark, f"{run}/topic", ["key"])
 
@@ -161,7 +164,7 @@ def attention_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 def _tracked(spark: SparkSession, folder: str, job: str, timeout: str, expiry: str) -> DataFrame:
     ship_package(spark)  # the tracker's state function runs in Python workers
     run = run_folder(spark, job)
-    records = table_stream(spark, folder, "product_messages").select("value")
+    records = table_stream(spark, folder, "product_messages", REPLAY_FILES_PER_TRIGGER).select("value")
     drain(jobs.track_attention(records, f"{run}/out", f"{run}/checkpoint", timeout, expiry,
                                trigger={"processingTime": "250 milliseconds"}))
     return sinks.all_rows(spark, f"{run}/out").withColumnRenamed(sinks.EPOCH, "batch")
@@ -185,7 +188,7 @@ def attention_lifetime_expiry(spark: SparkSession, folder: str) -> DataFrame:
 def product_relay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload relayed unchanged as text; the rows of the second topic."""
     run = run_folder(spark, "product_relay_job")
-    records = table_stream(spark, folder, "product_messages")
+    records = table_stream(spark, folder, "product_messages", REPLAY_FILES_PER_TRIGGER)
     finish(*jobs.relay_products(records, f"{run}/checkpoint", path=f"{run}/topic", console=True,
                                 trigger=TO_END))
     return sinks.all_rows(spark, f"{run}/topic").drop(sinks.EPOCH)
