@@ -30,6 +30,8 @@ def file_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed visits ``line_no, id, name, timestamp`` from ``visit_lines``; every valid line,
+    repeated lines included, nothing trimmed or case-folded."""
     return visits(spark, folder)
 
 
