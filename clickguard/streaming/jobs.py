@@ -5,7 +5,8 @@ socket or a Parquet replay) and the folders it writes to, starts its queries and
 them.  Every query has its own checkpoint, so a stopped job resumes where it left off.
 
 Visit inputs are lines ``(value, timestamp[, ...])``; product inputs are topic records
-with a ``value`` payload.
+with a ``value`` payload.  Malformed input is skipped, or with ``on_error="fail"`` stops
+the query.
 """
 
 from __future__ import annotations
@@ -46,27 +47,28 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None, name
 # ---------------------------------------------------------------- visits and blacklists
 
 def filter_visits_by_list(lines: DataFrame, names: DataFrame, out: str | None, checkpoint: str,
-                          trigger: dict | None = FIVE_SECONDS) -> StreamingQuery:
+                          trigger: dict | None = FIVE_SECONDS, on_error: str = "drop") -> StreamingQuery:
     """Deliver ``id, name`` of every valid visit whose name is not on ``names``.
 
     ``names`` (``blackName``) is a static DataFrame, typically the blacklist files read
     once at start.  Output goes to a Parquet folder (exactly once) or, with ``out=None``,
     to the console.
     """
-    kept = blacklist.exclude_blacklisted(parsing.parse_visits(lines), names).select("id", "name")
+    kept = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), names).select("id", "name")
     return _start(kept, "append", checkpoint, trigger, None, "console" if out is None else "parquet", out)
 
 
 def filter_visits_fresh_list(lines: DataFrame, read_names: Callable[[], DataFrame], out: str,
                              checkpoint: str, trigger: dict | None = FIVE_SECONDS,
-                             columns: tuple[str, ...] = ("id", "name", "timestamp")) -> StreamingQuery:
+                             columns: tuple[str, ...] = ("id", "name", "timestamp"),
+                             on_error: str = "drop") -> StreamingQuery:
     """Like ``filter_visits_by_list``, but the list is read again for every micro-batch.
 
     ``read_names`` returns the current list as ``blackName``: a blacklist table read
     through JDBC or Parquet, or a folder of list files that gains files while the query
     runs.  Each epoch's rows land in ``out/epoch=<id>``.
     """
-    parsed = parsing.parse_visits(lines).select(*columns)
+    parsed = parsing.parse_visits(lines, on_error=on_error).select(*columns)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         kept = blacklist.exclude_blacklisted(batch, read_names())
@@ -77,37 +79,39 @@ def filter_visits_fresh_list(lines: DataFrame, read_names: Callable[[], DataFram
 
 def count_visits(lines: DataFrame, names: DataFrame, out: str, checkpoint: str,
                  window: str = rates.DEFAULT_WINDOW, delay: str = "30 seconds",
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, on_error: str = "drop") -> StreamingQuery:
     """Keep per-user window counts of unblocked visits as a live table (complete mode).
 
     Complete mode keeps every window, so the watermark drops nothing; the table in
     ``out`` is replaced by each trigger's full result.
     """
-    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines), names)
+    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), names)
     counts = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
     return _start(rates.flatten_window(counts), "complete", checkpoint, trigger, None,
                   sinks.snapshot_writer(out))
 
 
-def _offending(lines: DataFrame, names: DataFrame, window: str, threshold: int, delay: str) -> DataFrame:
-    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines), names)
+def _offending(lines: DataFrame, names: DataFrame, window: str, threshold: int, delay: str,
+               on_error: str = "drop") -> DataFrame:
+    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), names)
     counts = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
     return rates.flatten_window(counts.where(F.col("count") >= threshold))
 
 
 def offenders_stream(lines: DataFrame, names: DataFrame, out: str, checkpoint: str,
                      window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD,
-                     delay: str = "30 seconds", trigger: dict | None = None) -> StreamingQuery:
+                     delay: str = "30 seconds", trigger: dict | None = None,
+                     on_error: str = "drop") -> StreamingQuery:
     """Emit each user with at least ``threshold`` visits in a window once the watermark
     closes the window (append mode); lines later than the watermark are dropped."""
-    found = _offending(lines, names, window, threshold, delay)
+    found = _offending(lines, names, window, threshold, delay, on_error)
     return _start(found, "append", checkpoint, trigger, None, "parquet", out)
 
 
 def ban_visitors(lines: DataFrame, table_path: BanTable | str, bans_out: str, checkpoint: str,
                  window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD,
                  delay: str = "30 seconds", trigger: dict | None = None,
-                 live_view_checkpoint: str | None = None) -> list[StreamingQuery]:
+                 live_view_checkpoint: str | None = None, on_error: str = "drop") -> list[StreamingQuery]:
     """Filter visits by the blacklist table, find offenders and append them to that table.
 
     Visits are excluded by the table as read at start; each closed window's offenders
@@ -122,7 +126,7 @@ def ban_visitors(lines: DataFrame, table_path: BanTable | str, bans_out: str, ch
     spark = lines.sparkSession
     store = ban_table(table_path)
     start_table = store.read(spark)
-    found = _offending(lines, list_names(start_table), window, threshold, delay)
+    found = _offending(lines, list_names(start_table), window, threshold, delay, on_error)
 
     def ban(batch: DataFrame, epoch_id: int) -> None:
         table = store.read(spark)
@@ -133,7 +137,8 @@ def ban_visitors(lines: DataFrame, table_path: BanTable | str, bans_out: str, ch
 
     queries = [_start(found, "append", checkpoint, trigger, None, ban)]
     if live_view_checkpoint:
-        visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines), list_names(start_table))
+        visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error),
+                                               list_names(start_table))
         view = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
         view = rates.flatten_window(view.where(F.col("count") >= threshold))
         queries.append(_start(view, "complete", live_view_checkpoint, trigger, None, "console"))
@@ -153,15 +158,16 @@ def count_words(lines: DataFrame, out: str | None, checkpoint: str, window: str
 
 # ---------------------------------------------------------------- product attention
 
-def _scored(records: DataFrame) -> DataFrame:
-    return attention.score(parsing.parse_product_events(records, keep=()))
+def _scored(records: DataFrame, on_error: str = "drop") -> DataFrame:
+    return attention.score(parsing.parse_product_events(records, keep=(), on_error=on_error))
 
 
 def windowed_attention(records: DataFrame, out: str, checkpoint: str, length: str = "30 seconds",
-                       slide: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                       slide: str | None = None, trigger: dict | None = None,
+                       on_error: str = "drop") -> StreamingQuery:
     """Keep mean and sum of scores per product and window up to date (update mode, no
     watermark, so late events still update their window)."""
-    agg = attention.windowed_attention(_scored(records), length, slide, flat=False)
+    agg = attention.windowed_attention(_scored(records, on_error), length, slide, flat=False)
     flat = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "goodID", "avg", "sum")
     return _start(flat, "update", checkpoint, trigger, None, sinks.epoch_writer(out))
@@ -169,10 +175,11 @@ def windowed_attention(records: DataFrame, out: str, checkpoint: str, length: st
 
 def publish_attention(records: DataFrame, checkpoint: str, servers: str | None = None,
                       topic: str | None = None, path: str | None = None, length: str = "30 seconds",
-                      slide: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                      slide: str | None = None, trigger: dict | None = None,
+                      on_error: str = "drop") -> StreamingQuery:
     """Publish a JSON key and value message per product and window, updated each
     micro-batch, to a Kafka topic (or a folder standing in for it)."""
-    agg = attention.windowed_attention(_scored(records), length, slide, flat=False)
+    agg = attention.windowed_attention(_scored(records, on_error), length, slide, flat=False)
     flat = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "goodID", "avg", "sum")
     return sinks.topic_writer(attention.window_messages(flat), checkpoint, servers, topic, path,
@@ -181,12 +188,12 @@ def publish_attention(records: DataFrame, checkpoint: str, servers: str | None =
 
 def track_attention(records: DataFrame, out: str | None, checkpoint: str, timeout: str = "30 seconds",
                     expiry: str = "first_batch", trigger: dict | None = None,
-                    output_mode: str = "update") -> StreamingQuery:
+                    output_mode: str = "update", on_error: str = "drop") -> StreamingQuery:
     """Per product and micro-batch emit ``nowData, total, goodID, times`` from state that
     expires by processing time (see ``clickguard.streaming.state``).  ``out=None`` prints
     to the console.  ``output_mode="append"`` suits sinks that only take appends; the
     tracker emits each row once either way."""
-    scored = _scored(records).select("goodID", "rank", "times")
+    scored = _scored(records, on_error).select("goodID", "rank", "times")
     combined = scored.mapInPandas(combine_batches, PARTIAL_SCHEMA)
     conf = "NoTimeout" if expiry == "none" else "ProcessingTimeTimeout"
     tracked = combined.groupBy("goodID").applyInPandasWithState(

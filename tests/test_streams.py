@@ -232,3 +232,14 @@ def test_combine_batches_sums_per_product():
     assert list(out.columns) == ["goodID", "rank", "times"]
     assert out.groupby("goodID")["rank"].sum().to_dict() == {"a": 3.5, "b": 2.0}
     assert out.groupby("goodID")["times"].min()["a"] == t - pd.Timedelta(seconds=1)
+
+
+def test_fail_mode_stops_the_stream(spark, scratch):
+    # Made-up lines for the test; the second is deliberately malformed.
+    src = f"{scratch}/in"
+    add_file(spark, src, [("1 ann", at(0)), ("not a visit", at(1))], LINES)
+    q = jobs.filter_visits_by_list(replay(spark, src, LINES), names(spark, []), f"{scratch}/out", f"{scratch}/ckpt",
+                                   trigger={"availableNow": True}, on_error="fail")
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert q.exception() is not None
