@@ -243,3 +243,20 @@ def test_fail_mode_stops_the_stream(spark, scratch):
     with pytest.raises(Exception):
         q.awaitTermination()
     assert q.exception() is not None
+
+
+def test_file_filter_resumes_without_losing_or_repeating_rows(spark, scratch):
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    listed = names(spark, ["bo"])
+
+    def run():
+        run_to_end(jobs.filter_visits_by_list(replay(spark, src, LINES), listed, out, ckpt,
+                                              trigger={"availableNow": True}))
+
+    add_file(spark, src, [("1 ann", at(0)), ("2 bo", at(1)), ("1 ann", at(2))], LINES)
+    run()
+    run()
+    add_file(spark, src, [("3 cy", at(3)), ("1 ann", at(4))], LINES)
+    run()
+    got = sorted((r.id, r.name) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "ann"), (1, "ann"), (1, "ann"), (3, "cy")]
