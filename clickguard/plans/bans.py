@@ -32,13 +32,13 @@ def append_new_bans(spark: SparkSession, visits_df: DataFrame, table_path: BanTa
 
     Visits whose name the table lists are excluded; pairs with a window of at least
     ``threshold`` visits that are not yet rows of the table are written to ``out_path``
-    and then appended to the table from there, so the result is stable and a rerun
-    appends nothing.
+    (a new folder) and then appended to the table from there, so the result is stable
+    and a rerun appends nothing.
     """
     store = ban_table(table_path)
     table = store.read(spark)
     found = rates.offenders(blacklist.exclude_blacklisted(visits_df, list_names(table)), window, threshold)
-    rates.new_bans(found, table).write.mode("overwrite").parquet(out_path)
+    rates.new_bans(found, table).write.mode("errorifexists").parquet(out_path)
     appended = spark.read.parquet(out_path)
     store.append(appended)
     return appended
@@ -76,7 +76,7 @@ def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: Ban
     kept = blacklist.exclude_blacklisted(visits_df, list_names(start_table))
     counted = kept.groupBy(day, F.window("timestamp", window).alias("window"), "id", "name").count()
     (counted.where(F.col("count") >= threshold).select("day", "id", "name")
-     .write.mode("overwrite").partitionBy("day").parquet(f"{work_path}/offending"))
+     .write.mode("errorifexists").partitionBy("day").parquet(f"{work_path}/offending"))
     offending = spark.read.parquet(f"{work_path}/offending")
     days = sorted(r["day"] for r in offending.select("day").distinct().collect())
     for d in days:
@@ -84,7 +84,7 @@ def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: Ban
         today = offending.where(F.col("day") == d)
         fresh = blacklist.exclude_blacklisted(today, list_names(table))
         out = f"{work_path}/bans/day={d}"
-        rates.new_bans(fresh, table).write.mode("overwrite").parquet(out)
+        rates.new_bans(fresh, table).write.mode("errorifexists").parquet(out)
         store.append(spark.read.parquet(out))
     if not days:
         return spark.createDataFrame([], "id int, name string, ban_day date")

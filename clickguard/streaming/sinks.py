@@ -3,7 +3,8 @@
 File sinks in append mode are exactly-once through their commit log.  Update and
 complete modes go through ``foreachBatch`` writers that are idempotent per epoch: a
 replayed micro-batch overwrites its own output instead of adding to it, so a restart
-from the checkpoint never double counts.
+from the checkpoint never double counts.  An output folder given to these writers
+belongs to its query: only the query writes (and replaces) what is inside it.
 """
 
 from __future__ import annotations
