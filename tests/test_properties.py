@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clickguard.operators import attention, blacklist, rates
 from tests.helpers import at, names, visits
 
-NAMES = st.sampled_from(["ann", "Ann", "bo", "bo ", "", "cy", "é", "é"])
+# Composed and decomposed forms of the same accented name are different names.
+NAMES = st.sampled_from(["ann", "Ann", "bo", "bo ", "", "cy", "\u00e9", "e\u0301"])
 VISITS = st.lists(st.tuples(st.integers(0, 5), NAMES, st.integers(0, 200)), min_size=0, max_size=40)
 SETTINGS = settings(max_examples=12, deadline=None)
 
