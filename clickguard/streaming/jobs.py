@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,11 +51,13 @@ def filter_visits_by_list(lines: DataFrame, names: DataFrame, out: str | None, c
                           trigger: dict | None = FIVE_SECONDS, on_error: str = "drop") -> StreamingQuery:
     """Deliver ``id, name`` of every valid visit whose name is not on ``names``.
 
-    ``names`` (``blackName``) is a static DataFrame, typically the blacklist files read
-    once at start.  Output goes to a Parquet folder (exactly once) or, with ``out=None``,
-    to the console.
+    ``names`` (``blackName``) is a static DataFrame, typically the blacklist files.  It is
+    read once, at start, and kept on the executors (memory, then disk), so micro-batches
+    do not re-read it.  Output goes to a Parquet folder (exactly once) or, with
+    ``out=None``, to the console.
     """
-    kept = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), names).select("id", "name")
+    snapshot = names.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), snapshot).select("id", "name")
     return _start(kept, "append", checkpoint, trigger, None, "console" if out is None else "parquet", out)
 
 
