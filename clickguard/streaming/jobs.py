@@ -86,9 +86,10 @@ def count_visits(lines: DataFrame, names: DataFrame, out: str, checkpoint: str,
     """Keep per-user window counts of unblocked visits as a live table (complete mode).
 
     Complete mode keeps every window, so the watermark drops nothing; the table in
-    ``out`` is replaced by each trigger's full result.
+    ``out`` is replaced by each trigger's full result.  ``names`` is read once, at start.
     """
-    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), names)
+    snapshot = names.persist(StorageLevel.MEMORY_AND_DISK)
+    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), snapshot)
     counts = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
     return _start(rates.flatten_window(counts), "complete", checkpoint, trigger, None,
                   sinks.snapshot_writer(out))
@@ -106,8 +107,10 @@ def offenders_stream(lines: DataFrame, names: DataFrame, out: str, checkpoint: s
                      delay: str = "30 seconds", trigger: dict | None = None,
                      on_error: str = "drop") -> StreamingQuery:
     """Emit each user with at least ``threshold`` visits in a window once the watermark
-    closes the window (append mode); lines later than the watermark are dropped."""
-    found = _offending(lines, names, window, threshold, delay, on_error)
+    closes the window (append mode); lines later than the watermark are dropped.
+    ``names`` is read once, at start."""
+    snapshot = names.persist(StorageLevel.MEMORY_AND_DISK)
+    found = _offending(lines, snapshot, window, threshold, delay, on_error)
     return _start(found, "append", checkpoint, trigger, None, "parquet", out)
 
 
