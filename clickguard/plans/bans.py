@@ -94,7 +94,8 @@ def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: Ban
 
 
 def ban_feedback_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily ban feedback over ``visit_lines``, starting from ``blacklist_rows``."""
+    """Replay ``visit_lines`` one UTC day at a time from a copy of ``blacklist_rows``; each
+    day's offenders are banned by name from the next day on.  ``id, name, ban_day``."""
     run = run_folder(spark, "ban_feedback_daily")
     table_path = seed_table(read_table(spark, folder, "blacklist_rows"), f"{run}/blacklist")
     return replay_daily_bans(spark, visits(spark, folder), table_path, f"{run}/work")

@@ -176,7 +176,7 @@ def attention_console_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attention_expiry_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Tracker rows with the 5-minute expiry of the publishing job."""
+    """Tracker rows with state expiring 5 minutes after first sight (unless seen again)."""
     return _tracked(spark, folder, "attention_expiry_stream", "5 minutes", "first_batch")
 
 
