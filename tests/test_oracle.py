@@ -53,7 +53,10 @@ def test_query_matches_reference_sql(spark, query, sql):
     assert_same(query(spark, folder).toPandas(), duck(folder, sql))
 
 
-def test_queries_cover_the_odd_tables(spark):
+BATCH_CASES = [(q, sql) for q, sql in CASES if q.__module__ != streams.__name__]
+
+
+@pytest.mark.parametrize("query, sql", BATCH_CASES, ids=[q.__name__ for q, _ in BATCH_CASES])
+def test_query_handles_nulls_and_repeats(spark, query, sql):
     folder = data_folder("0.001").replace("sf0.001", "odd")
-    for query, sql in CASES[:14]:
-        assert_same(query(spark, folder).toPandas(), duck(folder, sql))
+    assert_same(query(spark, folder).toPandas(), duck(folder, sql))
