@@ -66,3 +66,16 @@ def test_salted_joins_equal_plain_joins(spark):
         salted = fn(v, listed, salt_buckets=8)
         assert salted.columns == fn(v, listed).columns
         assert sorted(salted.collect()) == plain
+
+
+def test_ban_then_filter_two_rounds(spark):
+    from tests.helpers import at
+
+    day = 86_400
+    rows = [(1, "ann", i * 60) for i in range(6)]                 # round 1: ann offends (6 in a day)
+    rows += [(2, "bo", i * 60) for i in range(5)]                 # bo stays under the threshold
+    rows += [(3, "old", i * 60) for i in range(9)]                # already listed
+    rows += [(1, "ann", 2 * day), (9, "ann", 2 * day + 1), (2, "bo", 2 * day + 2), (4, "cy", 2 * day + 3)]
+    v = visits(spark, rows)
+    kept = rates.ban_then_filter(v, names(spark, ["old"]), F.lit(at(day)), "1 day", 6)
+    assert sorted((r.id, r.name) for r in kept.collect()) == [(2, "bo"), (4, "cy")]
