@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import language_id, piece_codec, token_counts, toxicity
+from clickguard.llm import decontamination, language_id, near_duplicates, personal_data, piece_codec, token_counts, toxicity
 from clickguard.session import ship_package
 from clickguard.sources import read_table
 
@@ -53,3 +53,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(known)
     rows = docs.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "text")
     return toxicity.score_toxicity(rows, model).drop("text")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among its near copies."""
+    ship_package(spark)
+    return near_duplicates.duplicate_classes(spark, read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and the words that differ."""
+    ship_package(spark)
+    return decontamination.find_leaks(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the personal data found: counts by kind, a digest of the spans of fixed form, and all spans."""
+    found = personal_data.find_personal_data(spark, read_table(spark, folder, "documents"))
+    counts = [personal_data.count_of(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
