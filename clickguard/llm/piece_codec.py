@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,15 +19,21 @@ def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text") ->
     All other columns stay.  A null or empty text gives the end id alone.
     """
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocab = vocabulary(model_file)
-        memo = WordMemo(vocab, lambda ids, starts: np.split(ids, starts[1:-1]))
-        out = []
-        for chunk in chunks(texts.fillna("")):
-            words = [vocab.words(t) for t in chunk]
-            known = memo.of(words)
-            out += [np.concatenate([*[known[w] for w in ws], [vocab.end_id]]) for ws in words]
-        return pd.Series(out, index=texts.index)
+
+        def describe(ids, starts):
+            raw, starts = ids.astype(np.int32).tobytes(), (4 * starts).tolist()
+            return [raw[a:b] for a, b in zip(starts[:-1], starts[1:])]
+
+        memo, end = WordMemo(vocab, describe), np.int32(vocab.end_id).tobytes()
+        for texts in batches:
+            out = []
+            for chunk in chunks(texts.fillna("")):
+                words = [vocab.words(t) for t in chunk]
+                known = memo.of(words)
+                out += [np.frombuffer(b"".join([*[known[w] for w in ws], end]), np.int32) for ws in words]
+            yield pd.Series(out, index=texts.index)
 
     return docs.withColumn("ids", F.pandas_udf(encode, "array<int>")(F.col(text_column)))
 

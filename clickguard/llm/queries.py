@@ -7,8 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontamination, language_id, near_duplicates, personal_data, piece_codec, token_counts, toxicity
-from clickguard.session import ship_package
+from clickguard.llm import (
+    chat_perspectives,
+    decontamination,
+    language_id,
+    near_duplicates,
+    personal_data,
+    piece_codec,
+    token_counts,
+    toxicity,
+    vector_search,
+)
+from clickguard.llm.workers import prepare_workers
 from clickguard.sources import read_table
 
 
@@ -19,13 +29,13 @@ def piece_model() -> str:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its UTF-8 bytes, its tokens, and whether these exceed 4096."""
-    ship_package(spark)
+    prepare_workers(spark)
     return token_counts.count_tokens(read_table(spark, folder, "documents"), piece_model())
 
 
 def document_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number and digest of its token ids, and the digest of the text decoded from them."""
-    ship_package(spark)
+    prepare_workers(spark)
     return piece_codec.round_trip_digests(read_table(spark, folder, "documents"), piece_model())
 
 
@@ -36,7 +46,7 @@ def id_remainder(parts: int):
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of those with a known one."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, folder, "documents")
     known = docs.where(id_remainder(3) != 1).select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("label"))
     model = language_id.fit_language_model(known)
@@ -46,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(id_remainder(5) != 0).select("doc_id", F.col("toxic").alias("label"))
     known = docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "id")
@@ -57,13 +67,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its near copies."""
-    ship_package(spark)
+    prepare_workers(spark)
     return near_duplicates.duplicate_classes(spark, read_table(spark, folder, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and the words that differ."""
-    ship_package(spark)
+    prepare_workers(spark)
     return decontamination.find_leaks(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
@@ -73,3 +83,14 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [personal_data.count_of(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is a multiple of 100."""
+    prepare_workers(spark)
+    return vector_search.nearest_vectors(spark, read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as seen by each of its speakers, with masks over what that speaker said."""
+    return chat_perspectives.rotate_perspectives(read_table(spark, folder, "conversations"))

@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from clickguard.llm import decontamination, language_id, near_duplicates, personal_data, piece_codec
 from clickguard.llm.queries import piece_model
-from clickguard.session import run_folder, ship_package
+from clickguard.llm.workers import prepare_workers
+from clickguard.session import run_folder
 from clickguard.sources import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language the model rejects: no letters, or no language clearly ahead."""
-    ship_package(spark)
+    prepare_workers(spark)
     model = language_id.fit_language_model(docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("label")))
     return language_id.identify_languages(docs, model).where("not rejected").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    ship_package(spark)
+    prepare_workers(spark)
     classes = near_duplicates.duplicate_classes(spark, docs)
     return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id") \
         .dropDuplicates(["doc_id"]).select(docs.columns)
@@ -33,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    ship_package(spark)
+    prepare_workers(spark)
     leaks = decontamination.find_leaks(spark, docs, read_table(spark, folder, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
@@ -46,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with an end id."""
-    ship_package(spark)
+    prepare_workers(spark)
     encoded = piece_codec.encode_texts(docs.select("doc_id", "lang", "source", "text"), piece_model())
     return encoded.select("doc_id", "lang", "source", "ids")
 
