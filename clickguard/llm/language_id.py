@@ -17,7 +17,7 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 def fit_language_model(rows: DataFrame, per_language: int = 1500) -> SubwordClassifier:
     """Learn the languages of ``rows`` (``id, text, label``) from about ``per_language`` texts each."""
-    sample = sample_per_class(rows, per_language)
+    sample = sample_per_class(rows.select("id", "label"), rows.select("id", "text"), per_language)
     languages = sorted(sample["label"].unique())
     return train(sample["text"], sample["label"].map(languages.index), languages, sample["weight"], epochs=3)
 

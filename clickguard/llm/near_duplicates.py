@@ -98,12 +98,11 @@ def _verify(batches):
         yield batch.loc[alike, ["a", "b"]]
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` to verify, from rows ``id, key``."""
-    orders = [F.struct(F.xxhash64("id", F.lit(o)) if o else F.col("id").cast("long"), "id") for o in range(LEADER_ORDERS)]
-    buckets = keys.groupBy("key").agg(F.count("*").alias("size"), *[F.min(o)["id"].alias(f"lead{i}") for i, o in enumerate(orders)]) \
-        .where("size > 1")
-    members = keys.join(buckets, "key")
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` to verify, from rows ``id, key`` whose key occurs more than once."""
+    orders = [F.struct(F.xxhash64("id", F.lit(o)) if o else F.col("id"), "id") for o in range(LEADER_ORDERS)]
+    buckets = members.groupBy("key").agg(F.count("*").alias("size"), *[F.min(o)["id"].alias(f"lead{i}") for i, o in enumerate(orders)])
+    members = members.join(buckets, "key")
     leaders = F.array(*[f"lead{i}" for i in range(LEADER_ORDERS)])
     large = members.where(F.col("size") > SMALL_BUCKET).select("id", F.explode(leaders).alias("other"))
     small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list("id").alias("ids"))
@@ -127,12 +126,15 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "do
 
     nodes = sketches.where("same is not null").groupBy("same").agg(F.min("id").alias("node"))
     first = sketches.join(nodes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-    pairs = candidate_pairs(first.select("id", F.explode("keys").alias("key")))
-    pairs.write.parquet(f"{folder}/pairs")
+    keys = first.select("id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    keys.join(shared, "key", "left_semi").write.parquet(f"{folder}/members")
+    candidate_pairs(spark.read.parquet(f"{folder}/members")).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    words = first.join(ends, "id", "left_semi").select("id", "words")
+    # Candidates grow with the corpus, so they are matched by sorting both sides, never sent to every task.
+    words = sketches.select("id", "words").join(ends.hint("merge"), "id", "left_semi")
     held = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
     classes = connected_components(spark, held.mapInPandas(_verify, "a long, b long"))
 

@@ -180,7 +180,7 @@ class PieceVocabulary:
 class WordMemo:
     """Keeps what ``describe`` makes of each distinct word, for a bounded number of words."""
 
-    def __init__(self, vocabulary: PieceVocabulary, describe, most_words: int = 400_000):
+    def __init__(self, vocabulary: PieceVocabulary, describe, most_words: int = 150_000):
         self.vocabulary, self.describe, self.most_words = vocabulary, describe, most_words
         self.known: dict = {}
 

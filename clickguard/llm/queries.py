@@ -58,9 +58,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
     prepare_workers(spark)
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where(id_remainder(5) != 0).select("doc_id", F.col("toxic").alias("label"))
-    known = docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "id")
-    model = toxicity.fit_toxicity_model(known)
+    labels = read_table(spark, folder, "labels").where(id_remainder(5) != 0).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity_model(labels, docs.select(F.col("doc_id").alias("id"), "text"))
     rows = docs.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "text")
     return toxicity.score_toxicity(rows, model).drop("text")
 

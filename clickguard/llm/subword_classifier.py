@@ -132,16 +132,17 @@ def train(texts, targets, labels: list, weights_of=None, dimensions: int = 4, ep
     return model
 
 
-def sample_per_class(rows: DataFrame, per_class: dict | int, most_chars: int = 200_000):
-    """About ``per_class`` rows of each class as a pandas table of ``text, label, weight``.
-
-    ``rows`` has ``id, text, label``.  Rows are taken by a hash of their id, so a rerun takes
-    the same ones; a class with fewer rows is taken whole.  Null and empty texts, texts over
-    ``most_chars`` and null labels are left out, which bounds what reaches the driver.
-    ``weight`` is the number of rows of the class that a sampled row stands for.
+def sample_per_class(labels: DataFrame, texts: DataFrame, per_class: dict | int, most_chars: int = 200_000):
+    """About ``per_class`` texts of each class as a pandas table of ``text, label, weight``.
+
+    ``labels`` has ``id, label`` and ``texts`` has ``id, text``.  Ids are taken by a hash, so a
+    rerun takes the same ones; a class with fewer rows is taken whole.  As ``per_class`` bounds
+    how many are taken, they can be sent to every task that reads texts.  Null labels, and null,
+    empty and over ``most_chars`` long texts are left out.  ``weight`` is the number of rows of
+    the class that a sampled row stands for.
     """
-    rows = rows.where(F.col("label").isNotNull() & F.length("text").between(1, most_chars))
-    counts = {r.label: r["count"] for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1000).collect()}
+    labels = labels.where(F.col("label").isNotNull())
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1000).collect()}
     want = {k: per_class if isinstance(per_class, int) else per_class.get(k, 0) for k in counts}
     share = {k: min(1.0, want[k] / n) for k, n in counts.items() if want[k]}
     if not share:
@@ -149,6 +150,7 @@ def sample_per_class(rows: DataFrame, per_class: dict | int, most_chars: int = 2
     kept: Column = F.lit(0.0)
     for label, fraction in share.items():
         kept = F.when(F.col("label") == F.lit(label), F.lit(fraction)).otherwise(kept)
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < kept * (1 << 20)).select("text", "label").toPandas()
+    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < kept * (1 << 20))
+    sample = texts.where(F.length("text").between(1, most_chars)).join(F.broadcast(chosen), "id").select("text", "label").toPandas()
     sample["weight"] = sample["label"].map(lambda k: 1 / share[k])
     return sample

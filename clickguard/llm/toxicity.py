@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from clickguard.llm.subword_classifier import SubwordClassifier, sample_per_class, train
 
 
-def fit_toxicity_model(rows: DataFrame, toxic: int = 2500, harmless: int = 7500) -> SubwordClassifier:
-    """Learn from ``rows`` (``id, text, label`` with 1 for toxic), about so many of each class."""
-    sample = sample_per_class(rows, {1: toxic, 0: harmless})
+def fit_toxicity_model(labels: DataFrame, texts: DataFrame, toxic: int = 2500, harmless: int = 7500) -> SubwordClassifier:
+    """Learn from ``labels`` (``id, label`` with 1 for toxic) of ``texts`` (``id, text``), about so many of each class."""
+    sample = sample_per_class(labels, texts, {1: toxic, 0: harmless})
     return train(sample["text"], sample["label"].astype(int), [0, 1], sample["weight"])
 
 
