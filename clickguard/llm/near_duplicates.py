@@ -100,7 +100,7 @@ def _verify(batches):
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
     """Distinct pairs ``a, b`` to verify, from rows ``id, key`` whose key occurs more than once."""
-    orders = [F.struct(F.xxhash64("id", F.lit(o)) if o else F.col("id"), "id") for o in range(LEADER_ORDERS)]
+    orders = [F.struct((F.xxhash64("id", F.lit(o)) if o else F.col("id")).alias("order"), "id") for o in range(LEADER_ORDERS)]
     buckets = members.groupBy("key").agg(F.count("*").alias("size"), *[F.min(o)["id"].alias(f"lead{i}") for i, o in enumerate(orders)])
     members = members.join(buckets, "key")
     leaders = F.array(*[f"lead{i}" for i in range(LEADER_ORDERS)])
