@@ -15,10 +15,14 @@ def ntz_as_utc(ts: Column | str) -> Column:
                             F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
 
-def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session time zone."""
+def utc_text(ts: Column | str) -> Column:
+    """An instant as UTC wall-clock text to the second, whatever the session time zone.
+
+    The text is that of a timestamp without a zone, so no zone's daylight-saving gap can shift it.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), pattern)
+    since = F.make_dt_interval(secs=F.unix_seconds(c).cast("decimal(18,6)"))
+    return F.substring((F.expr("timestamp_ntz'1970-01-01 00:00:00'") + since).cast("string"), 1, 19)
 
 
 _UNITS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,

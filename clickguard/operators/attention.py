@@ -107,7 +107,7 @@ def window_messages(windowed: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return windowed.select(*keep, k.alias("key"), v.alias("value"))
 
 
-def state_messages(history: DataFrame, batch_col: str, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
+def state_messages(history: DataFrame, batch_col: str | None, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
     """Messages for tracker rows: window ``[times, times + timeout)``, avg = total, now = nowData.
 
     Rows without a first-seen time (expiry rows of the stream) carry no window and are
@@ -116,4 +116,4 @@ def state_messages(history: DataFrame, batch_col: str, timeout: str = DEFAULT_TI
     rows = history.where(F.col("times").isNotNull())
     end = F.col("times") + F.expr(f"INTERVAL {timeout}")
     k, v = encode_message(F.col("times"), end, "goodID", "total", "nowData")
-    return rows.select(batch_col, k.alias("key"), v.alias("value"))
+    return rows.select(*([batch_col] if batch_col else []), k.alias("key"), v.alias("value"))

@@ -4,7 +4,9 @@ Names match exactly (binary comparison: case, spaces and Unicode form count) and
 name never matches.  Lists are the small side of every join: Spark broadcasts a list
 whose measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks the
 size at run time, also for sources without statistics such as JDBC) and otherwise runs a
-sort-merge join, where AQE splits a hot visitor name across tasks.
+sort-merge join.  Spark splits a hot visitor name across tasks there, but not if a later
+step groups by name: so exclude by name *after* counting visits wherever the order does not
+matter, or give ``salt_buckets``.
 """
 
 from __future__ import annotations
@@ -68,13 +70,12 @@ def blocked_visits(visits: DataFrame, names: DataFrame, list_col: str = "blackNa
 def blacklist_hits(visits: DataFrame, table: DataFrame) -> DataFrame:
     """Per distinct listed name: the visits it blocks and the distinct ids behind them.
 
-    Visits are first narrowed to listed names and pre-aggregated per (name, id), so a
-    crawler account with a large share of all visits shrinks to one row per task before
-    any shuffle.
+    Visits are counted per (name, id) before they meet the list, so a crawler account with a
+    large share of all visits shrinks to one row per task before any shuffle.
     """
     names = table.where(F.col("black_name").isNotNull()).select("black_name").distinct()
-    per_pair = (visits.join(names, visits["name"] == names["black_name"], "left_semi")
-                .groupBy("name", "id").agg(F.count(F.lit(1)).alias("n")))
+    per_pair = visits.groupBy("name", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = per_pair.join(names, per_pair["name"] == names["black_name"], "left_semi")
     per_name = per_pair.groupBy("name").agg(F.sum("n").alias("visits"), F.count(F.lit(1)).alias("ids"))
     return (names.join(per_name, names["black_name"] == per_name["name"], "left")
             .select("black_name",
@@ -89,8 +90,8 @@ def namesake_blocks(visits: DataFrame, table: DataFrame) -> DataFrame:
     banned user loses access too.  ``visits`` counts the pair's visits.
     """
     names = table.where(F.col("black_name").isNotNull()).select("black_name").distinct()
-    pairs = (visits.join(names, visits["name"] == names["black_name"], "left_semi")
-             .groupBy("id", "name").agg(F.count(F.lit(1)).alias("visits")))
+    pairs = visits.groupBy("id", "name").agg(F.count(F.lit(1)).alias("visits"))
+    pairs = pairs.join(names, pairs["name"] == names["black_name"], "left_semi")
     rows = table.where(F.col("black_name").isNotNull() & F.col("black_id").isNotNull())
     rows = rows.select("black_id", "black_name")
     return pairs.join(rows, (pairs["id"] == rows["black_id"]) & (pairs["name"] == rows["black_name"]),

@@ -30,7 +30,7 @@ PRODUCT_FIELDS = ("goodID", "browNum", "stayTime", "isColl", "buyNum", "times")
 _PAD = r"[\x00-\x20]*"
 _NUM = rf"{_PAD}[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?{_PAD}"
 _INT = rf"{_PAD}[+-]?[0-9]+{_PAD}"
-VALID_PRODUCT_LINE = rf"^(?:[^:]|:(?!:))*::{_NUM}::{_NUM}::{_NUM}::{_NUM}::{_INT}(?:::)*\z"
+VALID_PRODUCT_LINE = rf"^(?:[^:]++|:(?!:))*+::{_NUM}::{_NUM}::{_NUM}::{_NUM}::{_INT}(?:::)*\z"
 
 
 def _around(df: DataFrame, value_col: str, new: list[Column]) -> list[Column]:

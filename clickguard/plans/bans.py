@@ -37,7 +37,7 @@ def append_new_bans(spark: SparkSession, visits_df: DataFrame, table_path: BanTa
     """
     store = ban_table(table_path)
     table = store.read(spark)
-    found = rates.offenders(blacklist.exclude_blacklisted(visits_df, list_names(table)), window, threshold)
+    found = blacklist.exclude_blacklisted(rates.offenders(visits_df, window, threshold), list_names(table))
     rates.new_bans(found, table).write.mode("errorifexists").parquet(out_path)
     appended = spark.read.parquet(out_path)
     store.append(appended)
@@ -73,9 +73,9 @@ def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: Ban
     store = ban_table(table_path)
     start_table = store.read(spark)
     day = F.floor(F.unix_seconds("timestamp") / DAY_SECONDS).cast("int").alias("day")
-    kept = blacklist.exclude_blacklisted(visits_df, list_names(start_table))
-    counted = kept.groupBy(day, F.window("timestamp", window).alias("window"), "id", "name").count()
-    (counted.where(F.col("count") >= threshold).select("day", "id", "name")
+    counted = visits_df.groupBy(day, F.window("timestamp", window).alias("window"), "id", "name").count()
+    found = counted.where(F.col("count") >= threshold).select("day", "id", "name")
+    (blacklist.exclude_blacklisted(found, list_names(start_table)).repartition("day")
      .write.mode("errorifexists").partitionBy("day").parquet(f"{work_path}/offending"))
     offending = spark.read.parquet(f"{work_path}/offending")
     days = sorted(r["day"] for r in offending.select("day").distinct().collect())

@@ -9,8 +9,10 @@ functions take a fresh run folder each time.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.plans.attention import ATTENTION_SLIDING_SQL, ATTENTION_TUMBLING_SQL, window_messages_sql
@@ -29,9 +31,11 @@ from clickguard.sources.tables import read_table
 from clickguard.streaming import jobs, sinks
 
 TO_END = {"availableNow": True}
-# Files per micro-batch when a table is replayed: bounds the batch size (and the state work
-# per batch) for tables of many files; a one-file table is one batch.
+# Files per micro-batch when a table is replayed into a job that drops nothing for lateness:
+# bounds the batch size for tables of many files; a one-file table is one batch.
 REPLAY_FILES_PER_TRIGGER = 256
+# Micro-batches of a replay in order of arrival, where a late line may come after its window has closed.
+ARRIVAL_STEPS = 8
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -50,7 +54,32 @@ def _caught_up(q: StreamingQuery) -> bool:
     return all(src.get("numInputRows", 0) == 0 for src in progress["sources"])
 
 
-def drain(*queries: StreamingQuery, poll_seconds: float = 0.2, limit_seconds: float = 3600) -> None:
+def catch_up(query: StreamingQuery) -> None:
+    """Let a query run on its own trigger until it has processed all input there is, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def arrivals(spark: SparkSession, folder: str, path: str) -> Iterator[DataFrame]:
+    """``visit_lines`` as a stream that grows in order of arrival.
+
+    The lines are laid down in ``path`` in equal ranges of their sequence number, one range before
+    each turn.  Run the job once per turn on one checkpoint: every range is then one
+    micro-batch, however many files the table or the range has.
+    """
+    rows = read_table(spark, folder, "visit_lines")
+    first, last = rows.agg(F.min("line_no"), F.max("line_no")).first()
+    width = ((last or 0) - (first or 0)) // ARRIVAL_STEPS + 1
+    for step in range(ARRIVAL_STEPS):
+        low = (first or 0) + step * width
+        part = rows.where((F.col("line_no") >= low) & (F.col("line_no") < low + width)).select("value", "timestamp")
+        part.write.parquet(f"{path}/step={step}")
+        yield spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def drain(*queries: StreamingQuery, poll_seconds: float = 0.2) -> None:
     """Process everything available now, then stop.
 
     For queries that keep running batches with no input, such as processing-time state
@@ -59,14 +88,10 @@ def drain(*queries: StreamingQuery, poll_seconds: float = 0.2, limit_seconds: fl
     """
     try:
         for q in queries:
-            waited = 0.0
-            while q.isActive and not _caught_up(q) and waited < limit_seconds:
+            while q.isActive and not _caught_up(q):
                 time.sleep(poll_seconds)
-                waited += poll_seconds
             if q.exception() is not None:
                 raise q.exception()
-            if q.isActive and not _caught_up(q):
-                raise TimeoutError(f"query {q.name or q.id} did not catch up")
     finally:
         for q in queries:
             q.stop()
@@ -76,8 +101,8 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 5-second window, complete mode; the final table."""
     run = run_folder(spark, "word_count_job")
     lines = table_stream(spark, folder, "word_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
-    finish(jobs.count_words(lines, f"{run}/out", f"{run}/checkpoint", trigger=TO_END))
-    return spark.read.parquet(f"{run}/out")
+    catch_up(jobs.count_words(lines, f"{run}/out", f"{run}/checkpoint"))
+    return sinks.latest_epoch(spark, f"{run}/out")
 
 
 def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +110,14 @@ def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "running_word_count_stream")
     lines = table_stream(spark, folder, "word_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.count_words(lines, f"{run}/out", f"{run}/checkpoint", window=None, trigger=TO_END))
-    return spark.read.parquet(f"{run}/out")
+    return sinks.latest_epoch(spark, f"{run}/out")
 
 
 def visit_filter_file_job(spark: SparkSession, folder: str) -> DataFrame:
     """Visits not on the blacklist files, delivered to an output folder."""
     run = run_folder(spark, "visit_filter_file_job")
     lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
-    finish(jobs.filter_visits_by_list(lines, file_list(spark, folder), f"{run}/out",
-                                      f"{run}/checkpoint", trigger=TO_END))
+    catch_up(jobs.filter_visits_by_list(lines, file_list(spark, folder), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -112,15 +136,15 @@ def visit_counts_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
     lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
     finish(jobs.count_visits(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint",
                              trigger=TO_END))
-    return spark.read.parquet(f"{run}/out")
+    return sinks.latest_epoch(spark, f"{run}/out")
 
 
 def offenders_append_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Offenders emitted as the watermark closes their windows."""
+    """Offenders emitted as the watermark closes their windows; lines that come later are dropped."""
     run = run_folder(spark, "offenders_append_stream")
-    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
-    finish(jobs.offenders_stream(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint",
-                                 trigger=TO_END))
+    for lines in arrivals(spark, folder, f"{run}/arrivals"):
+        finish(jobs.offenders_stream(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint",
+                                     trigger=TO_END))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -129,8 +153,8 @@ def visit_ban_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "visit_ban_job")
     seed = read_table(spark, folder, "blacklist_rows")
     table_path = seed_table(seed, f"{run}/blacklist")
-    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp")
-    finish(*jobs.ban_visitors(lines, table_path, f"{run}/bans", f"{run}/checkpoint", trigger=TO_END))
+    for lines in arrivals(spark, folder, f"{run}/arrivals"):
+        finish(*jobs.ban_visitors(lines, table_path, f"{run}/bans", f"{run}/checkpoint", trigger=TO_END))
     return sinks.all_rows(spark, f"{run}/bans").drop(sinks.EPOCH)
 
 

@@ -146,7 +146,7 @@ FROM ({source}) GROUP BY ALL {having}
 
 def visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per id, name and 30-second window, after table exclusion."""
-    return rates.visit_counts(blacklist_exclude_table(spark, folder))
+    return blacklist.exclude_blacklisted(rates.visit_counts(visits(spark, folder)), table_list(spark, folder))
 
 
 VISIT_COUNTS_SQL = _counts_sql(EXCLUDED_BY_TABLE_SQL, 30, None)
@@ -154,7 +154,7 @@ VISIT_COUNTS_SQL = _counts_sql(EXCLUDED_BY_TABLE_SQL, 30, None)
 
 def offenders(spark: SparkSession, folder: str) -> DataFrame:
     """Users with at least 10 visits in a 30-second window, after table exclusion."""
-    return rates.offenders(blacklist_exclude_table(spark, folder))
+    return blacklist.exclude_blacklisted(rates.offenders(visits(spark, folder)), table_list(spark, folder))
 
 
 OFFENDERS_SQL = _counts_sql(EXCLUDED_BY_TABLE_SQL, 30, 10)
@@ -162,7 +162,7 @@ OFFENDERS_SQL = _counts_sql(EXCLUDED_BY_TABLE_SQL, 30, 10)
 
 def offenders_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Users with at least 10 visits in a one-minute window, after table exclusion."""
-    return rates.offenders(blacklist_exclude_table(spark, folder), window="1 minute")
+    return blacklist.exclude_blacklisted(rates.offenders(visits(spark, folder), window="1 minute"), table_list(spark, folder))
 
 
 OFFENDERS_PER_MINUTE_SQL = _counts_sql(EXCLUDED_BY_TABLE_SQL, 60, 10)
@@ -170,7 +170,7 @@ OFFENDERS_PER_MINUTE_SQL = _counts_sql(EXCLUDED_BY_TABLE_SQL, 60, 10)
 
 def offenders_by_file_list(spark: SparkSession, folder: str) -> DataFrame:
     """Users with at least 10 visits in a 30-second window, after file-list exclusion."""
-    return rates.offenders(blacklist_exclude_file(spark, folder))
+    return blacklist.exclude_blacklisted(rates.offenders(visits(spark, folder)), file_list(spark, folder))
 
 
 OFFENDERS_BY_FILE_LIST_SQL = _counts_sql(BLACKLIST_EXCLUDE_FILE_SQL, 30, 10)

@@ -47,7 +47,7 @@ class BanTable:
     """A blacklist table that jobs read afresh and append bans to.
 
     ``ParquetBanTable`` keeps it as a Parquet folder; ``JdbcBanTable`` as a database table.
-    Rows are ``(black_id int, black_name string)``.
+    Jobs see rows as ``(black_id int, black_name string)``; the stored columns may have other names.
     """
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -57,18 +57,16 @@ class BanTable:
         raise NotImplementedError
 
 
-BAN_SCHEMA = "black_id int, black_name string"
-
-
 class ParquetBanTable(BanTable):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, id_column: str = "black_id", name_column: str = "black_name"):
+        self.path, self.columns = path, (id_column, name_column)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(BAN_SCHEMA).parquet(self.path)
+        stored = spark.read.schema("{} int, {} string".format(*self.columns)).parquet(self.path)
+        return stored.toDF("black_id", "black_name")
 
     def append(self, rows: DataFrame) -> None:
-        rows.select("black_id", "black_name").write.mode("append").parquet(self.path)
+        rows.select("black_id", "black_name").toDF(*self.columns).write.mode("append").parquet(self.path)
 
 
 class JdbcBanTable(BanTable):
@@ -78,14 +76,16 @@ class JdbcBanTable(BanTable):
     connections.
     """
 
-    def __init__(self, url: str, table: str, write_partitions: int = 4, **properties: str):
+    def __init__(self, url: str, table: str, write_partitions: int = 4, id_column: str = "black_id",
+                 name_column: str = "black_name", **properties: str):
         self.url, self.table, self.write_partitions, self.properties = url, table, write_partitions, properties
+        self.columns = (id_column, name_column)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_list_table(spark, self.url, self.table, **self.properties)
+        return read_list_table(spark, self.url, self.table, **self.properties).select(*self.columns).toDF("black_id", "black_name")
 
     def append(self, rows: DataFrame) -> None:
-        (rows.select("black_id", "black_name").coalesce(self.write_partitions)
+        (rows.select("black_id", "black_name").toDF(*self.columns).coalesce(self.write_partitions)
          .write.mode("append").jdbc(self.url, self.table, properties=self.properties))
 
 

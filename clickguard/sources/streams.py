@@ -18,14 +18,15 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the Parquet table ``name`` of ``folder`` as a stream.
 
-    Files are picked up in order of modification time; new files that appear in the
-    folder later are read by later micro-batches.
+    The table may be one file or a folder of part files.  Files are picked up in order of
+    modification time; new ones that appear later are read by later micro-batches.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # The stream source lists a single file only if its path is a pattern; this one matches the table alone.
+    return reader.parquet(table_path(folder, name).removesuffix("t") + "[t]")
 
 
 def line_stream(spark: SparkSession, fmt: str = "text", path: str | None = None,

@@ -13,18 +13,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.functions.time import duration_us
 from clickguard.operators import attention, blacklist, parsing, rates, words
+from clickguard.session import run_folder
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
 from clickguard.streaming.state import OUTPUT_SCHEMA, PARTIAL_SCHEMA, STATE_SCHEMA, combine_batches, tracker
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
+#: Streams exclude before they count, since blocked visits must not move the watermark; so a hot name is salted.
+SALT_BUCKETS = 16
+KEPT_VISITS = "id int, name string, timestamp timestamp"
 
 
 def duration_ms(text: str) -> int:
@@ -41,10 +44,17 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None, name
     if callable(sink):
         return writer.foreachBatch(sink).start()
     if sink == "console":
-        return writer.format("console").option("truncate", "false").start()
+        return writer.foreachBatch(sinks.print_rows).start()
     return writer.format(sink).option("path", path).start()
 
 
+def _as_of_now(names: DataFrame) -> DataFrame:
+    """A list as it stands, written to a folder of its own, which later changes of its source do not reach."""
+    path = run_folder(names.sparkSession, "start_lists")
+    names.write.parquet(path)
+    return names.sparkSession.read.schema(names.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- visits and blacklists
 
 def filter_visits_by_list(lines: DataFrame, names: DataFrame, out: str | None, checkpoint: str,
@@ -52,11 +62,10 @@ def filter_visits_by_list(lines: DataFrame, names: DataFrame, out: str | None, c
     """Deliver ``id, name`` of every valid visit whose name is not on ``names``.
 
     ``names`` (``blackName``) is a static DataFrame, typically the blacklist files.  It is
-    read once, at start, and kept on the executors (memory, then disk), so micro-batches
-    do not re-read it.  Output goes to a Parquet folder (exactly once) or, with
+    read once, at start, into a folder of the job's own.  Output goes to a Parquet folder (exactly once) or, with
     ``out=None``, to the console.
     """
-    snapshot = names.persist(StorageLevel.MEMORY_AND_DISK)
+    snapshot = _as_of_now(names)
     kept = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), snapshot).select("id", "name")
     return _start(kept, "append", checkpoint, trigger, None, "console" if out is None else "parquet", out)
 
@@ -85,19 +94,18 @@ def count_visits(lines: DataFrame, names: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None, on_error: str = "drop") -> StreamingQuery:
     """Keep per-user window counts of unblocked visits as a live table (complete mode).
 
-    Complete mode keeps every window, so the watermark drops nothing; the table in
-    ``out`` is replaced by each trigger's full result.  ``names`` is read once, at start.
+    Complete mode keeps every window, so the watermark drops nothing; each trigger writes
+    the full result to ``out`` (see ``sinks.latest_epoch``).  ``names`` is read once, at start.
     """
-    snapshot = names.persist(StorageLevel.MEMORY_AND_DISK)
-    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), snapshot)
+    snapshot = _as_of_now(names)
+    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), snapshot,
+                                           salt_buckets=SALT_BUCKETS)
     counts = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
     return _start(rates.flatten_window(counts), "complete", checkpoint, trigger, None,
-                  sinks.snapshot_writer(out))
+                  sinks.epoch_writer(out))
 
 
-def _offending(lines: DataFrame, names: DataFrame, window: str, threshold: int, delay: str,
-               on_error: str = "drop") -> DataFrame:
-    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), names)
+def _offending(visits: DataFrame, window: str, threshold: int, delay: str) -> DataFrame:
     counts = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
     return rates.flatten_window(counts.where(F.col("count") >= threshold))
 
@@ -109,8 +117,9 @@ def offenders_stream(lines: DataFrame, names: DataFrame, out: str, checkpoint: s
     """Emit each user with at least ``threshold`` visits in a window once the watermark
     closes the window (append mode); lines later than the watermark are dropped.
     ``names`` is read once, at start."""
-    snapshot = names.persist(StorageLevel.MEMORY_AND_DISK)
-    found = _offending(lines, snapshot, window, threshold, delay, on_error)
+    snapshot = _as_of_now(names)
+    visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error), snapshot, salt_buckets=SALT_BUCKETS)
+    found = _offending(visits, window, threshold, delay)
     return _start(found, "append", checkpoint, trigger, None, "parquet", out)
 
 
@@ -120,34 +129,36 @@ def ban_visitors(lines: DataFrame, table_path: BanTable | str, bans_out: str, ch
                  live_view_checkpoint: str | None = None, on_error: str = "drop") -> list[StreamingQuery]:
     """Filter visits by the blacklist table, find offenders and append them to that table.
 
-    Visits are excluded by the table as read at start; each closed window's offenders
-    are then checked against the table read afresh, so a name banned meanwhile is not
-    banned twice, and only (id, name) pairs not yet in the table are appended.  A
-    replayed epoch finds its bans already present and appends nothing.  Bans apply to
-    visits from the next run of the filter on, and never expire.
+    Two queries close the loop.  The first drops visits whose name is on the table, read
+    afresh for every micro-batch, and hands the others on in a folder next to ``bans_out``.  The
+    second counts these and appends the offenders of each closed window, so a ban holds from the next
+    micro-batch on, and a banned user's visits no longer move the watermark.  Only (id, name)
+    pairs not yet in the table are appended, and bans never expire.  ``bans_out`` logs the bans
+    of each epoch; a replayed epoch keeps its log and appends what the table still lacks.
 
-    With ``live_view_checkpoint``, a second query shows the offender table in complete
-    mode on the console as well.
+    With ``live_view_checkpoint``, a further query shows the offender table in complete
+    mode on the console as well.  Under an ``availableNow`` trigger the filter ends before the counting starts.
     """
     spark = lines.sparkSession
-    store = ban_table(table_path)
-    start_table = store.read(spark)
-    found = _offending(lines, list_names(start_table), window, threshold, delay, on_error)
+    store, kept = ban_table(table_path), f"{bans_out}-kept"
+    spark.createDataFrame([], KEPT_VISITS).write.mode("ignore").parquet(f"{kept}/start")
+    filtering = filter_visits_fresh_list(lines, lambda: list_names(store.read(spark)), kept,
+                                         f"{checkpoint}/filter", trigger, on_error=on_error)
+    if trigger and "availableNow" in trigger:
+        filtering.awaitTermination()
+
+    def visits() -> DataFrame:
+        return spark.readStream.schema(KEPT_VISITS).option("recursiveFileLookup", "true").parquet(kept)
 
     def ban(batch: DataFrame, epoch_id: int) -> None:
-        table = store.read(spark)
-        fresh = blacklist.exclude_blacklisted(batch, list_names(table))
-        pending = f"{bans_out}/{sinks.EPOCH}={epoch_id}"
-        rates.new_bans(fresh, table).write.mode("overwrite").parquet(pending)
-        store.append(spark.read.parquet(pending))
+        log, table = f"{bans_out}/{sinks.EPOCH}={epoch_id}", store.read(spark)
+        sinks.write_once(rates.new_bans(blacklist.exclude_blacklisted(batch, list_names(table)), table), log)
+        store.append(rates.new_bans(spark.read.parquet(log).toDF("id", "name"), table))
 
-    queries = [_start(found, "append", checkpoint, trigger, None, ban)]
+    queries = [filtering, _start(_offending(visits(), window, threshold, delay), "append", f"{checkpoint}/bans", trigger, None, ban)]
     if live_view_checkpoint:
-        visits = blacklist.exclude_blacklisted(parsing.parse_visits(lines, on_error=on_error),
-                                               list_names(start_table))
-        view = rates.windowed_visit_counts(visits.withWatermark("timestamp", delay), window)
-        view = rates.flatten_window(view.where(F.col("count") >= threshold))
-        queries.append(_start(view, "complete", live_view_checkpoint, trigger, None, "console"))
+        queries.append(_start(_offending(visits(), window, threshold, delay), "complete", live_view_checkpoint,
+                              trigger, None, "console"))
     return queries
 
 
@@ -158,7 +169,7 @@ def count_words(lines: DataFrame, out: str | None, checkpoint: str, window: str
     """Keep word counts (per window, or since the start with ``window=None``) in complete
     mode; nothing is dropped for lateness.  ``out=None`` prints to the console."""
     counted = words.word_counts(parsing.tokenize(lines), window=window)
-    sink = "console" if out is None else sinks.snapshot_writer(out)
+    sink = "console" if out is None else sinks.epoch_writer(out)
     return _start(counted, "complete", checkpoint, trigger, None, sink)
 
 
@@ -199,13 +210,27 @@ def track_attention(records: DataFrame, out: str | None, checkpoint: str, timeou
     expires by processing time (see ``clickguard.streaming.state``).  ``out=None`` prints
     to the console.  ``output_mode="append"`` suits sinks that only take appends; the
     tracker emits each row once either way."""
+    tracked = _tracked(records, timeout, expiry, output_mode, on_error)
+    sink = "console" if out is None else sinks.epoch_writer(out)
+    return _start(tracked, output_mode, checkpoint, trigger, None, sink)
+
+
+def _tracked(records: DataFrame, timeout: str, expiry: str, output_mode: str, on_error: str) -> DataFrame:
     scored = _scored(records, on_error).select("goodID", "rank", "times")
     combined = scored.mapInPandas(combine_batches, PARTIAL_SCHEMA)
     conf = "NoTimeout" if expiry == "none" else "ProcessingTimeTimeout"
-    tracked = combined.groupBy("goodID").applyInPandasWithState(
+    return combined.groupBy("goodID").applyInPandasWithState(
         tracker(duration_ms(timeout), expiry), OUTPUT_SCHEMA, STATE_SCHEMA, output_mode, conf)
-    sink = "console" if out is None else sinks.epoch_writer(out)
-    return _start(tracked, output_mode, checkpoint, trigger, None, sink)
+
+
+def publish_tracked_attention(records: DataFrame, checkpoint: str, servers: str | None = None,
+                              topic: str | None = None, path: str | None = None, timeout: str = "5 minutes",
+                              expiry: str = "first_batch", trigger: dict | None = None,
+                              on_error: str = "drop") -> StreamingQuery:
+    """Publish each tracked state as a JSON message over the window from first sight to the
+    timeout, to a Kafka topic or a folder standing in for it.  Expiry publishes nothing."""
+    messages = attention.state_messages(_tracked(records, timeout, expiry, "update", on_error), None, timeout)
+    return sinks.topic_writer(messages, checkpoint, servers, topic, path, "update", trigger)
 
 
 def relay_products(records: DataFrame, checkpoint_root: str, servers: str | None = None,

@@ -2,7 +2,7 @@
 
 File sinks in append mode are exactly-once through their commit log.  Update and
 complete modes go through ``foreachBatch`` writers that are idempotent per epoch: a
-replayed micro-batch overwrites its own output instead of adding to it, so a restart
+replayed micro-batch keeps the output it completed before, so a restart
 from the checkpoint never double counts.  An output folder given to these writers
 belongs to its query: only the query writes (and replaces) what is inside it.
 """
@@ -17,18 +17,37 @@ from pyspark.sql import functions as F
 EPOCH = "epoch"
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to ``path`` unless an earlier attempt completed it; a partial one is replaced."""
+    jvm = rows.sparkSession._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(rows.sparkSession._jsparkSession.sessionState().newHadoopConf()).exists(marker):
+        rows.write.mode("overwrite").parquet(path)
+
+
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Write each micro-batch to ``path/epoch=<id>``, replacing a replayed epoch."""
+    """Write each micro-batch to ``path/epoch=<id>``; a replayed epoch that is complete stays as it is.
+
+    In complete mode each epoch is the whole result so far, and ``latest_epoch`` reads the
+    newest.  Earlier ones stay readable while it is written, and may be deleted at any time.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        write_once(batch, f"{path}/{EPOCH}={epoch_id}")
     return write
 
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Replace ``path`` with each micro-batch: the latest full result of complete mode."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result that an ``epoch_writer`` wrote in complete mode."""
+    rows = spark.read.parquet(path)
+    newest = rows.agg(F.max(EPOCH)).first()[0]
+    return rows.where(F.col(EPOCH) == (-1 if newest is None else newest)).drop(EPOCH)
+
+
+def print_rows(batch: DataFrame, epoch_id: int) -> None:
+    """Print every row of a micro-batch, one partition at a time, as tab-separated text."""
+    print(f"-- batch {epoch_id}: {', '.join(batch.columns)}")
+    for row in batch.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def test_word_counts_resume_without_double_counting(spark, scratch):
     run_to_end(jobs.count_words(replay(spark, src, LINES), out, ckpt, trigger={"availableNow": True}))
     add_file(spark, src, [("b,,a", at(1)), ("", at(7))], LINES)
     run_to_end(jobs.count_words(replay(spark, src, LINES), out, ckpt, trigger={"availableNow": True}))
-    result = spark.read.parquet(out).withColumn("sec", F.unix_seconds("window_start") - int(at(0).timestamp()))
+    result = sinks.latest_epoch(spark, out).withColumn("sec", F.unix_seconds("window_start") - int(at(0).timestamp()))
     got = {(r.sec, r.word): r["count"] for r in result.collect()}
     assert got == {(0, "a"): 2, (0, "b"): 2, (0, ""): 1, (5, "a"): 1, (5, ""): 1}
 
@@ -199,7 +199,7 @@ def test_complete_mode_keeps_late_rows(spark, scratch):
         add_file(spark, src, rows, LINES)
         run_to_end(jobs.count_visits(replay(spark, src, LINES), names(spark, []), out, ckpt,
                                      trigger={"availableNow": True}))
-    got = {r.name: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.name: r["count"] for r in sinks.latest_epoch(spark, out).collect()}
     assert got == {"carol": 10, "erin": 2}
 
 
