@@ -86,6 +86,21 @@ def windowed_attention(scored: DataFrame, length: str = "30 seconds", slide: str
                       "goodID", "avg", "sum")
 
 
+def leaderboard(scored: DataFrame, top: int = 10) -> DataFrame:
+    """The products with the most attention in each hour of event time, with their place in the hour before.
+
+    ``hour, goodID, position, score, previous``.  Equal scores, to three decimals, share a
+    position, so ties may give more than ``top`` rows.  ``previous`` is null if the product had no
+    events in the hour just before.  Only sums per product and hour are ranked.
+    """
+    sums = scored.groupBy(F.window("times", "1 hour").start.alias("hour"), "goodID") \
+        .agg(F.round(F.sum("rank"), 3).alias("score"))
+    place = F.rank().over(Window.partitionBy("hour").orderBy(F.desc("score"))).cast("bigint")
+    before = Window.partitionBy("goodID").orderBy(F.unix_seconds("hour")).rangeBetween(-3600, -3600)
+    return sums.withColumn("position", place).withColumn("previous", F.first("position").over(before)) \
+        .where(F.col("position") <= top).select("hour", "goodID", "position", "score", "previous")
+
+
 def _sliding_by_panes(scored: DataFrame, step: int, span: int, time_col: str) -> DataFrame:
     pane = F.window(time_col, f"{step} microseconds").start
     panes = (scored.where(F.col(time_col).isNotNull())

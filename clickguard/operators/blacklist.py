@@ -96,3 +96,16 @@ def namesake_blocks(visits: DataFrame, table: DataFrame) -> DataFrame:
     rows = rows.select("black_id", "black_name")
     return pairs.join(rows, (pairs["id"] == rows["black_id"]) & (pairs["name"] == rows["black_name"]),
                       "left_anti")
+
+
+def near_misses(visits: DataFrame, names: DataFrame) -> DataFrame:
+    """Listed names that fail to block a visitor only through case or surrounding spaces.
+
+    ``listed, name, visits``: one row per distinct list entry and visitor name that no entry
+    equals, if both are equal without outer spaces and in lower case.  Accents count.
+    """
+    listed = names.select(F.col("blackName").alias("listed")).distinct()
+    counts = visits.groupBy("name").agg(F.count("*").alias("visits"))
+    unblocked = exclude_blacklisted(counts, names)
+    same = F.lower(F.trim("listed")) == F.lower(F.trim("name"))
+    return listed.join(unblocked, same).select("listed", "name", "visits")

@@ -8,9 +8,11 @@ per key before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickguard.functions.time import duration_us
+
 DEFAULT_WINDOW = "30 seconds"
 DEFAULT_THRESHOLD = 10
 
@@ -42,6 +44,57 @@ def offenders(visits: DataFrame, window: str = DEFAULT_WINDOW, threshold: int =
     return visit_counts(visits, window, time_col).where(F.col("count") >= threshold)
 
 
+def split_bursts(visits: DataFrame, window: str = DEFAULT_WINDOW, threshold: int = DEFAULT_THRESHOLD,
+                 time_col: str = "timestamp") -> DataFrame:
+    """Users who reach ``threshold`` within some span of one window's length, but in no aligned window.
+
+    ``id, name, most, first_start``: the most visits in any span, and the start of the first
+    span that reaches the threshold.  A span covers two aligned windows at most, so each
+    visit is counted with its own window and the one before.  A busy user's visits thus
+    spread over many groups.
+    """
+    length = duration_us(window)
+    at = F.unix_micros(time_col)
+    own = F.floor(at / length)
+    placed = visits.select("id", "name", at.alias("at"), own.alias("own"), F.explode(F.array(own, own - 1)).alias("slot"))
+    slot = Window.partitionBy("id", "name", "slot")
+    counted = placed.select("id", "name", "at", "own", "slot",
+                            F.count("*").over(slot.orderBy("at").rangeBetween(0, length - 1)).alias("span"),
+                            F.count_if(F.col("own") == F.col("slot")).over(slot).alias("aligned"))
+    per_user = counted.where("own = slot").groupBy("id", "name").agg(
+        F.max("span").alias("most"), F.max("aligned").alias("aligned"),
+        F.min(F.when(F.col("span") >= threshold, F.col("at"))).alias("first"))
+    return per_user.where((F.col("most") >= threshold) & (F.col("aligned") < threshold)) \
+        .select("id", "name", "most", F.timestamp_micros("first").alias("first_start"))
+
+
+def arrival_counts(visits: DataFrame, window: str = DEFAULT_WINDOW, batch: str = "1 minute") -> DataFrame:
+    """Visits per user and window, apart for each ``batch`` of arrival (``received``): the input of ``missed_offenders``."""
+    at, length = F.unix_micros("timestamp"), duration_us(window)
+    turn = F.floor(F.unix_micros("received") / duration_us(batch))
+    start = F.floor(at / length) * length
+    return visits.groupBy(turn.alias("turn"), F.timestamp_micros(start).alias("window_start"),
+                          F.timestamp_micros(start + length).alias("window_end"), "id", "name") \
+        .agg(F.count("*").alias("n"), F.max(at).alias("latest"))
+
+
+def missed_offenders(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD, delay: str = "30 seconds") -> DataFrame:
+    """Offenders that a stream missed because their visits arrived after their window had closed.
+
+    The stream takes each batch of ``arrival_counts`` together; before it, its watermark is the latest
+    visit of all earlier batches less ``delay``.  Visits are late if their window ends at or
+    before that.  Columns: the window, ``id, name``, the ``count`` of all visits and of the ``late`` ones.
+    """
+    # One row per batch: grows with the time covered, not with the visits.
+    earlier = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    marks = counts.groupBy("turn").agg(F.max("latest").alias("latest")) \
+        .select("turn", (F.max("latest").over(earlier) - duration_us(delay)).alias("mark"))
+    late = F.when(F.unix_micros("window_end") <= F.col("mark"), F.col("n")).otherwise(0)
+    found = counts.join(marks, "turn").groupBy("window_start", "window_end", "id", "name") \
+        .agg(F.sum("n").alias("count"), F.sum(late).alias("late"))
+    return found.where((F.col("count") >= threshold) & (F.col("count") - F.col("late") < threshold))
+
+
 def new_bans(offending: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct offending (id, name) pairs not yet rows of the table, as table rows."""
     pairs = offending.select(F.col("id").alias("black_id"), F.col("name").alias("black_name")).distinct()

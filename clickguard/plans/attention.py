@@ -153,6 +153,20 @@ ATTENTION_STATE_MESSAGES_SQL = _message_sql(
     ATTENTION_HISTORY_SQL, "times", "times + INTERVAL 5 MINUTE", "total", "nowData", keep="batch_start,")
 
 
+def attention_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the most attention in each hour, with their positions in the hour before."""
+    return attention.leaderboard(scored_events(spark, folder, keep=()))
+
+
+ATTENTION_LEADERBOARD_SQL = f"""
+WITH s AS (SELECT {bucket_sql('times', 3600)} AS hour, goodID, round(sum(rank), 3) AS score FROM ({SCORED_SQL}) GROUP BY ALL),
+     p AS (SELECT *, rank() OVER (PARTITION BY hour ORDER BY score DESC) AS position FROM s)
+SELECT p.hour, p.goodID, p.position, p.score, q.position AS previous
+FROM p LEFT JOIN p q ON q.goodID = p.goodID AND q.hour = p.hour - INTERVAL 1 HOUR
+WHERE p.position <= 10
+"""
+
+
 def product_record_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of broker time: valid product records and invalid ones by reason.
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.operators import blacklist, rates
-from clickguard.plans.visits import OFFENDERS_SQL, visits
+from clickguard.plans.sql import VISITS_SQL
+from clickguard.plans.visits import OFFENDERS_SQL, file_list, visits
 from clickguard.session import run_folder
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.sources.tables import read_table
@@ -57,6 +58,37 @@ def ban_writer_job(spark: SparkSession, folder: str, table_path: BanTable | str
     return append_new_bans(spark, visits(spark, folder), table_path, f"{run}/appended")
 
 
+def import_names(spark: SparkSession, visits_df: DataFrame, names: DataFrame, table_path: BanTable | str,
+                 work_path: str) -> DataFrame:
+    """Move listed names into the blacklist table; returns the ``(black_id, black_name)`` rows appended.
+
+    Every id that visits under a listed name gets a row, unless the table has it, so a rerun
+    appends nothing.  Names that no visit bears have no id: they go to ``work_path/unclaimed``.
+    """
+    store, listed = ban_table(table_path), names.distinct()
+    users = blacklist.blocked_visits(visits_df.select("id", "name").distinct(), listed)
+    rates.new_bans(users, store.read(spark)).write.mode("errorifexists").parquet(f"{work_path}/appended")
+    listed.join(visits_df.select(F.col("name").alias("blackName")).distinct(), "blackName", "left_anti") \
+        .write.mode("errorifexists").parquet(f"{work_path}/unclaimed")
+    appended = spark.read.parquet(f"{work_path}/appended")
+    store.append(appended)
+    return appended
+
+
+def blacklist_import_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the blacklist files into a copy of the blacklist table, with user ids taken from the visits."""
+    run = run_folder(spark, "blacklist_import_job")
+    table_path = seed_table(read_table(spark, folder, "blacklist_rows"), f"{run}/blacklist")
+    return import_names(spark, visits(spark, folder), file_list(spark, folder), table_path, run)
+
+
+BLACKLIST_IMPORT_JOB_SQL = f"""
+SELECT DISTINCT id AS black_id, name AS black_name FROM ({VISITS_SQL}) v
+WHERE EXISTS (SELECT 1 FROM blacklist_lines l WHERE l.value = v.name)
+  AND NOT EXISTS (SELECT 1 FROM blacklist_rows b WHERE b.black_id = v.id AND b.black_name = v.name)
+"""
+
+
 def replay_daily_bans(spark: SparkSession, visits_df: DataFrame, table_path: BanTable | str, work_path: str,
                       window: str = rates.DEFAULT_WINDOW, threshold: int = rates.DEFAULT_THRESHOLD) -> DataFrame:
     """Replay visits one UTC day at a time, banning each day's offenders by name.

@@ -176,6 +176,42 @@ def offenders_by_file_list(spark: SparkSession, folder: str) -> DataFrame:
 OFFENDERS_BY_FILE_LIST_SQL = _counts_sql(BLACKLIST_EXCLUDE_FILE_SQL, 30, 10)
 
 
+def missed_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with at least 10 visits within 30 seconds whom ``offenders`` misses, as a window boundary splits each burst."""
+    return blacklist.exclude_blacklisted(rates.split_bursts(visits(spark, folder)), table_list(spark, folder))
+
+
+MISSED_BURSTS_SQL = f"""
+SELECT id, name, max(n)::BIGINT AS most, min("timestamp") FILTER (WHERE n >= 10) AS first_start
+FROM (SELECT *, count(*) OVER (PARTITION BY id, name ORDER BY epoch_us("timestamp")
+                               RANGE BETWEEN CURRENT ROW AND 29999999 FOLLOWING) AS n
+      FROM ({EXCLUDED_BY_TABLE_SQL})) v
+WHERE NOT EXISTS (SELECT 1 FROM ({OFFENDERS_SQL}) o WHERE o.id = v.id AND o.name = v.name)
+GROUP BY id, name HAVING max(n) >= 10
+"""
+
+
+def late_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Offenders in ``visit_feed`` that a stream misses, as too many of their visits arrive after the window has closed."""
+    lines = read_table(spark, folder, "visit_feed")
+    parsed = parsing.parse_visits(lines.select("received", "value", "timestamp"))
+    kept = blacklist.exclude_blacklisted(rates.arrival_counts(parsed), table_list(spark, folder))
+    return rates.missed_offenders(kept)
+
+
+def blacklist_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Blacklist file lines that fail to block a visitor only because case or surrounding spaces differ."""
+    return blacklist.near_misses(visits(spark, folder), file_list(spark, folder))
+
+
+BLACKLIST_NEAR_MISSES_SQL = f"""
+SELECT l.value AS listed, v.name, v.visits
+FROM (SELECT DISTINCT value FROM blacklist_lines) l
+JOIN (SELECT name, count(*)::BIGINT AS visits FROM ({BLACKLIST_EXCLUDE_FILE_SQL}) GROUP BY name) v
+  ON lower(trim(l.value, ' ')) = lower(trim(v.name, ' '))
+"""
+
+
 def visit_line_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of line time: valid visit lines and malformed ones by reason.
 

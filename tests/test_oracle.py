@@ -20,11 +20,15 @@ CASES = [
     (visits.offenders, visits.OFFENDERS_SQL),
     (visits.offenders_per_minute, visits.OFFENDERS_PER_MINUTE_SQL),
     (visits.offenders_by_file_list, visits.OFFENDERS_BY_FILE_LIST_SQL),
+    (visits.missed_bursts, visits.MISSED_BURSTS_SQL),
+    (visits.blacklist_near_misses, visits.BLACKLIST_NEAR_MISSES_SQL),
+    (bans.blacklist_import_job, bans.BLACKLIST_IMPORT_JOB_SQL),
     (bans.ban_writer_job, bans.BAN_WRITER_JOB_SQL),
     (bans.ban_feedback_daily, bans.BAN_FEEDBACK_DAILY_SQL),
     (words.tokenize_words, words.TOKENIZE_WORDS_SQL),
     (words.running_word_counts, words.RUNNING_WORD_COUNTS_SQL),
     (words.windowed_word_counts, words.WINDOWED_WORD_COUNTS_SQL),
+    (attention.attention_leaderboard, attention.ATTENTION_LEADERBOARD_SQL),
     (attention.parse_product_events, attention.PARSE_PRODUCT_EVENTS_SQL),
     (attention.product_message_quarantine, attention.PRODUCT_MESSAGE_QUARANTINE_SQL),
     (attention.product_record_health, attention.PRODUCT_RECORD_HEALTH_SQL),
