@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,19 +62,20 @@ def catch_up(query: StreamingQuery) -> None:
         query.stop()
 
 
-def arrivals(spark: SparkSession, folder: str, path: str) -> Iterator[DataFrame]:
-    """``visit_lines`` as a stream that grows in order of arrival.
+def arrivals(spark: SparkSession, folder: str, path: str, table: str = "visit_lines",
+             place: Column | None = None) -> Iterator[DataFrame]:
+    """The ``value, timestamp`` of a table as a stream that grows in order of arrival.
 
-    The lines are laid down in ``path`` in equal ranges of their sequence number, one range before
-    each turn.  Run the job once per turn on one checkpoint: every range is then one
-    micro-batch, however many files the table or the range has.
+    The rows are laid down in ``path`` in equal ranges of ``place`` (by default their sequence
+    number ``line_no``), one range before each turn.  Run the job once per turn on one checkpoint:
+    every range is then one micro-batch, however many files the table or the range has.
     """
-    rows = read_table(spark, folder, "visit_lines")
-    first, last = rows.agg(F.min("line_no"), F.max("line_no")).first()
+    rows = read_table(spark, folder, table).select("value", "timestamp", (F.col("line_no") if place is None else place).alias("place"))
+    first, last = rows.agg(F.min("place"), F.max("place")).first()
     width = ((last or 0) - (first or 0)) // ARRIVAL_STEPS + 1
     for step in range(ARRIVAL_STEPS):
         low = (first or 0) + step * width
-        part = rows.where((F.col("line_no") >= low) & (F.col("line_no") < low + width)).select("value", "timestamp")
+        part = rows.where((F.col("place") >= low) & (F.col("place") < low + width)).select("value", "timestamp")
         part.write.parquet(f"{path}/step={step}")
         yield spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(path)
 
@@ -209,6 +210,16 @@ def attention_lifetime_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return _tracked(spark, folder, "attention_lifetime_expiry", "5 minutes", "lifetime")
 
 
+def attention_tracker_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A JSON message for each product and minute with its records, from state with a 5-minute timeout."""
+    ship_package(spark)
+    run = run_folder(spark, "attention_tracker_publish_job")
+    minute = F.floor(F.unix_seconds("timestamp") / 60)
+    for records in arrivals(spark, folder, f"{run}/arrivals", "product_messages", minute):
+        finish(jobs.publish_attention_by_minute(records, f"{run}/checkpoint", path=f"{run}/topic", trigger=TO_END))
+    return sinks.all_rows(spark, f"{run}/topic").drop(sinks.EPOCH)
+
+
 def product_relay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload relayed unchanged as text; the rows of the second topic."""
     run = run_folder(spark, "product_relay_job")

@@ -22,7 +22,16 @@ from clickguard.operators import attention, blacklist, parsing, rates, words
 from clickguard.session import run_folder
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
-from clickguard.streaming.state import OUTPUT_SCHEMA, PARTIAL_SCHEMA, STATE_SCHEMA, combine_batches, tracker
+from clickguard.streaming.state import (
+    MINUTE_OUTPUT_SCHEMA,
+    MINUTE_STATE_SCHEMA,
+    OUTPUT_SCHEMA,
+    PARTIAL_SCHEMA,
+    STATE_SCHEMA,
+    combine_batches,
+    minute_tracker,
+    tracker,
+)
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 #: Streams exclude before they count, since blocked visits must not move the watermark; so a hot name is salted.
@@ -233,6 +242,25 @@ def publish_tracked_attention(records: DataFrame, checkpoint: str, servers: str
     return sinks.topic_writer(messages, checkpoint, servers, topic, path, "update", trigger)
 
 
+def publish_attention_by_minute(records: DataFrame, checkpoint: str, servers: str | None = None,
+                                topic: str | None = None, path: str | None = None, timeout_minutes: int = 5,
+                                trigger: dict | None = None, on_error: str = "drop") -> StreamingQuery:
+    """Like ``publish_tracked_attention``, but a batch is a minute of broker time (``timestamp``), and so is the timeout's clock.
+
+    The messages then depend on the records alone, not on when the job ran.  A folder also
+    gets ``batch_start``, the start of the minute.
+    """
+    events = parsing.parse_product_events(records, keep=("timestamp",), on_error=on_error)
+    minute = F.floor(F.unix_seconds("timestamp") / 60).alias("minute")
+    scored = attention.score(events, keep=("timestamp",)).select("goodID", minute, "rank", "times")
+    tracked = scored.mapInPandas(combine_batches, "goodID string, minute long, rank double, times timestamp") \
+        .groupBy("goodID").applyInPandasWithState(minute_tracker(timeout_minutes), MINUTE_OUTPUT_SCHEMA,
+                                                  MINUTE_STATE_SCHEMA, "update", "NoTimeout")
+    states = tracked.withColumn("batch_start", F.timestamp_seconds(F.col("minute") * 60))
+    messages = attention.state_messages(states, None if servers else "batch_start", f"{timeout_minutes} minutes")
+    return sinks.topic_writer(messages, checkpoint, servers, topic, path, "update", trigger)
+
+
 def relay_products(records: DataFrame, checkpoint_root: str, servers: str | None = None,
                    topic: str | None = None, path: str | None = None, console: bool = True,
                    trigger: dict | None = None) -> list[StreamingQuery]:

@@ -29,6 +29,8 @@ import pandas as pd
 OUTPUT_SCHEMA = "nowData double, total double, goodID string, times timestamp"
 PARTIAL_SCHEMA = "goodID string, rank double, times timestamp"
 STATE_SCHEMA = "total double, times timestamp, deadline long"
+MINUTE_OUTPUT_SCHEMA = f"minute long, {OUTPUT_SCHEMA}"
+MINUTE_STATE_SCHEMA = "total double, times timestamp, start long, kept boolean"
 EXPIRY_POLICIES = ("first_batch", "lifetime", "none")
 
 
@@ -42,14 +44,43 @@ def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     summed rank and the earliest time.
 
     Streaming queries allow no aggregation before the state operator, so this stateless
-    step stands in for partial aggregation: a product with a large share of the events
+    step stands in for partial aggregation (per product and minute, if rows have one): a product with a large share of the events
     reaches its state task as about one row per input batch instead of one per event.
     """
     for pdf in batches:
         if len(pdf):
-            yield (pdf.groupby("goodID", sort=False)
+            keys = [c for c in pdf.columns if c not in ("rank", "times")]
+            yield (pdf.groupby(keys, sort=False)
                    .agg(rank=("rank", "sum"), times=("times", "min"))
-                   .reset_index()[["goodID", "rank", "times"]])
+                   .reset_index()[[*keys, "rank", "times"]])
+
+
+def minute_tracker(timeout: int):
+    """A state function whose batches are minutes of broker time, so that a replay gives what the live run gave.
+
+    Follows the ``"first_batch"`` policy: a product with no events in the ``timeout`` minutes after
+    its first one starts anew; one seen again in time is kept for good.  Minutes must arrive
+    in order; one split over two micro-batches gives a row for each part.
+    """
+
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        minutes: dict = {}
+        for chunk in chunks:
+            for minute, rank, seen in zip(chunk["minute"], chunk["rank"], chunk["times"]):
+                now, first = minutes.get(minute, (0.0, seen))
+                minutes[minute] = now + rank, min(first, seen)
+        total, times, start, kept = state.get if state.exists else (0.0, None, None, False)
+        rows = []
+        for minute, (now, seen) in sorted(minutes.items()):
+            if start is None or (not kept and minute > start + timeout):
+                total, times, start = 0.0, seen, minute
+            total, kept = total + now, kept or minute > start
+            rows.append((minute, now, total, key[0], times))
+        state.update((float(total), times, int(start), bool(kept)))
+        out = pd.DataFrame(rows, columns=["minute", "nowData", "total", "goodID", "times"])
+        yield out.astype({"times": "datetime64[us]"})
+
+    return track
 
 
 def tracker(timeout_ms: int, expiry: str = "first_batch"):
