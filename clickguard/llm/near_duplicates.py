@@ -10,6 +10,11 @@ texts all pairs are candidates.  In a larger one every text is paired with the b
 first text under each of several orders, so a group of many copies costs a few pairs a
 text.  The orders are the same in all buckets, so copies meet the same few leaders.
 
+**Second look.** Texts of a large bucket that end up in different classes may still be alike
+without being like a leader.  These are joined by a prefix filter: of texts at least 0.8
+alike, one shingle is among the rarest fifth of both.  It misses no such pair, and texts
+that only share a common passage do not meet, as their own shingles are rarer.
+
 **Verification.** Two texts are linked if the shingles that an alignment matches in order
 are at least 0.8 of all their shingles (matched ones counted once).  As no labelled shingle
 repeats, the longest common subsequence is the longest rising run of matched places.  At
@@ -21,15 +26,16 @@ Classes are the connected components of the links.
 
 from __future__ import annotations
 
+import hashlib
 from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.llm.components import connected_components
-from clickguard.llm.word_arrays import labelled_shingles, mix, word_hashes
+from clickguard.llm.word_arrays import SHINGLE, labelled_shingles, mix, word_hashes
 from clickguard.session import run_folder
 
 TABLES = 12
@@ -75,12 +81,14 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = 0.8) -> float:
 
 def _sketch(batches):
     for batch in batches:
-        words = [word_hashes(t).astype(np.uint16) for t in batch["text"]]
-        shingles = [labelled_shingles(w) for w in words]
+        full = [word_hashes(t) for t in batch["text"]]
+        # Sixteen bits a word tell shingles apart, but not texts of a word or two: those match as a whole only.
+        words = [w.astype(np.uint16) for w in full]
         yield pd.DataFrame({
             "id": batch["id"],
+            "same": [hashlib.md5(w.tobytes()).digest() if len(w) else None for w in full],
             "words": [w.tobytes() for w in words],
-            "keys": [order_keys(s).view(np.int64) if len(s) else None for s in shingles],
+            "keys": [order_keys(labelled_shingles(w)).view(np.int64) if len(w) >= SHINGLE else None for w in words],
         })
 
 
@@ -111,6 +119,46 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _shingle_rows(batches):
+    for batch in batches:
+        for start in range(0, len(batch), 100):
+            part = batch.iloc[start:start + 100]
+            shingles = [labelled_shingles(np.frombuffer(w, np.uint16)).view(np.int64) for w in part["words"]]
+            sizes = [len(s) for s in shingles]
+            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "class": np.repeat(part["class"].to_numpy(), sizes),
+                                "size": np.repeat(sizes, sizes), "shingle": np.concatenate(shingles)})
+
+
+def unsettled_texts(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id, class`` of the texts in large buckets that hold more than one class."""
+    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left") \
+        .select("key", "id", F.coalesce("component", "id").alias("class"))
+    mixed = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high")) \
+        .where((F.col("size") > SMALL_BUCKET) & (F.col("low") != F.col("high")))
+    return placed.join(mixed.select("key"), "key", "left_semi").select("id", "class").distinct()
+
+
+def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of different classes that can be 0.8 alike, from ``id, class, words``."""
+    shingles = texts.mapInPandas(_shingle_rows, "id long, class long, size long, shingle long")
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    rarest = Window.partitionBy("id").orderBy("texts", "shingle")
+    prefix = shingles.join(held, "shingle").withColumn("place", F.row_number().over(rarest)) \
+        .where("place <= floor(size / 5) + 1 and texts > 1").select("shingle", "id", "class", "size")
+    other = prefix.toDF("shingle", "b", "class_b", "size_b")
+    return prefix.join(other, "shingle").where("id < b and class != class_b and 5 * least(size, size_b) >= 4 * greatest(size, size_b)") \
+        .select(F.col("id").alias("a"), "b").distinct()
+
+
+def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts are near copies."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Candidates grow with the corpus, so they are matched by sorting both sides, never sent to every task.
+    words = sketches.select("id", "words").join(ends.hint("merge"), "id", "left_semi")
+    held = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+    return held.mapInPandas(_verify, "a long, b long")
+
+
 def duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """``doc_id, class_id`` for every document: the smallest id among its near copies.
@@ -120,8 +168,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "do
     """
     folder = run_folder(spark, "near_duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    texts.mapInPandas(_sketch, "id long, words binary, keys array<long>") \
-        .withColumn("same", F.when(F.length("words") > 0, F.md5("words"))).write.parquet(f"{folder}/sketches")
+    texts.mapInPandas(_sketch, "id long, same binary, words binary, keys array<long>").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     nodes = sketches.where("same is not null").groupBy("same").agg(F.min("id").alias("node"))
@@ -129,16 +176,21 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "do
     keys = first.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     keys.join(shared, "key", "left_semi").write.parquet(f"{folder}/members")
-    candidate_pairs(spark.read.parquet(f"{folder}/members")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Candidates grow with the corpus, so they are matched by sorting both sides, never sent to every task.
-    words = sketches.select("id", "words").join(ends.hint("merge"), "id", "left_semi")
-    held = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-    classes = connected_components(spark, held.mapInPandas(_verify, "a long, b long"))
+    members = spark.read.parquet(f"{folder}/members")
+    candidate_pairs(members).write.parquet(f"{folder}/pairs")
+    classes = connected_components(spark, alike(spark.read.parquet(f"{folder}/pairs"), sketches))
+
+    unsettled_texts(members, classes).write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    rare_shingle_pairs(sketches.select("id", "words").join(unsettled.hint("merge"), "id")).write.parquet(f"{folder}/more_pairs")
+    more = alike(spark.read.parquet(f"{folder}/more_pairs"), sketches)
+    class_of = unsettled.select("id", "class")
+    bridges = more.join(class_of.toDF("a", "class_a"), "a").join(class_of.toDF("b", "class_b"), "b") \
+        .select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    joined = connected_components(spark, bridges).toDF("class", "joined")
 
     named = nodes.join(classes, nodes.node == classes.node, "left") \
-        .select("same", F.coalesce("component", nodes.node).alias("class_id"))
+        .select("same", F.coalesce("component", nodes.node).alias("class")).join(joined, "class", "left") \
+        .select("same", F.coalesce("joined", "class").alias("class_id"))
     return sketches.select("id", "same").join(named, "same", "left") \
         .select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"))

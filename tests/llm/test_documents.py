@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickguard.llm import decontamination, language_id, near_duplicates, personal_data, toxicity
+from clickguard.llm.word_arrays import labelled_shingles, word_hashes
 
 RNG = random.Random(4)
 VOCABULARY = ["".join(RNG.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(RNG.randint(2, 9))) for _ in range(3000)]
@@ -103,3 +104,29 @@ def test_classifiers_on_unseen_texts(spark):
     new = [(0, text("aa")), (1, text("aa", ["blockheaad"] * 3)), (2, None), (3, "")]
     got = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert got[1].predicted == 1 and got[0].predicted == 0 and all(0 <= r.score <= 1 for r in got.values())
+
+
+def test_texts_far_from_the_leaders_of_a_crowd_are_still_linked(spark):
+    rng = random.Random(9)
+    base = words(300, rng)
+    near = [edited(base, rng.sample(range(300), rng.randint(0, 6))) for _ in range(40)]
+    far = [edited(text, rng.sample(range(300), 6)) for text in near] + [base[:60] + words(240, rng) for _ in range(20)]
+    texts = dict(enumerate(near + far))
+    shingles = {i: labelled_shingles(word_hashes(" ".join(t)).astype("uint16")) for i, t in texts.items()}
+    linked = {(i, j) for i in texts for j in texts if i < j and near_duplicates.aligned_share(shingles[i], shingles[j])}
+
+    rows = [(i, i, bytearray(word_hashes(" ".join(t)).astype("uint16").tobytes())) for i, t in texts.items()]
+    pairs = near_duplicates.rare_shingle_pairs(spark.createDataFrame(rows, "id long, class long, words binary"))
+    assert linked <= {tuple(p) for p in pairs.collect()}
+
+    expected = {i: i for i in texts}
+    for _ in texts:
+        for i, j in linked:
+            expected[i] = expected[j] = min(expected[i], expected[j])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark, docs).collect()} == expected
+
+
+def test_texts_of_a_word_or_two_match_only_as_a_whole(spark):
+    docs = spark.createDataFrame([(i, f"w{i % 3000}") for i in range(6000)], "doc_id long, text string")
+    assert near_duplicates.duplicate_classes(spark, docs).where("class_id != doc_id % 3000").count() == 0
