@@ -6,13 +6,15 @@ keeps them in text order; their joint hash is the text's key.  Texts share a key
 share these shingles *and* their order, so the chance falls with every edit or move.
 
 **Candidates.** Texts of the same words are one node from the start.  In a bucket of a few
-texts all pairs are candidates.  In a larger one every text is paired with the bucket's
-first text under each of several orders, so a group of many copies costs a few pairs a
-text.  The orders are the same in all buckets, so copies meet the same few leaders.
+texts all pairs are candidates.  In a larger one every text is paired with a few leaders of
+the bucket, so a group of many copies costs a few pairs a text.  The first leader is the
+text whose keys are the most common: it is the closest to what the copies were made from.
+The others come first under fixed orders.  Leaders are chosen alike in all buckets, so
+copies meet the same few.
 
 **Second look.** Texts of a large bucket that end up in different classes may still be alike
 without being like a leader.  These are joined by a prefix filter: of texts at least 0.8
-alike, one shingle is among the rarest fifth of both.  It misses no such pair, and texts
+alike, at least one shingle, and a known number of them, is among the rarest fifth of both.  It misses no such pair, and texts
 that only share a common passage do not meet, as their own shingles are rarer.
 
 **Verification.** Two texts are linked if the shingles that an alignment matches in order
@@ -41,7 +43,6 @@ from clickguard.session import run_folder
 TABLES = 12
 KEPT = 3
 SMALL_BUCKET = 6
-LEADER_ORDERS = 3
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 63, TABLES, dtype=np.uint64) | np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(1, 1 << 63, KEPT, dtype=np.uint64) | np.uint64(1)
 
@@ -108,11 +109,12 @@ def _verify(batches):
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
     """Distinct pairs ``a, b`` to verify, from rows ``id, key`` whose key occurs more than once."""
-    orders = [F.struct((F.xxhash64("id", F.lit(o)) if o else F.col("id")).alias("order"), "id") for o in range(LEADER_ORDERS)]
-    buckets = members.groupBy("key").agg(F.count("*").alias("size"), *[F.min(o)["id"].alias(f"lead{i}") for i, o in enumerate(orders)])
-    members = members.join(buckets, "key")
-    leaders = F.array(*[f"lead{i}" for i in range(LEADER_ORDERS)])
-    large = members.where(F.col("size") > SMALL_BUCKET).select("id", F.explode(leaders).alias("other"))
+    sized = members.join(members.groupBy("key").agg(F.count("*").alias("size")), "key")
+    common = sized.groupBy("id").agg(F.sum("size").alias("common"))
+    orders = [F.struct(order.alias("order"), "id") for order in (-F.col("common"), F.col("id"), F.xxhash64("id"))]
+    buckets = members.join(common, "id").groupBy("key").agg(F.array(*[F.min(o)["id"] for o in orders]).alias("leaders"))
+    members = sized.join(buckets, "key")
+    large = members.where(F.col("size") > SMALL_BUCKET).select("id", F.explode("leaders").alias("other"))
     small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list("id").alias("ids"))
     small = small.select(F.explode("ids").alias("id"), "ids").select("id", F.explode("ids").alias("other"))
     pairs = large.union(small).where("id != other")
@@ -146,8 +148,11 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
     prefix = shingles.join(held, "shingle").withColumn("place", F.row_number().over(rarest)) \
         .where("place <= floor(size / 5) + 1 and texts > 1").select("shingle", "id", "class", "size")
     other = prefix.toDF("shingle", "b", "class_b", "size_b")
-    return prefix.join(other, "shingle").where("id < b and class != class_b and 5 * least(size, size_b) >= 4 * greatest(size, size_b)") \
-        .select(F.col("id").alias("a"), "b").distinct()
+    met = prefix.join(other, "shingle").where("id < b and class != class_b and 5 * least(size, size_b) >= 4 * greatest(size, size_b)")
+    # Of the shingles they must have in common, those outside the prefixes are at most the rest of the longer text.
+    rest = F.expr("greatest(size, size_b) - floor(greatest(size, size_b) / 5) - 1")
+    return met.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("shared"), F.first(
+        F.ceil((F.col("size") + F.col("size_b")) * 4 / 9 - 1e-6) - rest).alias("needed")).where("shared >= needed").select("a", "b")
 
 
 def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
