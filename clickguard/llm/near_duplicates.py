@@ -13,9 +13,10 @@ The others come first under fixed orders.  Leaders are chosen alike in all bucke
 copies meet the same few.
 
 **Second look.** Texts of a large bucket that end up in different classes may still be alike
-without being like a leader.  These are joined by a prefix filter: of texts at least 0.8
-alike, at least one shingle, and a known number of them, is among the rarest fifth of both.  It misses no such pair, and texts
-that only share a common passage do not meet, as their own shingles are rarer.
+without being like a leader.  These are joined by a prefix filter: two texts at least 0.8
+alike share one of their rarest shingles, a ninth of them if they are equally long.  It
+misses no such pair.  Texts that only share a common passage do not meet, nor do copies
+with too many edits, as their own shingles are rarer.
 
 **Verification.** Two texts are linked if the shingles that an alignment matches in order
 are at least 0.8 of all their shingles (matched ones counted once).  As no labelled shingle
@@ -146,13 +147,16 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
     held = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
     rarest = Window.partitionBy("id").orderBy("texts", "shingle")
     prefix = shingles.join(held, "shingle").withColumn("place", F.row_number().over(rarest)) \
-        .where("place <= floor(size / 5) + 1 and texts > 1").select("shingle", "id", "class", "size")
-    other = prefix.toDF("shingle", "b", "class_b", "size_b")
-    met = prefix.join(other, "shingle").where("id < b and class != class_b and 5 * least(size, size_b) >= 4 * greatest(size, size_b)")
-    # Of the shingles they must have in common, those outside the prefixes are at most the rest of the longer text.
-    rest = F.expr("greatest(size, size_b) - floor(greatest(size, size_b) / 5) - 1")
-    return met.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("shared"), F.first(
-        F.ceil((F.col("size") + F.col("size_b")) * 4 / 9 - 1e-6) - rest).alias("needed")).where("shared >= needed").select("a", "b")
+        .where("place <= floor(size / 5) + 1 and texts > 1").drop("texts")
+    # Of two texts of different classes, one is outside the class that holds a shingle most often.
+    main = prefix.groupBy("shingle", "class").agg(F.count("*").alias("texts")).groupBy("shingle") \
+        .agg(F.max(F.struct("texts", "class"))["class"].alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    prefix = prefix.join(main, "shingle")
+    other = prefix.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "place")])
+    # The rarest shingle they share leaves room for all others that they must have in common.
+    room = "least(size - place, size_b - place_b) + 1 >= ceil((size + size_b) * 4 / 9 - 1e-6)"
+    return prefix.where("class != main").join(other, "shingle").where(f"class != class_b and {room}") \
+        .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
 def alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
