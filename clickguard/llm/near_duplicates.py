@@ -172,7 +172,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str = "do
                       text_column: str = "text") -> DataFrame:
     """``doc_id, class_id`` for every document: the smallest id among its near copies.
 
-    Ids must be whole numbers; rows that repeat an id share its class.  A null text, or one
+    Ids must be whole numbers.  Repeated rows share a class.  A null text, or one
     without words, is a class of its own.  Other columns are ignored.
     """
     folder = run_folder(spark, "near_duplicates")
