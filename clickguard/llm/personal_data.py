@@ -4,15 +4,18 @@ E-mail addresses, IP addresses, payment cards and phone numbers have fixed forms
 identifiers (member numbers, account names) do not, but people write them after the same
 words.  Starting from the fixed forms as seeds:
 
-1. every token with at least five digits is a *mention*: its value, and as its context the
-   word before it with the signs in between;
+1. every span of fixed form is a *seed* for its context: the word before it with the signs
+   in between.  After contexts with at least three distinct seeds, every other token is a
+   candidate, with or without digits;
 2. contexts and values form a graph.  A context's confidence is the mean belief in its
    distinct values, counted as if it had one more value that is not personal; the belief
-   in a value that is no seed is the chance that at least one of its trusted contexts is right;
+   in a value that is no seed is the chance that at least one of its trusted contexts is right,
+   times the share of its uses that follow trusted contexts, so ordinary words earn little;
 3. after ``ROUNDS`` exchanges, contexts with a confidence of 0.8 and at least three seeds mark
-   their other values as personal data too.
+   their other values as personal data too.  A value without digits is left alone if most of
+   its uses are elsewhere: it is an ordinary word.
 
-All of this is DataFrame functions; only mentions are shuffled, never texts.
+All of this is DataFrame functions; only contexts and values are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -31,8 +34,12 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "identifier"]
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-_MENTION = r"(?<![\p{L}0-9._@+-])[\p{L}._@+-]*+[0-9][\p{L}0-9._@+-]*+"
-_CONTEXT = r"(\p{L}{1,40}[^\p{L}\p{N}]{1,6})$"
+#: Stands in for each character of a span of fixed form, so that other tokens keep their positions.
+_TAKEN = "\0"
+_BEFORE = r"\p{L}{1,40}+[^\p{L}\p{N}\x00]{1,6}+"
+_CONTEXT = rf"({_BEFORE})$"
+_TOKEN = r"[\p{L}\p{N}]++(?:[._@+-]++[\p{L}\p{N}]++)*+"
+_MENTION = rf"({_BEFORE})(?=({_TOKEN}))"
 CONFIDENCE = 0.8
 SEEDS = 3
 ROUNDS = 3
@@ -76,37 +83,76 @@ def _spans_of(kind: str) -> Column:
         m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end")))
 
 
+def _seeds_of(kind: str) -> Column:
+    """The valid matches of a kind that follow a word, as ``context, value``."""
+    return F.transform(F.filter(kind, lambda m: _valid(kind, m["value"]) & m["before"].rlike(_CONTEXT)), lambda m: F.struct(
+        F.xxhash64(F.lower(F.regexp_extract(m["before"], _CONTEXT, 1))).alias("context"), F.xxhash64(m["value"]).alias("value")))
+
+
 def _scan(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per row its key, the spans of fixed form, and the mentions with their contexts."""
+    """Per row its key, the spans of fixed form, these as seeds with their contexts, and the rest of the text."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text).alias("key"), text.alias("text"))
-    patterns = {**PATTERNS, "mention": _MENTION}
-    rows = rows.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"{k}_found") for k, p in patterns.items()])
-    rows = rows.select("id", "key", *[_located(F.col("text"), F.col(f"{k}_found"), p).alias(k) for k, p in patterns.items()])
-    rows = rows.select("id", "key", F.array_sort(F.concat(*map(_spans_of, PATTERNS))).alias("base"),
-                       F.filter("mention", lambda m: F.length(_digits(m["value"])) >= 5).alias("mention"))
-    mentions = F.transform("mention", lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(m["value"]).alias("value"),
-        F.lower(F.regexp_extract(m["before"], _CONTEXT, 1)).alias("context"),
-        F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])).alias("known")))
-    return rows.select("id", "key", "base", F.filter(mentions, lambda m: m["context"] != "").alias("mentions"))
+    rows = rows.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"{k}_found") for k, p in PATTERNS.items()])
+    rows = rows.select("id", "key", "text", *[_located(F.col("text"), F.col(f"{k}_found"), p).alias(k) for k, p in PATTERNS.items()])
+    rows = rows.select("id", "key", "text", F.array_sort(F.concat(*map(_spans_of, PATTERNS))).alias("base"),
+                       F.concat(*map(_seeds_of, PATTERNS)).alias("seeds"))
+    rest = F.aggregate("base", F.col("text"), lambda t, s: F.overlay(
+        t, F.repeat(F.lit(_TAKEN), s["end"] - s["start"]), s["start"] + 1))
+    return rows.select("id", "key", "base", "seeds", F.when(F.size("base") > 0, rest).otherwise(F.col("text")).alias("rest"))
+
+
+def _tokens(rows: DataFrame) -> DataFrame:
+    """``rows`` once per token that follows a word: ``place`` in the row, ``context`` as a hash, and ``token``."""
+    found = [F.regexp_extract_all("rest", F.lit(_MENTION), F.lit(group)).alias(name) for group, name in ((1, "before"), (2, "token"))]
+    return rows.select("*", *found).select(*rows.columns, F.posexplode(F.arrays_zip("before", "token")).alias("place", "m")) \
+        .select(*rows.columns, "place", F.xxhash64(F.lower("m.before")).alias("context"), F.col("m.token").alias("token"))
+
+
+def _saved(table: DataFrame) -> DataFrame:
+    """The table written and read again, so that it is computed once and joins know its size."""
+    path = run_folder(table.sparkSession, "personal_data")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _edges(rows: DataFrame) -> DataFrame:
+    """``context, value, known, times`` of all seeds, and of all tokens; a context that cannot be trusted is null."""
+    seeds = rows.select(F.inline("seeds"))
+    asked = seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SEEDS).select(F.col("context").alias("asked"))
+    tokens = _tokens(rows.select("rest")).select("context", F.xxhash64("token").alias("value"), F.lit(False).alias("known"))
+    return tokens.unionByName(seeds.withColumn("known", F.lit(True))).join(F.broadcast(asked), F.col("context") == F.col("asked"), "left") \
+        .groupBy(F.col("asked").alias("context"), "value").agg(F.max("known").alias("known"), F.count("*").alias("times"))
+
+
+def _near(edges: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``value, found, share`` of the values after trusted contexts that are no seeds: the chance that one of
+    these contexts is right, and the share of the value's uses that follow them."""
+    near = _saved(edges.where("not known").join(contexts, "context").groupBy("value").agg(
+        (1 - F.exp(F.sum(F.log(1 - F.least("confidence", F.lit(0.999)))))).alias("found"), F.sum("times").alias("near")))
+    uses = edges.join(near.select("value"), "value", "left_semi").groupBy("value").agg(F.sum("times").alias("uses"))
+    return _saved(near.join(uses, "value").select("value", "found", (F.col("near") / F.col("uses")).alias("share")))
 
 
 def trusted_contexts(edges: DataFrame) -> DataFrame:
-    """``context, confidence`` of the contexts that mark personal data, from ``context, value, known``."""
-    edges = edges.groupBy("context", "value").agg(F.max("known").alias("known"))
-    believed = edges.withColumn("belief", F.col("known").cast("double"))
-    contexts = None
+    """``context, confidence`` of the contexts that mark personal data.
+
+    ``edges`` has ``context, value, known``, each context and value once, and may have ``times``,
+    the number of such uses.  Uses after any other word have a null context.
+    """
+    if "times" not in edges.columns:
+        edges = edges.withColumn("times", F.lit(1))
+    placed = edges.where("context is not null")
+    counts = _saved(placed.groupBy("context").agg(F.count_if("known").alias("seeds"), F.count("*").alias("values")).where(F.col("seeds") >= SEEDS))
+    belief, contexts = F.col("seeds"), counts
     for turn in range(ROUNDS):
-        contexts = believed.groupBy("context").agg(
-            (F.sum("belief") / (F.count("*") + 1)).alias("confidence"), F.count_if("known").alias("seeds")) \
-            .where((F.col("confidence") >= CONFIDENCE) & (F.col("seeds") >= SEEDS)).select("context", "confidence")
-        if turn < ROUNDS - 1:
-            doubt = edges.where("not known").join(contexts, "context").groupBy("value") \
-                .agg((1 - F.exp(F.sum(F.log(1 - F.least("confidence", F.lit(0.999)))))).alias("found"))
-            believed = edges.join(doubt, "value", "left") \
-                .withColumn("belief", F.when(F.col("known"), 1.0).otherwise(F.coalesce("found", F.lit(0.0))))
-    return contexts
+        contexts = _saved(contexts.withColumn("confidence", belief / (F.col("values") + 1))
+                          .where(F.col("confidence") >= CONFIDENCE).select("context", "confidence"))
+        if turn == ROUNDS - 1 or contexts.isEmpty():
+            return contexts
+        gained = placed.where("not known").join(_near(edges, contexts), "value").groupBy("context") \
+            .agg(F.sum(F.col("found") * F.col("share")).alias("gained"))
+        belief, contexts = F.col("seeds") + F.coalesce("gained", F.lit(0.0)), counts.join(gained, "context", "left")
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
@@ -117,13 +163,19 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, id_column: str = "d
     the end is exclusive, and both lists are sorted.  ``key`` is a hash of id and text.  A null
     text has no spans; a repeated row gives a row for each copy.
     """
-    path = f"{run_folder(spark, 'personal_data')}/scan"
-    _scan(docs, id_column, text_column).write.parquet(path)
-    rows = spark.read.parquet(path)
-    mentions = rows.select("key", F.explode("mentions").alias("m")).select("key", "m.*")
-    contexts = trusted_contexts(mentions.select("context", "value", "known"))
-    found = mentions.where("not known").join(contexts, "context").groupBy("key").agg(F.collect_set(F.struct(
-        "start", F.lit(KINDS.index("identifier")).alias("kind"), "end")).alias("more"))
+    rows = _saved(_scan(docs, id_column, text_column))
+    edges = _saved(_edges(rows))
+    contexts = trusted_contexts(edges)
+
+    pieces = rows.select("key", "rest", F.split("rest", _MENTION, -1).alias("pieces"),
+                         F.regexp_extract_all("rest", F.lit(_MENTION), F.lit(1)).alias("befores"))
+    start = sum(F.length(F.array_join(F.slice(c, F.lit(1), F.col("place") + 1), "")) for c in ("pieces", "befores"))
+    marked = _tokens(pieces).join(F.broadcast(contexts.select("context")), "context") \
+        .select("key", start.cast("int").alias("start"), "token", F.xxhash64("token").alias("value"))
+    words = _near(edges, contexts).where("share < 0.5").select("value", F.lit(True).alias("ordinary"))
+    found = marked.join(words, "value", "left").where(F.col("ordinary").isNull() | F.col("token").rlike(r"\p{N}")) \
+        .groupBy("key").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("identifier")).alias("kind"),
+                                                   (F.col("start") + F.length("token")).alias("end"))).alias("more"))
     return rows.select("id", "key", "base").join(found, "key", "left") \
         .select(F.col("id"), "key", "base", F.array_sort(F.concat("base", F.coalesce(
             "more", F.array().cast(f"array<struct<{_SPAN}>>")))).alias("spans"))

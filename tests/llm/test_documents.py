@@ -70,6 +70,18 @@ def test_contexts_reveal_identifiers(spark):
     assert masked[42] is None and masked[44] == "nothing here" and len(masked) == len(texts)
 
 
+def test_every_fixed_form_teaches_its_context(spark):
+    # All addresses, numbers and account names are made up for the test.
+    texts = [f"É, mail: {name}@example.org or call: +1 (555) 010-99{i} today" for i, name in enumerate("abcdefghijkl", 10)]
+    texts += [f"paid with card 4111 1111 1111 {end} today" for end in (1111, 1129, 1137, 1145, 1152, 1160, 1178, 1186, 1194, 1202, 1210, 1228)]
+    texts += ["é mail: jdoe called", "call: 482.", "card 77-12 was lost", "call: today", "I paid 482 today", "not today", "come today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.spans for r in personal_data.find_personal_data(spark, docs).select(
+        "id", personal_data.span_text(F.col("spans")).alias("spans")).collect()}
+    assert [got[i] for i in range(24, 29)] == ["identifier:8:12", "identifier:6:9", "identifier:5:10", "", ""]
+    assert all("identifier" not in got[i] for i in range(24))
+
+
 @pytest.mark.parametrize("text, spans", [
     ("é a@b.co, 10.0.0.256 10.0.0.255", "email:2:8,ip:21:31"),
     ("4111 1111 1111 1111 and 4111 1111 1111 1112", "card:0:19"),
