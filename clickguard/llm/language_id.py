@@ -15,9 +15,12 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def fit_language_model(rows: DataFrame, per_language: int = 1500) -> SubwordClassifier:
-    """Learn the languages of ``rows`` (``id, text, label``) from about ``per_language`` texts each."""
-    sample = sample_per_class(rows.select("id", "label"), rows.select("id", "text"), per_language)
+def fit_language_model(rows: DataFrame, per_language: int = 1500, most_languages: int = 1000) -> SubwordClassifier:
+    """Learn the languages of ``rows`` (``id, text, label``) from about ``per_language`` texts each.
+
+    Every label is learned; over ``most_languages`` of them are an error.
+    """
+    sample = sample_per_class(rows.select("id", "label"), rows.select("id", "text"), per_language, most_classes=most_languages)
     languages = sorted(sample["label"].unique())
     return train(sample["text"], sample["label"].map(languages.index), languages, sample["weight"], epochs=3)
 

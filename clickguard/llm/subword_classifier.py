@@ -132,17 +132,21 @@ def train(texts, targets, labels: list, weights_of=None, dimensions: int = 4, ep
     return model
 
 
-def sample_per_class(labels: DataFrame, texts: DataFrame, per_class: dict | int, most_chars: int = 200_000):
+def sample_per_class(labels: DataFrame, texts: DataFrame, per_class: dict | int, most_chars: int = 200_000,
+                     most_classes: int = 1000):
     """About ``per_class`` texts of each class as a pandas table of ``text, label, weight``.
 
     ``labels`` has ``id, label`` and ``texts`` has ``id, text``.  Ids are taken by a hash, so a
     rerun takes the same ones; a class with fewer rows is taken whole.  As ``per_class`` bounds
     how many are taken, they can be sent to every task that reads texts.  Null labels, and null,
     empty and over ``most_chars`` long texts are left out.  ``weight`` is the number of rows of
-    the class that a sampled row stands for.
+    the class that a sampled row stands for.  Over ``most_classes`` distinct labels are an error,
+    as the table of scores has a column for each.
     """
     labels = labels.where(F.col("label").isNotNull())
-    counts = {r.label: r["count"] for r in labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1000).collect()}
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().limit(most_classes + 1).collect()}
+    if len(counts) > most_classes:
+        raise ValueError(f"over {most_classes} distinct labels; raise the bound on classes or merge labels")
     want = {k: per_class if isinstance(per_class, int) else per_class.get(k, 0) for k in counts}
     share = {k: min(1.0, want[k] / n) for k, n in counts.items() if want[k]}
     if not share:

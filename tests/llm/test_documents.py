@@ -118,6 +118,13 @@ def test_classifiers_on_unseen_texts(spark):
     assert got[1].predicted == 1 and got[0].predicted == 0 and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_too_many_languages_are_an_error(spark):
+    rows = spark.createDataFrame([(i, "some text", f"l{i}") for i in range(4)], "id long, text string, label string")
+    assert len(language_id.fit_language_model(rows, most_languages=4).labels) == 4
+    with pytest.raises(ValueError, match="over 3 distinct labels"):
+        language_id.fit_language_model(rows, most_languages=3)
+
+
 def test_texts_far_from_the_leaders_of_a_crowd_are_still_linked(spark):
     rng = random.Random(9)
     base = words(300, rng)
