@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +30,17 @@ def identify_languages(docs: DataFrame, model: SubwordClassifier, min_confidence
 
     The score is the predicted language's probability, with a temperature that a held-back
     part of the sample set.  A text is rejected if that is under ``min_confidence``.  A null
-    text or one without letters is ``und`` with score 0, and rejected.
+    text or one without letters is ``und`` with score 0, and rejected; so is every text if the
+    model had no labelled texts to learn from.
     """
 
     def identify(texts: pd.Series) -> pd.DataFrame:
         known = texts.map(lambda t: t is not None and _LETTER.search(t) is not None).to_numpy(bool)
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
-        chances = model.probabilities(texts[known])
-        best = chances.argmax(axis=1) if len(chances) else np.zeros(0, int)
-        out.loc[known, "lang_pred"] = [model.labels[i] for i in best]
-        out.loc[known, "score"] = chances.max(axis=1) if len(chances) else []
+        if model.labels and known.any():
+            chances = model.probabilities(texts[known])
+            out.loc[known, "lang_pred"] = [model.labels[i] for i in chances.argmax(axis=1)]
+            out.loc[known, "score"] = chances.max(axis=1)
         return out
 
     found = F.pandas_udf(identify, "lang_pred string, score double")(F.col(text_column))

@@ -88,8 +88,11 @@ def train(texts, targets, labels: list, weights_of=None, dimensions: int = 4, ep
 
     ``targets`` holds each text's position in ``labels``.  ``weights_of`` gives each text's
     weight, where a class was sampled more thinly than the others.  Step sizes are scaled per weight
-    by the gradients seen so far, so rare n-grams learn as fast as common ones.
+    by the gradients seen so far, so rare n-grams learn as fast as common ones.  Without texts
+    the model has no labels.
     """
+    if not len(texts):
+        return SubwordClassifier([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
     draw = np.random.default_rng(seed)
     bags, targets = [bag(t) for t in texts], np.asarray(targets)
     order = draw.permutation(len(bags))
@@ -149,8 +152,6 @@ def sample_per_class(labels: DataFrame, texts: DataFrame, per_class: dict | int,
         raise ValueError(f"over {most_classes} distinct labels; raise the bound on classes or merge labels")
     want = {k: per_class if isinstance(per_class, int) else per_class.get(k, 0) for k in counts}
     share = {k: min(1.0, want[k] / n) for k, n in counts.items() if want[k]}
-    if not share:
-        raise ValueError("no labelled texts to learn from")
     kept: Column = F.lit(0.0)
     for label, fraction in share.items():
         kept = F.when(F.col("label") == F.lit(label), F.lit(fraction)).otherwise(kept)

@@ -23,9 +23,12 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier, text_column: str =
     """Add ``score`` (0 to 1, higher for likelier toxic) and ``predicted`` (1 from 0.5 up) to every row.
 
     Every text is read whole.  A null or empty text gets the score of a text without evidence.
+    If the model had no labelled texts to learn from, score and prediction are null.
     """
 
     def score(texts: pd.Series) -> pd.Series:
+        if not model.labels:
+            return pd.Series(float("nan"), index=texts.index)
         return pd.Series(model.probabilities(texts.fillna(""))[:, 1], index=texts.index)
 
     kept = [docs[c] for c in docs.columns if c not in ("score", "predicted")]

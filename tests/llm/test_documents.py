@@ -125,6 +125,16 @@ def test_too_many_languages_are_an_error(spark):
         language_id.fit_language_model(rows, most_languages=3)
 
 
+def test_classifiers_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "id long, text string, label string")
+    for rows in (docs, docs.limit(0)):
+        got = language_id.identify_languages(rows, language_id.fit_language_model(rows)).collect()
+        assert [(r.lang_pred, r.score, r.rejected) for r in got] == [("und", 0.0, True)] * rows.count()
+        model = toxicity.fit_toxicity_model(rows.select("id", F.col("label").cast("int").alias("label")), rows.select("id", "text"))
+        got = toxicity.score_toxicity(rows, model).collect()
+        assert [(r.score, r.predicted) for r in got] == [(None, None)] * rows.count()
+
+
 def test_texts_far_from_the_leaders_of_a_crowd_are_still_linked(spark):
     rng = random.Random(9)
     base = words(300, rng)
