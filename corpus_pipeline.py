@@ -7,7 +7,7 @@ each result to the shared folder and reads it back, so a lost executor costs one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.llm import decontamination, language_id, near_duplicates, personal_data, piece_codec
@@ -17,6 +17,11 @@ from clickguard.session import run_folder
 from clickguard.sources import read_table
 
 
+def _row_key() -> Column:
+    """Tells documents apart where an id is missing or belongs to several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language the model rejects: no letters, or no language clearly ahead."""
     prepare_workers(spark)
@@ -25,18 +30,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; one without an id only if none has any.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
     prepare_workers(spark)
-    classes = near_duplicates.duplicate_classes(spark, docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id") \
-        .dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = docs.withColumn("_key", _row_key())
+    classes = near_duplicates.duplicate_classes(spark, keyed, "_key")
+    first = keyed.select("_key", "doc_id").join(classes.distinct(), "_key").groupBy("class_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")).select("first._key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     prepare_workers(spark)
-    leaks = decontamination.find_leaks(spark, docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", _row_key())
+    leaks = decontamination.find_leaks(spark, keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
