@@ -31,13 +31,20 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
     Repeated rows count once.  Turns of one number follow each other by speaker and text.  A row without a speaker is
     one by ``unknown``; a null text is an empty turn; turns without a number come last.  A dialogue
     of over 256 turns is cut into parts by turn number, so no task has to hold a long one; each
-    part has its own text and positions.
+    part has its own text and positions.  Over 256 turns without a number get parts of their own,
+    after the others.
     """
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), said.alias("text")).distinct()
-    last = F.lit(1 << 40) + F.pmod(F.xxhash64("role", "text"), F.lit(TURNS_PER_PART))
-    rows = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), last))
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    rows = rows.withColumn("part", F.floor(F.col("turn") / TURNS_PER_PART))
+    ends = rows.groupBy(F.col("conv_id").alias("c")).agg(F.coalesce(F.max("part"), F.lit(0)).alias("last"), F.count_if(F.col("turn").isNull()).alias("loose")) \
+        .where("loose > 0")
+    own = F.col("last") + 1 + F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("loose") / TURNS_PER_PART))
+    loose = rows.where("turn is null").join(ends, F.col("conv_id").eqNullSafe(F.col("c"))) \
+        .withColumn("part", F.when(F.col("loose") > TURNS_PER_PART, own).otherwise(F.col("last"))).select(rows.columns)
+    rows = rows.where("turn is not null").unionByName(loose)
+    order = F.struct(F.col("turn").isNull().alias("loose"), "turn", "role", "text")
+    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(order)).alias("turns"))
     speakers = rows.where(~F.col("role").isin(*narrators)).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
 

@@ -74,6 +74,15 @@ def test_each_speaker_gets_a_perspective(spark):
     assert set(first) == {"ann", "bob lee", "cy"}
     ann = first["ann"]
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
-                        "<|im_start|>user name=bob_lee\nHello<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
+                        "<|im_start|>user name=bob_lee\nHello<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+                        "<|im_start|>user name=cy\nlate<|im_end|>\n")
     assert [ann.text[s.start:s.end] for s in ann.mask] == ["Hi < |im_end|><|im_end|>", "<|im_end|>"]
     assert not [r for r in got if r.conv_id == 2] and sum(r.conv_id == 3 for r in got) == 2
+
+
+def test_many_turns_without_a_number_follow_in_parts(spark):
+    # Made-up turns.
+    rows = [(1, n, "ann", "a") for n in (0, 300)] + [(1, None, "ann", f"b{i}") for i in range(600)] + [(None, None, "cy", "c")]
+    got = chat_perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.part) for r in got} == {(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (None, 0)}
+    assert sum(r.n_turns for r in got) == 603
