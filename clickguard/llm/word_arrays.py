@@ -1,12 +1,17 @@
 """Texts as numpy arrays of word hashes, and the five-word shingles over them.
 
-A word is a run of letters and digits, in lower case; every character outside ASCII counts
-as a letter.  Words are hashed without a loop over them: a running sum of byte values times
-powers of an odd number gives each word's polynomial as a difference of two sums, modulo 2^64.
+A word is a run of letters and digits, in lower case.  Unicode punctuation, signs and spaces
+separate words as those of ASCII do.  In scripts written without spaces between words, such as
+Chinese, Japanese and Thai, each character is a word.  Words are hashed without a loop over
+them: a running sum of byte values times powers of an odd number gives each word's polynomial
+as a difference of two sums, modulo 2^64.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 import numpy as np
 
 SHINGLE = 5
@@ -16,6 +21,11 @@ _draw = np.random.default_rng(2024)
 _BYTES = _draw.integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACES = _draw.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+#: Thai, Lao, Myanmar, Khmer, kana and Han characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff" \
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_BETWEEN_WORDS = {"Cc", "Pc", "Pd", "Ps", "Pe", "Pi", "Pf", "Po", "Sm", "Sc", "So", "Zs", "Zl", "Zp"}
+_UNSPACED_CHARACTER, _SIGN = re.compile(f"([{_UNSPACED}])"), re.compile(r"[^\w\x00-\x7f]")
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -35,9 +45,18 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def _separated(sign: re.Match) -> str:
+    """A space for punctuation, signs and spaces; accents and joiners stay part of their word."""
+    character = sign[0]
+    return " " if character == "\u200b" or unicodedata.category(character) in _BETWEEN_WORDS else character
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word of the text, in order."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    text = text.lower()
+    if not text.isascii():
+        text = _UNSPACED_CHARACTER.sub(r" \1 ", _SIGN.sub(_separated, text))
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     if not len(data):
         return np.zeros(0, np.uint64)
     edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))

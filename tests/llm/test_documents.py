@@ -135,6 +135,16 @@ def test_classifiers_without_labels(spark):
         assert [(r.score, r.predicted) for r in got] == [(None, None)] * rows.count()
 
 
+@pytest.mark.parametrize("text, same", [
+    ("one，two。“three”…four\u3000five", "one two three four five"),
+    ("你好，世界 abc", "你 好 世 界 abc"),
+    ("カナ・かな", "カ ナ か な"),
+    ("Été déjà", "été déjà"),
+])
+def test_words_of_other_scripts(text, same):
+    assert word_hashes(text).tolist() == word_hashes(same).tolist() and len(word_hashes(text)) == len(same.split())
+
+
 def test_texts_far_from_the_leaders_of_a_crowd_are_still_linked(spark):
     rng = random.Random(9)
     base = words(300, rng)
