@@ -14,6 +14,7 @@ from clickguard.llm import (
     near_duplicates,
     personal_data,
     piece_codec,
+    token_alignment,
     token_counts,
     toxicity,
     vector_search,
@@ -27,6 +28,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_model() -> str:
+    """The byte-level model of the tokenizers library in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its UTF-8 bytes, its tokens, and whether these exceed 4096."""
     prepare_workers(spark)
@@ -93,3 +99,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as seen by each of its speakers, with masks over what that speaker said."""
     return chat_perspectives.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers line up, and how common their links are in all documents."""
+    prepare_workers(spark)
+    return token_alignment.alignment_digests(spark, read_table(spark, folder, "documents"), byte_model(), piece_model())
