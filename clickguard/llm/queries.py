@@ -11,6 +11,7 @@ from clickguard.llm import (
     chat_perspectives,
     decontamination,
     language_id,
+    lm_scores,
     near_duplicates,
     personal_data,
     piece_codec,
@@ -18,6 +19,7 @@ from clickguard.llm import (
     token_counts,
     toxicity,
     vector_search,
+    whitening,
 )
 from clickguard.llm.workers import prepare_workers
 from clickguard.sources import read_table
@@ -105,3 +107,16 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Per document how the tokens of two tokenizers line up, and how common their links are in all documents."""
     prepare_workers(spark)
     return token_alignment.alignment_digests(spark, read_table(spark, folder, "documents"), byte_model(), piece_model())
+
+
+def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document under word counts and a language model, learned from nine tenths of them."""
+    prepare_workers(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", (id_remainder(10) == 0).alias("held_out"), "text")
+    return lm_scores.score_texts(spark, docs, docs.where("held_out is distinct from true")).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding whitened by the covariance of all of them, a row for each of the first 32 components."""
+    prepare_workers(spark)
+    return whitening.whiten(spark, read_table(spark, folder, "embeddings"))

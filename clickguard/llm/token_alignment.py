@@ -14,11 +14,13 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.llm.piece_merges import MARK, chunks
@@ -27,7 +29,8 @@ from clickguard.session import run_folder
 #: A single space between visible characters.
 CUT = re.compile(r" (?=\S)(?<=\S )")
 #: Parts that are encoded as one text, for speed.
-TOGETHER = 200
+TOGETHER = 400
+TOKEN_COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 GROUPS = "array<struct<a:array<int>,b:array<int>,start:long,end:long>>"
 
 
@@ -101,19 +104,19 @@ class TokenAligner:
 
     def _links(self, text: str, a, b, parts: list[str]):
         """Link arrays of one text and the place of each part's first link; None if the bytes differ."""
-        raw = text.encode()
-        a_ids, b_ids = np.array(a.ids, np.int64), np.array([p.id for p in b.pieces], np.int64)
-        if b"".join([self.a_bytes[i] for i in a.ids]) != raw or b"".join([self.b_bytes[i] for i in b_ids.tolist()]) != raw:
+        raw, a_ids = text.encode(), a.ids
+        theirs = np.fromiter((x for p in b.pieces for x in (p.id, p.begin, p.end)), np.int64).reshape(-1, 3).T
+        b_ids, b_starts, b_ends = theirs
+        if b"".join(map(self.a_bytes.__getitem__, a_ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) != raw:
             return None
-        spans = np.array(a.offsets, np.int64).reshape(-1, 2)
+        a_ids, spans = np.array(a_ids, np.int64), np.fromiter(chain.from_iterable(a.offsets), np.int64).reshape(-1, 2)
         if len(raw) != len(text):
-            widths = np.array([len(c.encode()) for c in text], np.int64)
+            points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            widths = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
             spans = np.r_[0, np.cumsum(widths)][spans]
-        inside = np.r_[spans[1:, 0] < spans[:-1, 1], False]
-        a_ends = _refined(spans[:, 1], inside, self.a_lengths[a_ids])
-        spans = np.array([(p.begin, p.end) for p in b.pieces], np.int64).reshape(-1, 2)
+        a_ends = _refined(spans[:, 1], np.r_[spans[1:, 0] < spans[:-1, 1], False], self.a_lengths[a_ids])
         # A piece without text of its own is one of several bytes of a character, or the space put before the text.
-        b_ends = _refined(spans[:, 1] + 1, spans[:, 0] == spans[:, 1], self.b_lengths[b_ids])
+        b_ends = _refined(b_ends + 1, b_starts == b_ends, self.b_lengths[b_ids])
         ends = np.union1d(a_ends, b_ends)
         a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         part_ends = np.cumsum([1 + len(p.encode()) for p in parts])
@@ -158,10 +161,9 @@ def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class PartMemo:
-    """Numbers and arrays of each distinct part, kept for a bounded number of parts.
+    """What each distinct part has, kept for a bounded number of parts.
 
-    ``describe`` turns links into one row of numbers per part, a list of texts or None, and an array
-    of items with each part's first place.
+    ``describe`` turns links into one row of numbers and one text per part, and an array of items with each part's first place.
     """
 
     def __init__(self, aligner: TokenAligner, describe, most_parts: int = 150_000):
@@ -187,7 +189,7 @@ class PartMemo:
             links = self.aligner.align(parts)
             numbers, described, items, starts = self.describe(links)
             self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
-            self.texts += described or []
+            self.texts += described
             self.numbers = numbers if self.numbers is None else np.concatenate([self.numbers, numbers])
             self.starts = np.r_[self.starts[:-1], starts + len(self.items)]
             self.items = np.concatenate([self.items, items])
@@ -253,51 +255,72 @@ def _once(ids: np.ndarray, places: np.ndarray) -> list[int]:
     return ids[np.r_[True, places[1:] != places[:-1]]].tolist()
 
 
-def link_frequencies(spark: SparkSession, docs: DataFrame, byte_model: str, piece_model: str, text_column: str = "text",
-                     most_held: int = 1_000_000) -> DataFrame:
-    """In how many texts each pair of ids is linked: ``a, b, texts``, and whether that is the most for ``a`` (``best``).
+def token_links(spark: SparkSession, docs: DataFrame, byte_model: str, piece_model: str, id_column: str = "doc_id",
+                text_column: str = "text") -> DataFrame:
+    """Encode and align every text once, and keep its links in the shared folder.
 
-    Each task adds up its texts' pairs, at most ``most_held`` at a time, before they are shuffled.
+    Columns: ``row`` (a number of its own), the id, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups_sha256``, and
+    the distinct ``pairs`` of linked ids, as ``a * pieces + b``, with the ``times`` that each is linked.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]):
+    def link(batches: Iterator[pa.RecordBatch]):
         tokens = aligner(byte_model, piece_model)
-        memo, held = PartMemo(tokens, lambda links: (_no_numbers(links), None, _pairs(links, tokens), links.starts)), []
 
-        def total():
-            pairs, times = (np.concatenate(x) for x in zip(*held))
-            pairs, place = np.unique(pairs, return_inverse=True)
-            return pairs, np.bincount(place, times).astype(np.int64)
+        def describe(links: Links):
+            first_a, first_b = (np.r_[True, x[1:] != x[:-1]][:len(x)] for x in (links.a_at, links.b_at))
+            marks = np.stack([first_a, first_b, links.closes, np.ones(len(links.a), bool)], 1).astype(np.int64)
+            return _sums(marks, links.starts), _group_texts(links, first_a, first_b), links.a * tokens.b_size + links.b, links.starts
 
+        memo = PartMemo(tokens, describe)
         for batch in batches:
+            done = 0
             for texts in chunks(batch["text"].to_pylist()):
-                at, owner, _ = memo.of(texts)
-                held.append(np.unique(memo.items_of(at, owner)[1], return_counts=True))
-            if sum(len(p) for p, _ in held) > most_held:
+                at, owner, usable = memo.of(texts)
+                starts = np.searchsorted(owner, np.arange(len(texts) + 1))
+                numbers = _sums(memo.numbers[at], starts) if len(at) else np.zeros((len(texts), 4), np.int64)
+                names, places = [memo.texts[i] for i in at.tolist()], starts.tolist()
+                digests = [hashlib.sha256(b";".join(names[i:j])).hexdigest() if ok else ""
+                           for i, j, ok in zip(places[:-1], places[1:], usable.tolist())]
+                rows, pairs, times = memo.items_of(at, owner)
+                ends = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (pairs, times)]
+                yield pa.record_batch([batch["id"].slice(done, len(texts)), *map(pa.array, numbers.T), pa.array(digests, pa.string()), *lists], columns)
+                done += len(texts)
+
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    columns = ["id", *TOKEN_COUNTS, "groups_sha256", "pairs", "times"]
+    kind, path = rows.schema["id"].dataType.simpleString(), f"{run_folder(spark, 'token_links')}/texts"
+    schema = f"id {kind}, {', '.join(f'{c} long' for c in TOKEN_COUNTS)}, groups_sha256 string, pairs array<long>, times array<long>"
+    rows.mapInArrow(link, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def link_frequencies(spark: SparkSession, links: DataFrame, most_held: int = 1_000_000) -> DataFrame:
+    """In how many texts of ``token_links`` each pair occurs (``texts``), and whether that is the most for its byte-level id (``best``).
+
+    Each task adds up its texts' pairs, about ``most_held`` at a time, before they are shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]):
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def total() -> tuple[np.ndarray, np.ndarray]:
+            pairs, texts = (np.concatenate(x) for x in zip(*held))
+            pairs, place = np.unique(pairs, return_inverse=True)
+            return pairs, np.bincount(place, texts).astype(np.int64)
+
+        for batch in batches:
+            held.append(np.unique(batch["pairs"].flatten().to_numpy(), return_counts=True))
+            if sum(len(pairs) for pairs, _ in held) > most_held:
                 held[:] = [total()]
                 if len(held[0][0]) > most_held // 2:
                     yield pa.record_batch(list(map(pa.array, held.pop())), ["pair", "texts"])
         if held:
             yield pa.record_batch(list(map(pa.array, total())), ["pair", "texts"])
 
-    b_size = aligner(byte_model, piece_model).b_size
-    rows = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     path = f"{run_folder(spark, 'token_links')}/pairs"
-    rows.mapInArrow(count, "pair long, texts long").groupBy("pair").agg(F.sum("texts").alias("texts")) \
-        .select(F.expr(f"pair div {b_size}").cast("int").alias("a"), (F.col("pair") % b_size).cast("int").alias("b"), "texts") \
-        .write.parquet(path)
-    pairs = spark.read.parquet(path)
-    # One row per id of the vocabulary.
-    most = pairs.groupBy("a").agg(F.max("texts").alias("most"))
-    return pairs.join(F.broadcast(most), "a").select("a", "b", "texts", (F.col("texts") == F.col("most")).alias("best"))
-
-
-def _no_numbers(links: Links) -> np.ndarray:
-    return np.zeros((len(links.broken), 0), np.int64)
-
-
-def _pairs(links: Links, tokens: TokenAligner) -> np.ndarray:
-    return links.a * tokens.b_size + links.b
+    links.select("pairs").mapInArrow(count, "pair long, texts long").groupBy("pair").agg(F.sum("texts").alias("texts")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def alignment_digests(spark: SparkSession, docs: DataFrame, byte_model: str, piece_model: str, id_column: str = "doc_id",
@@ -309,84 +332,44 @@ def alignment_digests(spark: SparkSession, docs: DataFrame, byte_model: str, pie
     ids of all groups, as ``a1,a2|b1;a3|b2,b3``.  Texts without groups (see ``align_tokens``) have zeros and an empty digest.
     Repeated rows give a row each; other columns are ignored.
 
-    About ``most_common`` of the most common pairs are sent to every task; links of the others, few in any
-    text, are looked up by a join.
+    About ``most_common`` of the most common pairs are sent to every task; the others, few in any text, are
+    looked up by a join.
     """
-    found = link_frequencies(spark, docs, byte_model, piece_model, text_column)
-    total, b_size, bound = found.count(), aligner(byte_model, piece_model).b_size, F.lit(True)
+    links, b_size = token_links(spark, docs, byte_model, piece_model, id_column, text_column), aligner(byte_model, piece_model).b_size
+    found = link_frequencies(spark, links)
+    first = F.expr(f"pair div {b_size}")
+    # One row per id of the vocabulary.
+    most = F.broadcast(found.groupBy(first.alias("a")).agg(F.max("texts").alias("most")))
+    found = found.withColumn("a", first).join(most, "a").select("pair", "texts", (F.col("texts") == F.col("most")).alias("best"))
+    total, is_common = found.count(), F.lit(True)
     if total > most_common:
-        bound = F.col("texts") > found.select(F.percentile_approx("texts", 1 - most_common / total, 10_000)).first()[0]
-    table = found.where(bound).select((F.col("a").cast("long") * b_size + F.col("b")).alias("pair"), "texts", "best").toArrow()
-    pairs, texts, best = (table[c].to_numpy() for c in ("pair", "texts", "best"))
-    order = np.argsort(pairs)
-    common = spark.sparkContext.broadcast((pairs[order], texts[order], best[order]))
-
-    def describe_with(tokens: TokenAligner):
-        pairs, texts, best = common.value
+        is_common = F.col("texts") > found.select(F.percentile_approx("texts", 1 - most_common / total, 10_000)).first()[0]
+    table = found.where(is_common).toArrow().sort_by("pair")
+    common = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "texts", "best")])
 
-        def describe(links: Links):
-            own = _pairs(links, tokens)
-            at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
-            known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
-            first_a, first_b = (np.r_[True, x[1:] != x[:-1]][:len(x)] for x in (links.a_at, links.b_at))
-            columns = [first_a, first_b, links.closes, np.ones(len(own), np.int64),
-                       known & best[at] if len(pairs) else known, np.where(known, texts[at], 0) if len(pairs) else known]
-            numbers = np.stack([_sums(c.astype(np.int64), links.starts) for c in columns], 1)
-            rare = np.r_[0, np.cumsum(~known)][links.starts]
-            return numbers, _group_texts(links, first_a, first_b), own[~known], rare
-
-        return describe
-
-    def digest(batches: Iterator[pa.RecordBatch]):
-        tokens = aligner(byte_model, piece_model)
-        memo = PartMemo(tokens, describe_with(tokens))
+    def look_up(batches: Iterator[pa.RecordBatch]):
+        known, texts, best = (np.r_[x, x.dtype.type(0)] for x in common.value)
         for batch in batches:
-            at_row = 0
-            for texts in chunks(batch["text"].to_pylist()):
-                at, owner, usable = memo.of(texts)
-                sizes = np.bincount(owner, minlength=len(texts))
-                starts = np.r_[0, np.cumsum(sizes)]
-                numbers = _sums(memo.numbers[at], starts) if len(at) else np.zeros((len(texts), 6), np.int64)
-                names = [memo.texts[i] for i in at.tolist()]
-                digests = [hashlib.sha256(b";".join(names[a:b])).hexdigest() if ok else ""
-                           for a, b, ok in zip(starts[:-1].tolist(), starts[1:].tolist(), usable)]
-                rows, items, times = memo.items_of(at, owner)
-                yield _rows(batch, at_row + np.arange(len(texts)), numbers, digests)
-                if len(rows):
-                    yield _rows(batch, at_row + rows, np.zeros((len(rows), 6), np.int64), None, items, times)
-                at_row += len(texts)
-
-    def _rows(batch, place, numbers, digests, pairs=None, times=None):
-        columns = [batch["id"].take(pa.array(place)), batch["text_md5"].take(pa.array(place)),
-                   *[pa.array(c) for c in numbers.T], pa.array(digests or [None] * len(place), pa.string()),
-                   pa.array(pairs) if pairs is not None else pa.nulls(len(place), pa.int64()),
-                   pa.array(times) if times is not None else pa.nulls(len(place), pa.int64())]
-        return pa.record_batch(columns, [*names, "pair", "times"])
-
-    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    names = ["id", "text_md5", *counts, "groups_sha256"]
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), (F.md5(text) if total > most_common else F.lit("")).alias("text_md5"), text.alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, text_md5 string, {', '.join(f'{c} long' for c in counts)}, groups_sha256 string, pair long, times long"
-    scored = rows.mapInArrow(digest, schema)
+            pairs, times = (batch[c].flatten().to_numpy() for c in ("pairs", "times"))
+            ends = np.r_[0, np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(batch["pairs"]), 0).to_numpy())]
+            at = np.searchsorted(known[:-1], pairs)
+            hit = (known[at] == pairs) & (at < len(known) - 1)
+            sums = _sums(np.stack([times * (best[at] & hit), times * texts[at] * hit], 1), ends)
+            kept = [batch[c] for c in ("row", "id", *TOKEN_COUNTS, "groups_sha256")]
+            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(~hit)][ends], pa.int32()),
+                                            pa.StructArray.from_arrays([pa.array(pairs[~hit]), pa.array(times[~hit])], ["pair", "times"]))
+            yield pa.record_batch([*kept, *map(pa.array, sums.T), rare], names)
+
+    names = ["row", "id", *TOKEN_COUNTS, "groups_sha256", "n_best", "count_sum", "rare"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in links.select(*names[:-3]).schema)
+    rows = links.mapInArrow(look_up, f"{schema}, n_best long, count_sum long, rare array<struct<pair:long,times:long>>")
     if total > most_common:
-        scored = _with_rare_links(scored, found.where(~bound), b_size, counts)
-    return scored.select(F.col("id").alias(id_column), *counts, "groups_sha256")
-
-
-def _with_rare_links(rows: DataFrame, rare: DataFrame, b_size: int, counts: list[str]) -> DataFrame:
-    """Add the counts of rare pairs to their texts' rows; rows that repeat an id and a text come apart again."""
-    # A text's own row joins nothing, under a key that differs from text to text.
-    key: Column = F.coalesce("pair", -1 - F.abs(F.xxhash64("id", "text_md5") % (1 << 40)))
-    rare = rare.select((F.col("a").cast("long") * b_size + F.col("b")).alias("key"), "texts", F.col("best").cast("long").alias("best"))
-    own = F.col("groups_sha256").isNotNull()
-    joined = rows.withColumn("key", key).join(rare, "key", "left") \
-        .withColumn("n_best", F.when(own, F.col("n_best")).otherwise(F.col("best") * F.col("times"))) \
-        .withColumn("count_sum", F.when(own, F.col("count_sum")).otherwise(F.col("texts") * F.col("times")))
-    copies = F.count_if(own).alias("copies")
-    summed = joined.groupBy("id", "text_md5").agg(copies, F.max("groups_sha256").alias("groups_sha256"), *[F.sum(c).alias(c) for c in counts])
-    return summed.select("id", "groups_sha256", F.explode(F.sequence(F.lit(1).cast("long"), "copies")), *[F.expr(f"{c} div copies").alias(c) for c in counts])
+        times = F.col("rare.times")
+        sums = rows.select("row", F.explode("rare").alias("rare")).join(found.where(~is_common), F.col("rare.pair") == F.col("pair")) \
+            .groupBy("row").agg(F.sum(times * F.col("best").cast("long")).alias("more_best"), F.sum(times * F.col("texts")).alias("more_texts"))
+        rows = rows.join(sums, "row", "left").withColumn("n_best", F.col("n_best") + F.coalesce("more_best", F.lit(0))) \
+            .withColumn("count_sum", F.col("count_sum") + F.coalesce("more_texts", F.lit(0)))
+    return rows.select(F.col("id").alias(id_column), *TOKEN_COUNTS, "n_best", "count_sum", "groups_sha256")
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ def test_digests_match_whole_texts(spark, scratch, most_common):
 @given(st.lists(st.text(alphabet="abeth  ▁é日𝔸\n' ", max_size=40), min_size=1, max_size=5))
 def test_parts_align_as_their_whole_text(texts):
     tokens = token_alignment.aligner(*MODELS)
-    memo = token_alignment.PartMemo(tokens, lambda x: (token_alignment._no_numbers(x), None, x.a * tokens.b_size + x.b, x.starts))
+    memo = token_alignment.PartMemo(tokens, lambda x: (x.broken, [], x.a * tokens.b_size + x.b, x.starts))
     at, owner, usable = memo.of(texts)
     rows, items, times = memo.items_of(at, owner)
     for i, text in enumerate(texts):
