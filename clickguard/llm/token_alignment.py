@@ -105,8 +105,7 @@ class TokenAligner:
     def _links(self, text: str, a, b, parts: list[str]):
         """Link arrays of one text and the place of each part's first link; None if the bytes differ."""
         raw, a_ids = text.encode(), a.ids
-        theirs = np.fromiter((x for p in b.pieces for x in (p.id, p.begin, p.end)), np.int64).reshape(-1, 3).T
-        b_ids, b_starts, b_ends = theirs
+        b_ids, b_ends = np.fromiter((x for p in b.pieces for x in (p.id, p.end)), np.int64).reshape(-1, 2).T
         if b"".join(map(self.a_bytes.__getitem__, a_ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) != raw:
             return None
         a_ids, spans = np.array(a_ids, np.int64), np.fromiter(chain.from_iterable(a.offsets), np.int64).reshape(-1, 2)
@@ -116,7 +115,7 @@ class TokenAligner:
             spans = np.r_[0, np.cumsum(widths)][spans]
         a_ends = _refined(spans[:, 1], np.r_[spans[1:, 0] < spans[:-1, 1], False], self.a_lengths[a_ids])
         # A piece without text of its own is one of several bytes of a character, or the space put before the text.
-        b_ends = _refined(b_ends + 1, b_starts == b_ends, self.b_lengths[b_ids])
+        b_ends = _refined(b_ends + 1, np.r_[0, b_ends[:-1]] == b_ends, self.b_lengths[b_ids])
         ends = np.union1d(a_ends, b_ends)
         a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         part_ends = np.cumsum([1 + len(p.encode()) for p in parts])
@@ -265,11 +264,12 @@ def token_links(spark: SparkSession, docs: DataFrame, byte_model: str, piece_mod
 
     def link(batches: Iterator[pa.RecordBatch]):
         tokens = aligner(byte_model, piece_model)
+        numerals = [b"%b%d" % (mark, i) for mark in (b",", b";", b"|") for i in range(max(len(tokens.a_bytes), tokens.b_size))]
 
         def describe(links: Links):
             first_a, first_b = (np.r_[True, x[1:] != x[:-1]][:len(x)] for x in (links.a_at, links.b_at))
             marks = np.stack([first_a, first_b, links.closes, np.ones(len(links.a), bool)], 1).astype(np.int64)
-            return _sums(marks, links.starts), _group_texts(links, first_a, first_b), links.a * tokens.b_size + links.b, links.starts
+            return _sums(marks, links.starts), _group_texts(links, first_a, first_b, numerals), links.a * tokens.b_size + links.b, links.starts
 
         memo = PartMemo(tokens, describe)
         for batch in batches:
@@ -378,20 +378,14 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return reached[starts[1:]] - reached[starts[:-1]]
 
 
-def _group_texts(links: Links, first_a: np.ndarray, first_b: np.ndarray) -> list[bytes]:
-    """The ids of each part's groups as text."""
-    out, groups, ours, theirs, at = [], [], [], [], 0
-    starts = links.starts.tolist()
-    rows = zip(links.a.tolist(), links.b.tolist(), first_a.tolist(), first_b.tolist(), links.closes.tolist())
-    for end in starts[1:]:
-        for a, b, new_a, new_b, closes in (next(rows) for _ in range(end - at)):
-            if new_a:
-                ours.append(str(a))
-            if new_b:
-                theirs.append(str(b))
-            if closes:
-                groups.append(f"{','.join(ours)}|{','.join(theirs)}")
-                ours, theirs = [], []
-        out.append(";".join(groups).encode())
-        groups, at = [], end
-    return out
+def _group_texts(links: Links, first_a: np.ndarray, first_b: np.ndarray, numerals: list[bytes]) -> list[bytes]:
+    """The ids of each part's groups as text; ``numerals`` are all ids after a comma, then after a semicolon, then after a bar."""
+    group = np.cumsum(links.closes) - links.closes
+    ids = np.concatenate([links.a[first_a], links.b[first_b]])
+    side = np.concatenate([2 * group[first_a], 2 * group[first_b] + 1])
+    order = np.argsort(side, kind="stable")
+    ids, side = ids[order], side[order]
+    opens = np.r_[True, side[1:] != side[:-1]][:len(side)]
+    texts = list(map(numerals.__getitem__, (ids + np.where(opens, 1 + side % 2, 0) * (len(numerals) // 3)).tolist()))
+    ends = _sums(first_a.astype(np.int64) + first_b, links.starts).cumsum().tolist()
+    return [b"".join(texts[i:j])[1:] for i, j in zip([0, *ends], ends)]
