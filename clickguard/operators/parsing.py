@@ -129,12 +129,17 @@ def parse_product_events(records: DataFrame, keep: tuple[str, ...] = ("partition
     The payload (bytes or text) splits at ``::``; after dropping trailing empty fields it
     must have six.  Fields 2 to 5 are decimal numbers read as doubles, field 6 a 64-bit
     count of epoch milliseconds; numbers may carry surrounding whitespace.  ``goodID`` is
-    kept exactly as written.  No range checks: negative values stay.
+    kept exactly as written.  No range checks: negative values stay.  With ``on_error="null"`` an invalid record
+    stays as a row whose fields are all null.
     """
     text = F.col(value_col).cast("string")
     parts = F.split(text, PRODUCT_SEPARATOR, -1)
     valid = text.rlike(VALID_PRODUCT_LINE) & F.get(parts, 5).try_cast("bigint").isNotNull()
-    kept = records.where(_check(F.coalesce(valid, F.lit(False)), "product event", text, on_error))
+    if on_error == "null":
+        parts = F.when(valid, parts)
+        kept = records
+    else:
+        kept = records.where(_check(F.coalesce(valid, F.lit(False)), "product event", text, on_error))
     numbers = [F.get(parts, i).try_cast("double").alias(name)
                for i, name in enumerate(PRODUCT_FIELDS[1:5], start=1)]
     millis = F.get(parts, 5).try_cast("bigint")

@@ -95,6 +95,38 @@ def missed_offenders(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD, dela
     return found.where((F.col("count") >= threshold) & (F.col("count") - F.col("late") < threshold))
 
 
+def judge_lateness(visits: DataFrame, latest: int | None, turn: str = "1 minute", window: str = DEFAULT_WINDOW,
+                   delay: str = "30 seconds") -> tuple[DataFrame, DataFrame]:
+    """Add ``late``: whether a visit's window had closed when its ``turn`` of ``received`` began.
+
+    A window closes once a visit of an earlier turn is ``delay`` or more past its end; ``latest`` is the latest visit (in
+    microseconds) of the turns before these visits.  Also returns one row with the ``latest`` after them.
+    """
+    at, length = F.unix_micros("timestamp"), duration_us(window)
+    before = F.lit(latest).cast("long")
+    numbered = visits.withColumn("_turn", F.floor(F.unix_micros("received") / duration_us(turn)))
+    earlier = Window.orderBy("_turn").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per turn, not per visit.
+    marks = numbered.groupBy("_turn").agg(F.max(at).alias("_latest")) \
+        .select("_turn", F.greatest(before, F.max("_latest").over(earlier)).alias("_mark"))
+    end = (F.floor(at / length) + 1) * length
+    judged = numbered.join(F.broadcast(marks), "_turn").withColumn("late", F.coalesce(end <= F.col("_mark") - duration_us(delay), F.lit(False)))
+    return judged.drop("_turn", "_mark"), visits.agg(F.greatest(before, F.max(at)).alias("latest"))
+
+
+def lenient_bans(visits: DataFrame, names: DataFrame, window: str = DEFAULT_WINDOW, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Listed names (``blackName``) none of whose visitors reaches ``threshold`` visits in a window.
+
+    ``black_name``, the number of ``visits`` under the name, their ``peak`` for one user and window, and ``last_visit``.
+    """
+    counts = visits.groupBy(F.window("timestamp", window), "id", "name").agg(F.count("*").alias("n"), F.max("timestamp").alias("last"))
+    per_name = counts.groupBy("name").agg(F.sum("n").alias("visits"), F.max("n").alias("peak"), F.max("last").alias("last_visit"))
+    listed = names.select(F.col("blackName").alias("black_name")).dropna().distinct()
+    return listed.join(per_name, listed["black_name"] == per_name["name"], "left") \
+        .select("black_name", F.coalesce("visits", F.lit(0)).alias("visits"), F.coalesce("peak", F.lit(0)).alias("peak"), "last_visit") \
+        .where(F.col("peak") < threshold)
+
+
 def new_bans(offending: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct offending (id, name) pairs not yet rows of the table, as table rows."""
     pairs = offending.select(F.col("id").alias("black_id"), F.col("name").alias("black_name")).distinct()

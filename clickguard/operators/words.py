@@ -22,3 +22,12 @@ def word_counts(words: DataFrame, window: str | None = None, time_col: str = "ti
         return counted
     return counted.select(F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), "word", "count")
+
+
+def frequent(summary: DataFrame, share: float = 0.001) -> DataFrame:
+    """``word, count`` of the words that may have at least ``share`` of all occurrences, from a summary's parts.
+
+    A part's rows carry its occurrences in ``seen``; one without a word is there for these alone.
+    """
+    seen = summary.where("word is null").agg(F.sum("seen").alias("all_seen"))
+    return summary.where("word is not null").join(F.broadcast(seen)).where(F.col("count") >= share * F.col("all_seen")).select("word", "count")

@@ -9,7 +9,7 @@ functions take a fresh run folder each time.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.plans.attention import ATTENTION_SLIDING_SQL, ATTENTION_TUMBLING_SQL, window_messages_sql
 from clickguard.plans.bans import seed_table
+from clickguard.plans.sql import SCORED_SQL, TABLE_NAMES_SQL, VISITS_SQL
 from clickguard.plans.visits import (
     BLACKLIST_EXCLUDE_FILE_SQL,
     BLACKLIST_EXCLUDE_TABLE_SQL,
@@ -25,10 +26,12 @@ from clickguard.plans.visits import (
     table_list,
 )
 from clickguard.plans.words import RUNNING_WORD_COUNTS_SQL, WINDOWED_WORD_COUNTS_SQL
+from clickguard.operators import words
 from clickguard.session import run_folder, ship_package
+from clickguard.sources.replay import replay_in_steps
 from clickguard.sources.streams import table_stream
 from clickguard.sources.tables import read_table
-from clickguard.streaming import jobs, sinks
+from clickguard.streaming import jobs, product_timers, sinks
 
 TO_END = {"availableNow": True}
 # Files per micro-batch when a table is replayed into a job that drops nothing for lateness:
@@ -36,6 +39,8 @@ TO_END = {"availableNow": True}
 REPLAY_FILES_PER_TRIGGER = 256
 # Micro-batches of a replay in order of arrival, where a late line may come after its window has closed.
 ARRIVAL_STEPS = 8
+# Time covered by a step of a replay of lines; most late ones then still meet an open window, but not all.
+REPLAY_HOURS = 6
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -62,15 +67,13 @@ def catch_up(query: StreamingQuery) -> None:
         query.stop()
 
 
-def arrivals(spark: SparkSession, folder: str, path: str, table: str = "visit_lines",
-             place: Column | None = None) -> Iterator[DataFrame]:
+def arrivals(spark: SparkSession, folder: str, path: str, table: str, place: Column) -> Iterator[DataFrame]:
     """The ``value, timestamp`` of a table as a stream that grows in order of arrival.
 
-    The rows are laid down in ``path`` in equal ranges of ``place`` (by default their sequence
-    number ``line_no``), one range before each turn.  Run the job once per turn on one checkpoint:
+    The rows are laid down in ``path`` in equal ranges of ``place``, one range before each turn.  Run the job once per turn on one checkpoint:
     every range is then one micro-batch, however many files the table or the range has.
     """
-    rows = read_table(spark, folder, table).select("value", "timestamp", (F.col("line_no") if place is None else place).alias("place"))
+    rows = read_table(spark, folder, table).select("value", "timestamp", place.alias("place"))
     first, last = rows.agg(F.min("place"), F.max("place")).first()
     width = ((last or 0) - (first or 0)) // ARRIVAL_STEPS + 1
     for step in range(ARRIVAL_STEPS):
@@ -80,6 +83,22 @@ def arrivals(spark: SparkSession, folder: str, path: str, table: str = "visit_li
         yield spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def replay_lines(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery],
+                 hours: int = REPLAY_HOURS) -> None:
+    """Replay ``visit_lines`` in order of its sequence number, in as many equal steps as it covers spans of ``hours``."""
+    rows = read_table(spark, folder, "visit_lines").select("value", "timestamp", "line_no")
+    first, last, seconds = rows.agg(F.min("line_no"), F.max("line_no"), F.max(F.unix_seconds("timestamp")) - F.min(F.unix_seconds("timestamp"))).first()
+    steps = (seconds or 0) // (hours * 3600) + 1
+    width = ((last or 0) - (first or 0)) // steps + 1
+    replay_in_steps(rows, F.floor((F.col("line_no") - (first or 0)) / width), path, start)
+
+
+def replay_feed(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery], minutes: int = 15) -> None:
+    """Replay ``visit_feed`` in order of receipt, some minutes at a time."""
+    rows = read_table(spark, folder, "visit_feed")
+    replay_in_steps(rows, F.floor(F.unix_seconds("received") / (60 * minutes)), path, start)
+
+
 def drain(*queries: StreamingQuery, poll_seconds: float = 0.2) -> None:
     """Process everything available now, then stop.
 
@@ -143,9 +162,8 @@ def visit_counts_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
 def offenders_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Offenders emitted as the watermark closes their windows; lines that come later are dropped."""
     run = run_folder(spark, "offenders_append_stream")
-    for lines in arrivals(spark, folder, f"{run}/arrivals"):
-        finish(jobs.offenders_stream(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint",
-                                     trigger=TO_END))
+    replay_lines(spark, folder, f"{run}/arrivals",
+                 lambda lines: jobs.offenders_stream(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -154,11 +172,37 @@ def visit_ban_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "visit_ban_job")
     seed = read_table(spark, folder, "blacklist_rows")
     table_path = seed_table(seed, f"{run}/blacklist")
-    for lines in arrivals(spark, folder, f"{run}/arrivals"):
-        finish(*jobs.ban_visitors(lines, table_path, f"{run}/bans", f"{run}/checkpoint", trigger=TO_END))
+    replay_lines(spark, folder, f"{run}/arrivals",
+                 lambda lines: jobs.ban_visitors(lines, table_path, f"{run}/bans", f"{run}/checkpoint"))
     return sinks.all_rows(spark, f"{run}/bans").drop(sinks.EPOCH)
 
 
+def burst_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for each user at the tenth visit within any 30 seconds, streamed from ``visit_feed``."""
+    ship_package(spark)
+    run = run_folder(spark, "burst_alert_job")
+    replay_feed(spark, folder, f"{run}/arrivals",
+                lambda lines: jobs.alert_bursts(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def late_visit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of ``visit_feed`` that arrive after their window has closed, kept while the others are counted."""
+    run = run_folder(spark, "late_visit_job")
+    replay_feed(spark, folder, f"{run}/arrivals", lambda lines: jobs.keep_late_visits(
+        lines, table_list(spark, folder), f"{run}/late", f"{run}/counts", f"{run}/checkpoint"))
+    return sinks.all_rows(spark, f"{run}/late").select("feed_no", "received", "timestamp", "id", "name")
+
+
+def frequent_words_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Words with at least a thousandth of all occurrences, with approximate counts, from state of fixed size."""
+    ship_package(spark)
+    run = run_folder(spark, "frequent_words_stream")
+    lines = table_stream(spark, folder, "word_lines", REPLAY_FILES_PER_TRIGGER).select("value")
+    finish(jobs.summarize_words(lines, f"{run}/out", f"{run}/checkpoint", trigger=TO_END))
+    return words.frequent(sinks.latest_parts(spark, f"{run}/out"))
+
+
 def attention_tumbling_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sum per product and 30-second window, updated per micro-batch; the
     latest row per window and product."""
@@ -220,6 +264,29 @@ def attention_tracker_publish_job(spark: SparkSession, folder: str) -> DataFrame
     return sinks.all_rows(spark, f"{run}/topic").drop(sinks.EPOCH)
 
 
+def _replay_topic(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery], hours: int = 24) -> None:
+    """Replay the topic in order of broker time, some hours at a time; no minute is divided."""
+    rows = read_table(spark, folder, "product_messages").select("partition", "offset", "timestamp", "key", "value")
+    replay_in_steps(rows, F.floor(F.unix_seconds("timestamp") / (3600 * hours)), path, start)
+
+
+def tracked_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that the attention tracker still holds after the whole topic, read from the state it saved."""
+    ship_package(spark)
+    run = run_folder(spark, "tracked_products")
+    _replay_topic(spark, folder, f"{run}/arrivals", lambda records: jobs.track_attention_by_timer(records, f"{run}/out", f"{run}/checkpoint"))
+    return product_timers.saved_attention(spark, f"{run}/checkpoint")
+
+
+def product_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid product event once, despite producer retries, from a table divided by event day."""
+    run = run_folder(spark, "product_archive_job")
+    _replay_topic(spark, folder, f"{run}/arrivals",
+                  lambda records: jobs.archive_products(records, f"{run}/events", f"{run}/rejected", f"{run}/checkpoint"))
+    return sinks.all_rows(spark, f"{run}/events").select(
+        "partition", "offset", F.col("event_day").cast("date").alias("event_day"), "goodID", "browNum", "stayTime", "isColl", "buyNum", "times")
+
+
 def product_relay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload relayed unchanged as text; the rows of the second topic."""
     run = run_folder(spark, "product_relay_job")
@@ -239,3 +306,46 @@ ATTENTION_TUMBLING_STREAM_SQL = ATTENTION_TUMBLING_SQL
 ATTENTION_CURVE_STREAM_SQL = ATTENTION_SLIDING_SQL
 ATTENTION_PUBLISH_JOB_SQL = window_messages_sql(ATTENTION_TUMBLING_SQL)
 PRODUCT_RELAY_JOB_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM product_messages'
+
+# Unblocked visits of visit_feed.
+FEED_VISITS_SQL = f"""
+SELECT f.feed_no, f.received, v."timestamp", v.id, v.name
+FROM ({VISITS_SQL.replace('line_no', 'feed_no').replace('visit_lines', 'visit_feed')}) v JOIN visit_feed f USING (feed_no)
+WHERE NOT EXISTS (SELECT 1 FROM ({TABLE_NAMES_SQL}) b WHERE b.black_name = v.name)
+"""
+
+# A span that starts at some visit holds ten visits once the tenth of them has been received.
+BURST_ALERT_JOB_SQL = f"""
+WITH v AS ({FEED_VISITS_SQL})
+SELECT id, name, min(tenth) AS raised
+FROM (SELECT a.id, a.name, list_sort(list(b.received))[10] AS tenth
+      FROM v a JOIN v b ON a.id = b.id AND a.name = b.name
+           AND b."timestamp" >= a."timestamp" AND b."timestamp" < a."timestamp" + INTERVAL 30 SECOND
+      GROUP BY a.id, a.name, a.feed_no)
+WHERE tenth IS NOT NULL GROUP BY id, name
+"""
+
+LATE_VISIT_JOB_SQL = f"""
+WITH v AS (SELECT *, epoch_us(received) // 60000000 AS turn, epoch_us("timestamp") AS us FROM ({FEED_VISITS_SQL})),
+marks AS (SELECT turn, max(max(us)) OVER (ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM v GROUP BY turn)
+SELECT feed_no, received, "timestamp", id, name FROM v JOIN marks USING (turn)
+WHERE (us // 30000000 + 1) * 30000000 <= mark - 30000000
+"""
+
+# A product is kept from its first minute that has another within five minutes; without one, only its last minute can still count.
+TRACKED_PRODUCTS_SQL = f"""
+WITH minutes AS (SELECT goodID, epoch_us("timestamp") // 60000000 AS minute, sum(rank) AS now, min(times) AS first FROM ({SCORED_SQL}) GROUP BY ALL),
+states AS (SELECT goodID, coalesce(min(minute) FILTER (WHERE met), max(minute)) AS start, coalesce(bool_or(met), false) AS kept
+           FROM (SELECT *, lead(minute) OVER (PARTITION BY goodID ORDER BY minute) - minute <= 5 AS met FROM minutes) GROUP BY goodID)
+SELECT m.goodID, arg_max(now, minute) AS nowData, sum(now) AS total, arg_min(first, minute) AS times
+FROM states s JOIN minutes m ON m.goodID = s.goodID AND m.minute >= s.start
+WHERE kept OR start + 5 > (SELECT max(epoch_us("timestamp")) // 60000000 FROM product_messages)
+GROUP BY m.goodID
+"""
+
+PRODUCT_ARCHIVE_JOB_SQL = f"""
+SELECT "partition", "offset", CAST(make_timestamp(epoch_us(times)) AS DATE) AS event_day, goodID, browNum, stayTime, isColl, buyNum, times
+FROM (SELECT s.*, row_number() OVER (PARTITION BY m.key, m.value ORDER BY m."timestamp", m."partition", m."offset") AS copy
+      FROM ({SCORED_SQL}) s JOIN product_messages m ON s."partition" = m."partition" AND s."offset" = m."offset")
+WHERE copy = 1
+"""

@@ -199,6 +199,20 @@ def late_offenders(spark: SparkSession, folder: str) -> DataFrame:
     return rates.missed_offenders(kept)
 
 
+def ban_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Names on the blacklist table that could be released, as no visitor under them visits too often."""
+    return rates.lenient_bans(visits(spark, folder), table_list(spark, folder))
+
+
+BAN_REVIEW_SQL = f"""
+SELECT n.black_name, coalesce(sum(w.n), 0)::BIGINT AS visits, coalesce(max(w.n), 0)::BIGINT AS peak, max(w.last) AS last_visit
+FROM (SELECT DISTINCT black_name FROM blacklist_rows WHERE black_name IS NOT NULL) n
+LEFT JOIN (SELECT name, id, count(*) AS n, max("timestamp") AS last
+           FROM ({VISITS_SQL}) GROUP BY name, id, {bucket_sql('"timestamp"', 30)}) w ON w.name = n.black_name
+GROUP BY n.black_name HAVING coalesce(max(w.n), 0) < 10
+"""
+
+
 def blacklist_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Blacklist file lines that fail to block a visitor only because case or surrounding spaces differ."""
     return blacklist.near_misses(visits(spark, folder), file_list(spark, folder))

@@ -22,6 +22,9 @@ from clickguard.operators import attention, blacklist, parsing, rates, words
 from clickguard.session import run_folder
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
+from clickguard.streaming.bursts import ALERT_STATE, ALERTS, VISITS, burst_alerts, until_alert
+from clickguard.streaming.frequent_words import PARTIAL_COUNTS, SUMMARY_ROWS, SUMMARY_STATE, combine_words, frequent_words
+from clickguard.streaming.product_timers import TIMED_INPUT, TIMED_OUTPUT, TimedAttention, combine_minutes
 from clickguard.streaming.state import (
     MINUTE_OUTPUT_SCHEMA,
     MINUTE_STATE_SCHEMA,
@@ -36,6 +39,9 @@ from clickguard.streaming.state import (
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 #: Streams exclude before they count, since blocked visits must not move the watermark; so a hot name is salted.
 SALT_BUCKETS = 16
+#: Timers and large state need this store.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ARCHIVE = "digest string, partition int, offset long, goodID string, browNum double, stayTime double, isColl double, buyNum double, times timestamp"
 KEPT_VISITS = "id int, name string, timestamp timestamp"
 
 
@@ -171,6 +177,51 @@ def ban_visitors(lines: DataFrame, table_path: BanTable | str, bans_out: str, ch
     return queries
 
 
+def alert_bursts(lines: DataFrame, names: DataFrame, out: str, checkpoint: str, span: str = rates.DEFAULT_WINDOW,
+                 threshold: int = rates.DEFAULT_THRESHOLD, memory: str | None = None, trigger: dict | None = None,
+                 on_error: str = "drop") -> StreamingQuery:
+    """Raise an alert as soon as a user has made ``threshold`` visits within any ``span``, also across window boundaries.
+
+    ``lines`` also has ``received``, and arrives in that order.  Writes ``id, name, raised`` once per user, with the time
+    at which the visit that completed the burst was received.  Late visits count by their own time, however
+    late; with ``memory``, visits older than that before a user's latest are forgotten, which bounds the state.
+    ``names`` is read once, at start.
+    """
+    visits = parsing.parse_visits(lines.select("received", "value", "timestamp"), on_error=on_error)
+    kept = blacklist.exclude_blacklisted(visits, _as_of_now(names), salt_buckets=SALT_BUCKETS).select(
+        "id", "name", F.unix_micros("timestamp").alias("at"), F.unix_micros("received").alias("received")).dropna()
+    length = duration_us(span)
+    alerts = kept.mapInPandas(until_alert(threshold, length), VISITS).groupBy("id", "name").applyInPandasWithState(
+        burst_alerts(threshold, length, duration_us(memory) if memory else None), ALERTS, ALERT_STATE, "append", "NoTimeout")
+    return _start(alerts.withColumn("raised", F.timestamp_micros("raised")), "append", checkpoint, trigger, None, "parquet", out)
+
+
+def keep_late_visits(lines: DataFrame, names: DataFrame, late_out: str, counts_out: str, checkpoint: str, turn: str = "1 minute",
+                     window: str = rates.DEFAULT_WINDOW, delay: str = "30 seconds", trigger: dict | None = None,
+                     on_error: str = "drop") -> StreamingQuery:
+    """Count visits per user and window, and keep those that arrive after their window has closed.
+
+    Each ``turn`` of ``received`` is judged by the latest visit of all earlier turns, less ``delay``, so the result doesn't depend
+    on how the stream is cut into batches, if these don't divide a turn.  Late visits go to ``late_out`` with all columns of
+    ``lines`` but ``value``; ``counts_out`` gets the counts of the others, to be added up over its epochs.
+    Every epoch notes the latest visit so far for the next one, next to ``counts_out``.  ``names`` is read once, at start.
+    """
+    visits, listed, marks = parsing.parse_visits(lines, on_error=on_error), _as_of_now(names), f"{counts_out}-marks"
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        kept = blacklist.exclude_blacklisted(batch, listed).persist()
+        try:
+            before = batch.sparkSession.read.parquet(f"{marks}/{sinks.EPOCH}={epoch_id - 1}").first().latest if epoch_id else None
+            judged, latest = rates.judge_lateness(kept, before, turn, window, delay)
+            sinks.write_once(judged.where("late").select(*visits.columns), f"{late_out}/{sinks.EPOCH}={epoch_id}")
+            sinks.write_once(rates.visit_counts(judged.where("not late"), window), f"{counts_out}/{sinks.EPOCH}={epoch_id}")
+            sinks.write_once(latest, f"{marks}/{sinks.EPOCH}={epoch_id}")
+        finally:
+            kept.unpersist()
+
+    return _start(visits, "append", checkpoint, trigger, None, each)
+
+
 # ---------------------------------------------------------------- words
 
 def count_words(lines: DataFrame, out: str | None, checkpoint: str, window: str | None = words.DEFAULT_WINDOW,
@@ -182,6 +233,18 @@ def count_words(lines: DataFrame, out: str | None, checkpoint: str, window: str
     return _start(counted, "complete", checkpoint, trigger, None, sink)
 
 
+def summarize_words(lines: DataFrame, out: str, checkpoint: str, share: float = 0.001, parts: int = 16,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep the words that make up at least ``share`` of all, with approximate counts, in state of fixed size.
+
+    Each of ``parts`` groups of words holds ``4 / share`` counters.  ``words.frequent`` picks the frequent ones from ``sinks.latest_parts``.
+    """
+    dealt = parsing.tokenize(lines).select(F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int").alias("part"), "word")
+    summary = dealt.mapInPandas(combine_words, PARTIAL_COUNTS).groupBy("part").applyInPandasWithState(
+        frequent_words(int(4 / share), share), SUMMARY_ROWS, SUMMARY_STATE, "update", "NoTimeout")
+    return _start(summary, "update", checkpoint, trigger, None, sinks.epoch_writer(out))
+
+
 # ---------------------------------------------------------------- product attention
 
 def _scored(records: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -261,6 +324,49 @@ def publish_attention_by_minute(records: DataFrame, checkpoint: str, servers: st
     return sinks.topic_writer(messages, checkpoint, servers, topic, path, "update", trigger)
 
 
+def track_attention_by_timer(records: DataFrame, out: str, checkpoint: str, timeout_minutes: int = 5,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Per product and minute of broker time emit ``goodID, minute, nowData, total, times``; idle products expire by a timer.
+
+    Expiry gives a row of zeros.  Malformed records are skipped, but move the clock.  Once the job has stopped,
+    ``product_timers.saved_attention`` lists the products it still tracks.  The state needs the RocksDB store, which this sets.
+    """
+    spark = records.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    events = parsing.parse_product_events(records, keep=("timestamp",), on_error="null")
+    scored = attention.score(events, keep=("timestamp",)).select(
+        "goodID", F.floor(F.unix_seconds("timestamp") / 60).alias("minute"), "rank", F.unix_micros("times").alias("times"),
+        F.unix_micros("timestamp").alias("clock"))
+    timed = scored.mapInPandas(combine_minutes, TIMED_INPUT).withColumn("clock", F.timestamp_micros("clock")).withWatermark("clock", "0 seconds")
+    tracked = timed.groupBy("goodID").transformWithStateInPandas(TimedAttention(timeout_minutes), TIMED_OUTPUT, "Update", "EventTime")
+    return _start(tracked.withColumn("times", F.timestamp_micros("times")), "update", checkpoint, trigger, None, sinks.epoch_writer(out))
+
+
+def archive_products(records: DataFrame, out: str, rejected_out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each event once, however often its producer sent it, in a table divided by ``event_day``; set invalid records aside.
+
+    Records with equal keys and values are copies of one event; the first by broker time, partition and offset stays.
+    Copies name the same day, so each batch is compared only with what the table has of its own days.
+    Records must arrive in order of broker time for the earliest copy to stay.
+    """
+    digest = F.sha2(F.concat(F.when(F.col("key").isNull(), F.lit(b"0")).otherwise(F.concat(F.lit(b"1"), F.sha2("key", 256).cast("binary"))), "value"), 256)
+    columns = ("partition", "offset", "timestamp", "digest")
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        batch, spark = batch.withColumn("digest", digest), batch.sparkSession
+        events = parsing.parse_product_events(batch, keep=columns)
+        days = events.withColumn("event_day", F.expr("date_from_unix_date(cast(floor(unix_micros(times) / 86400000000) AS int))"))
+        rest = [c for c in days.columns if c != "digest"]
+        first = days.groupBy("digest").agg(F.min_by(F.struct(*rest), F.struct("timestamp", "partition", "offset")).alias("first")).select("digest", "first.*")
+        if epoch_id:
+            known = spark.read.schema(f"{ARCHIVE}, {sinks.EPOCH} int, event_day date").parquet(out).where(F.col(sinks.EPOCH) < epoch_id)
+            first = first.join(known.select("event_day", "digest"), ["event_day", "digest"], "left_anti")
+        sinks.write_once(first.selectExpr(*[c.split()[0] for c in ARCHIVE.split(", ")], "event_day"), f"{out}/{sinks.EPOCH}={epoch_id}", "event_day")
+        sinks.write_once(parsing.product_record_problems(batch), f"{rejected_out}/{sinks.EPOCH}={epoch_id}")
+
+    return _start(records, "append", checkpoint, trigger, None, each)
+
+
 def relay_products(records: DataFrame, checkpoint_root: str, servers: str | None = None,
                    topic: str | None = None, path: str | None = None, console: bool = True,
                    trigger: dict | None = None) -> list[StreamingQuery]:

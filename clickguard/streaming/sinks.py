@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 EPOCH = "epoch"
 
 
-def write_once(rows: DataFrame, path: str) -> None:
+def write_once(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` to ``path`` unless an earlier attempt completed it; a partial one is replaced."""
     jvm = rows.sparkSession._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not marker.getFileSystem(rows.sparkSession._jsparkSession.sessionState().newHadoopConf()).exists(marker):
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -62,6 +62,13 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*[out[c] for c in rows.columns if c != EPOCH])
 
 
+def latest_parts(spark: SparkSession, path: str, part: str = "part") -> DataFrame:
+    """The newest rows of each part that an ``epoch_writer`` wrote, where a part is always written as a whole."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(part).agg(F.max(EPOCH).alias(EPOCH))
+    return rows.join(F.broadcast(newest), [part, EPOCH]).drop(EPOCH)
+
+
 def all_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every row written by an ``epoch_writer``, in epoch order of no significance."""
     return spark.read.parquet(path)

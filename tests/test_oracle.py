@@ -21,6 +21,7 @@ CASES = [
     (visits.offenders_per_minute, visits.OFFENDERS_PER_MINUTE_SQL),
     (visits.offenders_by_file_list, visits.OFFENDERS_BY_FILE_LIST_SQL),
     (visits.missed_bursts, visits.MISSED_BURSTS_SQL),
+    (visits.ban_review, visits.BAN_REVIEW_SQL),
     (visits.blacklist_near_misses, visits.BLACKLIST_NEAR_MISSES_SQL),
     (bans.blacklist_import_job, bans.BLACKLIST_IMPORT_JOB_SQL),
     (bans.ban_writer_job, bans.BAN_WRITER_JOB_SQL),
@@ -47,6 +48,10 @@ CASES = [
     (streams.attention_tumbling_stream, streams.ATTENTION_TUMBLING_STREAM_SQL),
     (streams.attention_curve_stream, streams.ATTENTION_CURVE_STREAM_SQL),
     (streams.attention_publish_job, streams.ATTENTION_PUBLISH_JOB_SQL),
+    (streams.burst_alert_job, streams.BURST_ALERT_JOB_SQL),
+    (streams.late_visit_job, streams.LATE_VISIT_JOB_SQL),
+    (streams.tracked_products, streams.TRACKED_PRODUCTS_SQL),
+    (streams.product_archive_job, streams.PRODUCT_ARCHIVE_JOB_SQL),
     (streams.product_relay_job, streams.PRODUCT_RELAY_JOB_SQL),
 ]
 
