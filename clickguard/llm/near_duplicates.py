@@ -44,6 +44,8 @@ from clickguard.session import run_folder
 TABLES = 12
 KEPT = 3
 SMALL_BUCKET = 6
+#: Under this many words, a changed word can make a text another one.
+SHORT_TEXT = 64
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 63, TABLES, dtype=np.uint64) | np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(1, 1 << 63, KEPT, dtype=np.uint64) | np.uint64(1)
 
@@ -81,16 +83,25 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = 0.8) -> float:
     return share if share >= least else 0.0
 
 
+def pack_words(words: np.ndarray) -> bytes:
+    """Word hashes as bytes: whole ones for a short text, halves for others, where one word more or less decides nothing."""
+    return b"\0" + words.tobytes() if len(words) < SHORT_TEXT else words.astype(np.uint32).tobytes()
+
+
+def unpack_words(packed: bytes, whole: bool = False) -> np.ndarray:
+    """Word hashes of ``pack_words``: halves, which compare with those of any text, or what there is."""
+    words = np.frombuffer(packed, np.uint64, offset=1) if len(packed) % 4 else np.frombuffer(packed, np.uint32)
+    return words if whole else words.astype(np.uint32)
+
+
 def _sketch(batches):
     for batch in batches:
-        full = [word_hashes(t) for t in batch["text"]]
-        # Sixteen bits a word tell shingles apart, but not texts of a word or two: those match as a whole only.
-        words = [w.astype(np.uint16) for w in full]
+        words = [word_hashes(t) for t in batch["text"]]
         yield pd.DataFrame({
             "id": batch["id"],
-            "same": [hashlib.md5(w.tobytes()).digest() if len(w) else None for w in full],
-            "words": [w.tobytes() for w in words],
-            "keys": [order_keys(labelled_shingles(w)).view(np.int64) if len(w) >= SHINGLE else None for w in words],
+            "same": [hashlib.md5(w.tobytes()).digest() if len(w) else None for w in words],
+            "words": [pack_words(w) for w in words],
+            "keys": [order_keys(labelled_shingles(w.astype(np.uint32))).view(np.int64) if len(w) >= SHINGLE else None for w in words],
         })
 
 
@@ -98,11 +109,14 @@ def _verify(batches):
     for batch in batches:
         shingled: dict = {}
 
-        def of(side, batch=batch, shingled=shingled):
-            for i, words in zip(batch[side], batch[f"words_{side}"]):
-                if i not in shingled:
-                    shingled[i] = labelled_shingles(np.frombuffer(words, np.uint16))
-                yield shingled[i]
+        # Whole hashes only where both texts have them.
+        whole = [len(a) % 4 > 0 and len(b) % 4 > 0 for a, b in zip(batch["words_a"], batch["words_b"])]
+
+        def of(side, batch=batch, shingled=shingled, whole=whole):
+            for i, words, both in zip(batch[side], batch[f"words_{side}"], whole):
+                if (i, both) not in shingled:
+                    shingled[i, both] = labelled_shingles(unpack_words(words, both))
+                yield shingled[i, both]
 
         alike = [aligned_share(x, y) > 0 for x, y in zip(of("a"), of("b"))]
         yield batch.loc[alike, ["a", "b"]]
@@ -126,7 +140,7 @@ def _shingle_rows(batches):
     for batch in batches:
         for start in range(0, len(batch), 100):
             part = batch.iloc[start:start + 100]
-            shingles = [labelled_shingles(np.frombuffer(w, np.uint16)).view(np.int64) for w in part["words"]]
+            shingles = [labelled_shingles(unpack_words(w)).view(np.int64) for w in part["words"]]
             sizes = [len(s) for s in shingles]
             yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), sizes), "class": np.repeat(part["class"].to_numpy(), sizes),
                                 "size": np.repeat(sizes, sizes), "shingle": np.concatenate(shingles)})

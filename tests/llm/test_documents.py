@@ -151,10 +151,10 @@ def test_texts_far_from_the_leaders_of_a_crowd_are_still_linked(spark):
     near = [edited(base, rng.sample(range(300), rng.randint(0, 6))) for _ in range(40)]
     far = [edited(text, rng.sample(range(300), 6)) for text in near] + [base[:60] + words(240, rng) for _ in range(20)]
     texts = dict(enumerate(near + far))
-    shingles = {i: labelled_shingles(word_hashes(" ".join(t)).astype("uint16")) for i, t in texts.items()}
+    shingles = {i: labelled_shingles(word_hashes(" ".join(t)).astype("uint32")) for i, t in texts.items()}
     linked = {(i, j) for i in texts for j in texts if i < j and near_duplicates.aligned_share(shingles[i], shingles[j])}
 
-    rows = [(i, i, bytearray(word_hashes(" ".join(t)).astype("uint16").tobytes())) for i, t in texts.items()]
+    rows = [(i, i, bytearray(near_duplicates.pack_words(word_hashes(" ".join(t))))) for i, t in texts.items()]
     pairs = near_duplicates.rare_shingle_pairs(spark.createDataFrame(rows, "id long, class long, words binary"))
     assert linked <= {tuple(p) for p in pairs.collect()}
 
@@ -169,3 +169,9 @@ def test_texts_far_from_the_leaders_of_a_crowd_are_still_linked(spark):
 def test_texts_of_a_word_or_two_match_only_as_a_whole(spark):
     docs = spark.createDataFrame([(i, f"w{i % 3000}") for i in range(6000)], "doc_id long, text string")
     assert near_duplicates.duplicate_classes(spark, docs).where("class_id != doc_id % 3000").count() == 0
+
+
+@pytest.mark.parametrize("text", ["payment received for invoice inv{}", "a letter with number {} about some other things and more words that go on for a while"])
+def test_texts_on_one_template_stay_apart(spark, text):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.format_string(text.replace("{}", "%s"), F.col("id")).alias("text"))
+    assert near_duplicates.duplicate_classes(spark, docs).where("class_id != doc_id").count() == 0
