@@ -40,7 +40,7 @@ REPLAY_FILES_PER_TRIGGER = 256
 # Micro-batches of a replay in order of arrival, where a late line may come after its window has closed.
 ARRIVAL_STEPS = 8
 # Time covered by a step of a replay of lines; most late ones then still meet an open window, but not all.
-REPLAY_HOURS = 6
+REPLAY_HOURS = 12
 
 
 def finish(*queries: StreamingQuery) -> None:
