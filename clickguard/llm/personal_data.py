@@ -13,8 +13,10 @@ words.  Starting from the fixed forms as seeds:
    times the share of its uses that follow trusted contexts, so ordinary words earn little;
 3. after ``ROUNDS`` exchanges, contexts with a confidence of 0.8 and at least three seeds mark
    their other values as personal data too.  A value without digits is left alone if most of
-   its uses are elsewhere: it is an ordinary word.
+   its uses are elsewhere: it is an ordinary word;
+4. the values found become seeds themselves, so they can reveal contexts that no fixed form follows.
 
+Only tokens after contexts with enough seeds are shuffled, and without a trusted context the search ends.
 All of this is DataFrame functions; only contexts and values are shuffled, never texts.
 """
 
@@ -43,6 +45,10 @@ _MENTION = rf"({_BEFORE})(?=({_TOKEN}))"
 CONFIDENCE = 0.8
 SEEDS = 3
 ROUNDS = 3
+#: How often found values may teach new contexts.
+DISCOVERIES = 2
+#: So many values, eight bytes each, may be sent to every task.
+FEW_VALUES = 200_000
 _SPAN = "start: int, kind: int, end: int"
 
 
@@ -116,41 +122,51 @@ def _saved(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _edges(rows: DataFrame) -> DataFrame:
-    """``context, value, known, times`` of all seeds, and of all tokens; a context that cannot be trusted is null."""
-    seeds = rows.select(F.inline("seeds"))
-    asked = seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SEEDS).select(F.col("context").alias("asked"))
-    tokens = _tokens(rows.select("rest")).select("context", F.xxhash64("token").alias("value"), F.lit(False).alias("known"))
-    return tokens.unionByName(seeds.withColumn("known", F.lit(True))).join(F.broadcast(asked), F.col("context") == F.col("asked"), "left") \
-        .groupBy(F.col("asked").alias("context"), "value").agg(F.max("known").alias("known"), F.count("*").alias("times"))
+def _values(rows: DataFrame) -> DataFrame:
+    """``context, value`` of every token that follows a word."""
+    return _tokens(rows.select("rest")).select("context", F.xxhash64("token").alias("value"))
 
 
-def _near(edges: DataFrame, contexts: DataFrame) -> DataFrame:
+def _edges(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``context, value, known, times`` after the contexts that have enough distinct seeds; no other token is shuffled."""
+    asked = _saved(seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SEEDS).select("context"))
+    every = _values(rows).withColumn("known", F.lit(False)).unionByName(seeds.withColumn("known", F.lit(True)))
+    return _saved(every.join(asked, "context").groupBy("context", "value").agg(F.max("known").alias("known"), F.count("*").alias("times")))
+
+
+def _uses(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """``value, uses``: how often each of the values follows a word, whatever the word."""
+    found = _values(rows)
+    if values.count() <= FEW_VALUES:
+        found = found.join(F.broadcast(values), "value", "left_semi")
+    return found.groupBy("value").agg(F.count("*").alias("uses")).join(values, "value", "left_semi")
+
+
+def _near(edges: DataFrame, contexts: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """``value, found, share`` of the values after trusted contexts that are no seeds: the chance that one of
-    these contexts is right, and the share of the value's uses that follow them."""
+    these contexts is right, and the share of the value's uses that follow them.  Uses are counted in ``rows``, or else in ``edges``."""
     near = _saved(edges.where("not known").join(contexts, "context").groupBy("value").agg(
         (1 - F.exp(F.sum(F.log(1 - F.least("confidence", F.lit(0.999)))))).alias("found"), F.sum("times").alias("near")))
-    uses = edges.join(near.select("value"), "value", "left_semi").groupBy("value").agg(F.sum("times").alias("uses"))
-    return _saved(near.join(uses, "value").select("value", "found", (F.col("near") / F.col("uses")).alias("share")))
+    uses = edges.groupBy("value").agg(F.sum("times").alias("uses")) if rows is None else _uses(rows, near.select("value"))
+    return _saved(near.join(uses, "value").select("value", "found", F.least(F.lit(1.0), F.col("near") / F.col("uses")).alias("share")))
 
 
-def trusted_contexts(edges: DataFrame) -> DataFrame:
+def trusted_contexts(edges: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """``context, confidence`` of the contexts that mark personal data.
 
     ``edges`` has ``context, value, known``, each context and value once, and may have ``times``,
-    the number of such uses.  Uses after any other word have a null context.
+    the number of such uses.  How often a value is used after other words is counted in ``rows``.
     """
     if "times" not in edges.columns:
         edges = edges.withColumn("times", F.lit(1))
-    placed = edges.where("context is not null")
-    counts = _saved(placed.groupBy("context").agg(F.count_if("known").alias("seeds"), F.count("*").alias("values")).where(F.col("seeds") >= SEEDS))
+    counts = _saved(edges.groupBy("context").agg(F.count_if("known").alias("seeds"), F.count("*").alias("values")).where(F.col("seeds") >= SEEDS))
     belief, contexts = F.col("seeds"), counts
     for turn in range(ROUNDS):
         contexts = _saved(contexts.withColumn("confidence", belief / (F.col("values") + 1))
                           .where(F.col("confidence") >= CONFIDENCE).select("context", "confidence"))
         if turn == ROUNDS - 1 or contexts.isEmpty():
             return contexts
-        gained = placed.where("not known").join(_near(edges, contexts), "value").groupBy("context") \
+        gained = edges.where("not known").join(_near(edges, contexts, rows), "value").groupBy("context") \
             .agg(F.sum(F.col("found") * F.col("share")).alias("gained"))
         belief, contexts = F.col("seeds") + F.coalesce("gained", F.lit(0.0)), counts.join(gained, "context", "left")
 
@@ -164,15 +180,25 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, id_column: str = "d
     text has no spans; a repeated row gives a row for each copy.
     """
     rows = _saved(_scan(docs, id_column, text_column))
-    edges = _saved(_edges(rows))
-    contexts = trusted_contexts(edges)
+    seeds = _saved(rows.select(F.inline("seeds")))
+    for turn in range(DISCOVERIES):
+        edges = _edges(rows, seeds)
+        contexts = trusted_contexts(edges, rows)
+        if contexts.isEmpty():
+            return rows.select("id", "key", "base", F.col("base").alias("spans"))
+        near = _near(edges, contexts, rows)
+        new = near.where("share >= 0.5").select("value")
+        if turn == DISCOVERIES - 1 or new.isEmpty():
+            break
+        # Values found by their context are seeds for the other contexts in which they occur.
+        seeds = _saved(seeds.unionByName(_values(rows).join(new, "value", "left_semi").select("context", "value").distinct()))
 
     pieces = rows.select("key", "rest", F.split("rest", _MENTION, -1).alias("pieces"),
                          F.regexp_extract_all("rest", F.lit(_MENTION), F.lit(1)).alias("befores"))
     start = sum(F.length(F.array_join(F.slice(c, F.lit(1), F.col("place") + 1), "")) for c in ("pieces", "befores"))
-    marked = _tokens(pieces).join(F.broadcast(contexts.select("context")), "context") \
+    marked = _tokens(pieces).join(contexts.select("context"), "context") \
         .select("key", start.cast("int").alias("start"), "token", F.xxhash64("token").alias("value"))
-    words = _near(edges, contexts).where("share < 0.5").select("value", F.lit(True).alias("ordinary"))
+    words = near.where("share < 0.5").select("value", F.lit(True).alias("ordinary"))
     found = marked.join(words, "value", "left").where(F.col("ordinary").isNull() | F.col("token").rlike(r"\p{N}")) \
         .groupBy("key").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("identifier")).alias("kind"),
                                                    (F.col("start") + F.length("token")).alias("end"))).alias("more"))

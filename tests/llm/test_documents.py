@@ -175,3 +175,14 @@ def test_texts_of_a_word_or_two_match_only_as_a_whole(spark):
 def test_texts_on_one_template_stay_apart(spark, text):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.format_string(text.replace("{}", "%s"), F.col("id")).alias("text"))
     assert near_duplicates.duplicate_classes(spark, docs).where("class_id != doc_id").count() == 0
+
+
+def test_found_identifiers_teach_new_contexts(spark):
+    # All addresses and numbers are made up for the test.
+    texts = [f"account: user{i}@example.org wrote" for i in range(60)] + [f"account: Q{i}77 wrote" for i in range(8)]
+    texts += [f"badge: Q{i}77 was lost" for i in range(8)] + ["badge: ZX12 was lost", "table: ZX99 was sold", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.spans for r in personal_data.find_personal_data(spark, docs).select(
+        "id", personal_data.span_text(F.col("spans")).alias("spans")).collect()}
+    assert got[60] == "identifier:9:13" and got[68] == "identifier:7:11" and got[76] == "identifier:7:11"
+    assert [got[i] for i in (77, 78, 79)] == ["", "", ""]
