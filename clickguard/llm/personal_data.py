@@ -128,8 +128,14 @@ def _values(rows: DataFrame) -> DataFrame:
 
 
 def _edges(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``context, value, known, times`` after the contexts that have enough distinct seeds; no other token is shuffled."""
-    asked = _saved(seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SEEDS).select("context"))
+    """``context, value, known, times`` after the contexts that have enough distinct seeds; no other token is shuffled.
+
+    Most of a context's values must be seeds for it to be trusted, so common words, which also precede
+    a few seeds, are told by a rough count of all their values.  Found values may make up for it later.
+    """
+    taught = _saved(seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SEEDS))
+    others = _values(rows).join(taught.select("context"), "context").groupBy("context").agg(F.approx_count_distinct("value").alias("others"))
+    asked = _saved(taught.join(others, "context", "left").where("others is null or others <= 2 * n").select("context"))
     every = _values(rows).withColumn("known", F.lit(False)).unionByName(seeds.withColumn("known", F.lit(True)))
     return _saved(every.join(asked, "context").groupBy("context", "value").agg(F.max("known").alias("known"), F.count("*").alias("times")))
 
