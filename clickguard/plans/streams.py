@@ -67,7 +67,7 @@ def catch_up(query: StreamingQuery) -> None:
         query.stop()
 
 
-def arrivals(spark: SparkSession, folder: str, path: str, table: str, place: Column) -> Iterator[DataFrame]:
+def _arrivals(spark: SparkSession, folder: str, path: str, table: str, place: Column) -> Iterator[DataFrame]:
     """The ``value, timestamp`` of a table as a stream that grows in order of arrival.
 
     The rows are laid down in ``path`` in equal ranges of ``place``, one range before each turn.  Run the job once per turn on one checkpoint:
@@ -83,7 +83,7 @@ def arrivals(spark: SparkSession, folder: str, path: str, table: str, place: Col
         yield spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def replay_lines(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery],
+def _replay_lines(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery],
                  hours: int = REPLAY_HOURS) -> None:
     """Replay ``visit_lines`` in order of its sequence number, in as many equal steps as it covers spans of ``hours``."""
     rows = read_table(spark, folder, "visit_lines").select("value", "timestamp", "line_no")
@@ -93,7 +93,7 @@ def replay_lines(spark: SparkSession, folder: str, path: str, start: Callable[[D
     replay_in_steps(rows, F.floor((F.col("line_no") - (first or 0)) / width), path, start)
 
 
-def replay_feed(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery], minutes: int = 15) -> None:
+def _replay_feed(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery], minutes: int = 15) -> None:
     """Replay ``visit_feed`` in order of receipt, some minutes at a time."""
     rows = read_table(spark, folder, "visit_feed")
     replay_in_steps(rows, F.floor(F.unix_seconds("received") / (60 * minutes)), path, start)
@@ -162,7 +162,7 @@ def visit_counts_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
 def offenders_append_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Offenders emitted as the watermark closes their windows; lines that come later are dropped."""
     run = run_folder(spark, "offenders_append_stream")
-    replay_lines(spark, folder, f"{run}/arrivals",
+    _replay_lines(spark, folder, f"{run}/arrivals",
                  lambda lines: jobs.offenders_stream(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
@@ -172,7 +172,7 @@ def visit_ban_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "visit_ban_job")
     seed = read_table(spark, folder, "blacklist_rows")
     table_path = seed_table(seed, f"{run}/blacklist")
-    replay_lines(spark, folder, f"{run}/arrivals",
+    _replay_lines(spark, folder, f"{run}/arrivals",
                  lambda lines: jobs.ban_visitors(lines, table_path, f"{run}/bans", f"{run}/checkpoint"))
     return sinks.all_rows(spark, f"{run}/bans").drop(sinks.EPOCH)
 
@@ -181,7 +181,7 @@ def burst_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each user at the tenth visit within any 30 seconds, streamed from ``visit_feed``."""
     ship_package(spark)
     run = run_folder(spark, "burst_alert_job")
-    replay_feed(spark, folder, f"{run}/arrivals",
+    _replay_feed(spark, folder, f"{run}/arrivals",
                 lambda lines: jobs.alert_bursts(lines, table_list(spark, folder), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
@@ -189,7 +189,7 @@ def burst_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 def late_visit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of ``visit_feed`` that arrive after their window has closed, kept while the others are counted."""
     run = run_folder(spark, "late_visit_job")
-    replay_feed(spark, folder, f"{run}/arrivals", lambda lines: jobs.keep_late_visits(
+    _replay_feed(spark, folder, f"{run}/arrivals", lambda lines: jobs.keep_late_visits(
         lines, table_list(spark, folder), f"{run}/late", f"{run}/counts", f"{run}/checkpoint"))
     return sinks.all_rows(spark, f"{run}/late").select("feed_no", "received", "timestamp", "id", "name")
 
@@ -259,7 +259,7 @@ def attention_tracker_publish_job(spark: SparkSession, folder: str) -> DataFrame
     ship_package(spark)
     run = run_folder(spark, "attention_tracker_publish_job")
     minute = F.floor(F.unix_seconds("timestamp") / 60)
-    for records in arrivals(spark, folder, f"{run}/arrivals", "product_messages", minute):
+    for records in _arrivals(spark, folder, f"{run}/arrivals", "product_messages", minute):
         finish(jobs.publish_attention_by_minute(records, f"{run}/checkpoint", path=f"{run}/topic", trigger=TO_END))
     return sinks.all_rows(spark, f"{run}/topic").drop(sinks.EPOCH)
 
