@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 from clickguard.llm.subword_classifier import SubwordClassifier, sample_per_class, train
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def fit_language_model(rows: DataFrame, per_language: int = 1500, most_languages: int = 1000) -> SubwordClassifier:
@@ -35,7 +32,7 @@ def identify_languages(docs: DataFrame, model: SubwordClassifier, min_confidence
     """
 
     def identify(texts: pd.Series) -> pd.DataFrame:
-        known = texts.map(lambda t: t is not None and _LETTER.search(t) is not None).to_numpy(bool)
+        known = texts.map(lambda t: t is not None and any(map(str.isalpha, t))).to_numpy(bool)
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
         if model.labels and known.any():
             chances = model.probabilities(texts[known])

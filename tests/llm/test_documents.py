@@ -105,7 +105,7 @@ def test_classifiers_on_unseen_texts(spark):
 
     rows = [(i, text(t := rng.choice("ab") * 2), t) for i in range(300)]
     model = language_id.fit_language_model(spark.createDataFrame(rows, "id long, text string, label string"))
-    new = [(i, text(t), t) for i, t in enumerate(["aa", "bb"] * 20)] + [(97, None, None), (98, "", None), (99, "12 34 !", None)]
+    new = [(i, text(t), t) for i, t in enumerate(["aa", "bb"] * 20)] + [(97, None, None), (98, "", None), (99, "12 34 ½ ² ① !", None)]
     got = language_id.identify_languages(spark.createDataFrame(new, "doc_id long, text string, lang string"), model).collect()
     assert all(r.lang_pred == r.lang and not r.rejected for r in got if r.lang)
     assert all((r.lang_pred, r.score, r.rejected) == ("und", 0.0, True) for r in got if not r.lang)
