@@ -370,10 +370,25 @@ def archive_products(records: DataFrame, out: str, rejected_out: str, checkpoint
 def relay_products(records: DataFrame, checkpoint_root: str, servers: str | None = None,
                    topic: str | None = None, path: str | None = None, console: bool = True,
                    trigger: dict | None = None) -> list[StreamingQuery]:
-    """Copy every payload unchanged, as text, to a second topic and to the console."""
+    """Copy every payload unchanged, as text, to a second topic and to the console.
+
+    One query reads each micro-batch once for both.  A folder that stands in for the topic keeps what a
+    replayed batch has completed; a Kafka topic may get a batch again if the job stopped while writing it.
+    """
     decoded = records.select("partition", "offset", F.col("value").cast("string").alias("value"))
-    published = decoded.select("value") if servers else decoded
-    queries = [sinks.topic_writer(published, f"{checkpoint_root}/topic", servers, topic, path, "append", trigger)]
-    if console:
-        queries.append(_start(decoded, "append", f"{checkpoint_root}/console", trigger, None, "console"))
-    return queries
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if servers:
+                batch.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+            else:
+                sinks.epoch_writer(path)(batch, epoch_id)
+            if console:
+                sinks.print_rows(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    if not servers and path is None:
+        raise ValueError("give Kafka servers and a topic, or a folder")
+    return [_start(decoded, "append", f"{checkpoint_root}/topic", trigger, None, each)]

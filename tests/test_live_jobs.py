@@ -132,3 +132,31 @@ def test_counters_lose_no_more_than_they_state():
         taken += fold(counts, 20)
         assert len(counts) <= 20
     assert taken <= true.total() / 21 and all(true[w] - taken <= counts[w] <= true[w] for w in true)
+
+
+def test_relay_reads_once_and_repeats_nothing(spark, scratch, capsys):
+    schema, got = "partition int, offset long, value binary", f"{scratch}/topic"
+    for turn in range(2):
+        rows = [(turn, i, None if i == 3 else f"made up {i}".encode()) for i in range(5)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{turn}")
+        records = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        queries = jobs.relay_products(records, f"{scratch}/ckpt", path=got, trigger={"availableNow": True})
+        assert len(queries) == 1
+        queries[0].awaitTermination()
+    sent = sinks.all_rows(spark, got).collect()
+    assert sorted((r.partition, r.offset) for r in sent) == [(t, i) for t in range(2) for i in range(5)]
+    assert capsys.readouterr().out.count("made up") == 8 and sum(r.value is None for r in sent) == 2
+
+
+def test_live_view_beside_the_ban_writer(spark, scratch, capsys):
+    rows = [("7 eve", at(s)) for s in range(12)] + [("8 bob", at(90)), ("9 listed", at(3))]
+    spark.createDataFrame(rows, "value string, timestamp timestamp").coalesce(1).write.parquet(f"{scratch}/in")
+    lines = spark.readStream.schema("value string, timestamp timestamp").parquet(f"{scratch}/in")
+    path = seed_table(table(spark, [(9, "listed")]), f"{scratch}/list")
+    queries = jobs.ban_visitors(lines, path, f"{scratch}/bans", f"{scratch}/ckpt", trigger={"availableNow": True},
+                                live_view_checkpoint=f"{scratch}/view")
+    for query in queries:
+        query.awaitTermination()
+    shown = capsys.readouterr().out
+    assert len(queries) == 3 and "\t7\teve\t12" in shown and "bob" not in shown and "listed" not in shown
+    assert [tuple(r)[:2] for r in sinks.all_rows(spark, f"{scratch}/bans").collect()] == [(7, "eve")]
