@@ -26,7 +26,7 @@ from clickguard.plans.visits import (
     table_list,
 )
 from clickguard.plans.words import RUNNING_WORD_COUNTS_SQL, WINDOWED_WORD_COUNTS_SQL
-from clickguard.operators import words
+from clickguard.operators import parsing, words
 from clickguard.session import run_folder, ship_package
 from clickguard.sources.replay import replay_in_steps
 from clickguard.sources.streams import table_stream
@@ -150,6 +150,22 @@ def visit_filter_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.all_rows(spark, f"{run}/out").drop(sinks.EPOCH)
 
 
+def returning_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of the latest day by names that weren't there the day before, whose visitors make a list too long to broadcast."""
+    run = run_folder(spark, "returning_visitors_stream")
+    seen = parsing.parse_visits(read_table(spark, folder, "visit_lines")).select("name", _day("timestamp").alias("day"))
+    latest = seen.agg(F.max("day")).first()[0]
+    before = seen.where(F.col("day") == F.lit(latest) - 1).select(F.col("name").alias("blackName")).distinct()
+    lines = table_stream(spark, folder, "visit_lines", REPLAY_FILES_PER_TRIGGER).select("value", "timestamp").where(_day("timestamp") == F.lit(latest))
+    finish(jobs.filter_visits_long_list(lines, before, f"{run}/out", f"{run}/checkpoint", trigger=TO_END))
+    return sinks.all_rows(spark, f"{run}/out").drop(sinks.EPOCH)
+
+
+def _day(time: str) -> Column:
+    """The UTC day of an instant, as a number."""
+    return F.floor(F.unix_micros(time) / 86_400_000_000)
+
+
 def visit_counts_complete_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live per-user 30-second visit counts after table exclusion; the final table."""
     run = run_folder(spark, "visit_counts_complete_stream")
@@ -278,6 +294,14 @@ def tracked_products(spark: SparkSession, folder: str) -> DataFrame:
     return product_timers.saved_attention(spark, f"{run}/checkpoint")
 
 
+def attention_ring_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5-minute attention curve sliding by one minute, streamed a day at a time from a ring of one-minute sums per product."""
+    ship_package(spark)
+    run = run_folder(spark, "attention_ring_stream")
+    _replay_topic(spark, folder, f"{run}/arrivals", lambda records: jobs.attention_curve(records, f"{run}/out", f"{run}/checkpoint"))
+    return sinks.latest_rows(spark, f"{run}/out", ["window_start", "goodID"])
+
+
 def product_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid product event once, despite producer retries, from a table divided by event day."""
     run = run_folder(spark, "product_archive_job")
@@ -304,9 +328,16 @@ VISIT_FILTER_TABLE_STREAM_SQL = f'SELECT id, name, "timestamp" FROM ({BLACKLIST_
 VISIT_COUNTS_COMPLETE_STREAM_SQL = VISIT_COUNTS_SQL
 ATTENTION_TUMBLING_STREAM_SQL = ATTENTION_TUMBLING_SQL
 ATTENTION_CURVE_STREAM_SQL = ATTENTION_SLIDING_SQL
+ATTENTION_RING_STREAM_SQL = ATTENTION_SLIDING_SQL
 ATTENTION_PUBLISH_JOB_SQL = window_messages_sql(ATTENTION_TUMBLING_SQL)
 PRODUCT_RELAY_JOB_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM product_messages'
 
+RETURNING_VISITORS_STREAM_SQL = f"""
+WITH v AS (SELECT id, name, "timestamp", epoch_us("timestamp") // 86400000000 AS day FROM ({VISITS_SQL}))
+SELECT id, name, "timestamp" FROM v
+WHERE day = (SELECT max(day) FROM v) AND name NOT IN (SELECT name FROM v WHERE day = (SELECT max(day) FROM v) - 1)
+"""
+
 # Unblocked visits of visit_feed.
 FEED_VISITS_SQL = f"""
 SELECT f.feed_no, f.received, v."timestamp", v.id, v.name

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.functions.time import duration_us
-from clickguard.operators import attention, blacklist, parsing, rates, words
+from clickguard.operators import attention, blacklist, long_lists, parsing, rates, words
 from clickguard.session import run_folder
 from clickguard.sources.blacklists import BanTable, ban_table, list_names
 from clickguard.streaming import sinks
 from clickguard.streaming.bursts import ALERT_STATE, ALERTS, VISITS, burst_alerts, until_alert
 from clickguard.streaming.frequent_words import PARTIAL_COUNTS, SUMMARY_ROWS, SUMMARY_STATE, combine_words, frequent_words
+from clickguard.streaming.pane_ring import PANES, RING_STATE, WINDOW_ROWS, combine_panes, pane_ring
 from clickguard.streaming.product_timers import TIMED_INPUT, TIMED_OUTPUT, TimedAttention, combine_minutes
 from clickguard.streaming.state import (
     MINUTE_OUTPUT_SCHEMA,
@@ -104,6 +105,27 @@ def filter_visits_fresh_list(lines: DataFrame, read_names: Callable[[], DataFram
     return _start(parsed, "append", checkpoint, trigger, None, each)
 
 
+def filter_visits_long_list(lines: DataFrame, names: DataFrame, out: str, checkpoint: str, trigger: dict | None = FIVE_SECONDS,
+                            columns: tuple[str, ...] = ("id", "name", "timestamp"), on_error: str = "drop") -> StreamingQuery:
+    """Like ``filter_visits_by_list``, for a list that is too long to broadcast.
+
+    ``names`` and its filter (see ``operators.long_lists``) are made once, at start.  Each micro-batch then shuffles only
+    visits whose name may be listed.  Each epoch's rows land in ``out/epoch=<id>``.
+    """
+    snapshot = _as_of_now(names)
+    listed = long_lists.name_filter(snapshot)
+    listed.table = _as_of_now(listed.table)
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        split = long_lists.split_by_filter(batch, listed).persist()
+        try:
+            sinks.epoch_writer(out)(long_lists.exclude_split(split, snapshot), epoch_id)
+        finally:
+            split.unpersist()
+
+    return _start(parsing.parse_visits(lines, on_error=on_error).select(*columns), "append", checkpoint, trigger, None, each)
+
+
 def count_visits(lines: DataFrame, names: DataFrame, out: str, checkpoint: str,
                  window: str = rates.DEFAULT_WINDOW, delay: str = "30 seconds",
                  trigger: dict | None = None, on_error: str = "drop") -> StreamingQuery:
@@ -262,6 +284,26 @@ def windowed_attention(records: DataFrame, out: str, checkpoint: str, length: st
     return _start(flat, "update", checkpoint, trigger, None, sinks.epoch_writer(out))
 
 
+def attention_curve(records: DataFrame, out: str, checkpoint: str, length: str = "5 minutes", slide: str = "1 minute",
+                    memory: str = "1 day", trigger: dict | None = None, on_error: str = "drop") -> StreamingQuery:
+    """Like ``windowed_attention`` with sliding windows, from one sum per product and ``slide`` in state of fixed size.
+
+    ``length`` and ``memory`` are multiples of ``slide``.  An event still updates its windows if it is less than
+    ``memory`` older than the product's latest; older ones are dropped.
+    """
+    step = duration_us(slide)
+    if duration_us(length) % step or duration_us(memory) % step:
+        raise ValueError("length and memory must be multiples of slide")
+    panes = _scored(records, on_error).select("goodID", F.floor(F.unix_micros("times") / step).alias("pane"), "rank") \
+        .mapInPandas(combine_panes, PANES)
+    windows = panes.groupBy("goodID").applyInPandasWithState(
+        pane_ring(duration_us(length) // step, duration_us(memory) // step), WINDOW_ROWS, RING_STATE, "update", "NoTimeout")
+    start = F.col("first") * step
+    flat = windows.select(F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + duration_us(length)).alias("window_end"),
+                          "goodID", "avg", "sum")
+    return _start(flat, "update", checkpoint, trigger, None, sinks.epoch_writer(out))
+
+
 def publish_attention(records: DataFrame, checkpoint: str, servers: str | None = None,
                       topic: str | None = None, path: str | None = None, length: str = "30 seconds",
                       slide: str | None = None, trigger: dict | None = None,

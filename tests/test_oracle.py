@@ -44,9 +44,11 @@ CASES = [
     (streams.running_word_count_stream, streams.RUNNING_WORD_COUNT_STREAM_SQL),
     (streams.visit_filter_file_job, streams.VISIT_FILTER_FILE_JOB_SQL),
     (streams.visit_filter_table_stream, streams.VISIT_FILTER_TABLE_STREAM_SQL),
+    (streams.returning_visitors_stream, streams.RETURNING_VISITORS_STREAM_SQL),
     (streams.visit_counts_complete_stream, streams.VISIT_COUNTS_COMPLETE_STREAM_SQL),
     (streams.attention_tumbling_stream, streams.ATTENTION_TUMBLING_STREAM_SQL),
     (streams.attention_curve_stream, streams.ATTENTION_CURVE_STREAM_SQL),
+    (streams.attention_ring_stream, streams.ATTENTION_RING_STREAM_SQL),
     (streams.attention_publish_job, streams.ATTENTION_PUBLISH_JOB_SQL),
     (streams.burst_alert_job, streams.BURST_ALERT_JOB_SQL),
     (streams.late_visit_job, streams.LATE_VISIT_JOB_SQL),
