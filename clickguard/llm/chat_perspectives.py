@@ -12,10 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURNS_PER_PART = 256
+#: Turns that a part repeats from the end of the one before.
+CARRIED_TURNS = 64
+
+
+def _plain(speaker: Column) -> Column:
+    """A name without spaces and signs that markers use; different names stay different."""
+    for sign in "%_\t\n\x0b\f\r<>|":
+        speaker = F.replace(speaker, F.lit(sign), F.lit(f"%{ord(sign):02X}"))
+    return F.replace(speaker, F.lit(" "), F.lit("_"))
 
 
 def _head(speaker: Column, me: Column, narrators: tuple[str, ...]) -> Column:
-    user = F.concat(F.lit("user name="), F.regexp_replace(speaker, r"[\s<>|]+", "_"))
+    user = F.concat(F.lit("user name="), _plain(speaker))
     role = F.when(speaker.isin(*narrators), speaker).when(speaker == me, "assistant").otherwise(user)
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
 
@@ -31,8 +40,9 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
     Repeated rows count once.  Turns of one number follow each other by speaker and text.  A row without a speaker is
     one by ``unknown``; a null text is an empty turn; turns without a number come last.  A dialogue
     of over 256 turns is cut into parts by turn number, so no task has to hold a long one; each
-    part has its own text and positions.  Over 256 turns without a number get parts of their own,
-    after the others.
+    part has its own text and positions.  It begins with the last 64 turns of the part before, as context: these are
+    neither masked nor counted in ``n_turns``, so every turn is learned once.  Over 256 turns without a number get parts
+    of their own, after the others.  Further columns of ``turns`` are ignored; an empty table gives an empty result.
     """
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), said.alias("text")).distinct()
@@ -43,14 +53,17 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
     loose = rows.where("turn is null").join(ends, F.col("conv_id").eqNullSafe(F.col("c"))) \
         .withColumn("part", F.when(F.col("loose") > TURNS_PER_PART, own).otherwise(F.col("last"))).select(rows.columns)
     rows = rows.where("turn is not null").unionByName(loose)
-    order = F.struct(F.col("turn").isNull().alias("loose"), "turn", "role", "text")
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(order)).alias("turns"))
+    carries = F.col("turn").isNotNull() & (F.pmod("turn", F.lit(TURNS_PER_PART)) >= TURNS_PER_PART - CARRIED_TURNS)
+    places = F.when(carries, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    order = F.struct(F.col("turn").isNull().alias("loose"), "turn", "role", "text", (F.col("ahead") == 1).alias("carried"))
+    parts = rows.withColumn("ahead", F.explode(places)).groupBy("conv_id", (F.col("part") + F.col("ahead")).alias("part")) \
+        .agg(F.array_sort(F.collect_list(order)).alias("turns")).where(F.exists("turns", lambda t: ~t["carried"]))
     speakers = rows.where(~F.col("role").isin(*narrators)).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
 
     me, end = F.col("speaker"), "<|im_end|>\n"
     pieces = F.transform("turns", lambda t: F.struct(
-        _head(t["role"], me, narrators).alias("head"), F.concat(t["text"], F.lit(end)).alias("body"), (t["role"] == me).alias("own")))
+        _head(t["role"], me, narrators).alias("head"), F.concat(t["text"], F.lit(end)).alias("body"), ((t["role"] == me) & ~t["carried"]).alias("own")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
 
     def add(state: Column, piece: Column) -> Column:
@@ -59,7 +72,7 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
         span = F.struct(begin.alias("start"), (stop - 1).alias("end"))
         return F.struct(stop.alias("at"), F.when(piece["own"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return views.select("conv_id", "speaker", "part", pieces.alias("pieces")).select(
+    return views.select("conv_id", "speaker", "part", pieces.alias("pieces"), F.size(F.filter("turns", lambda t: ~t["carried"])).alias("n_turns")).select(
         "conv_id", "speaker", "part",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        F.aggregate("pieces", start, add, lambda s: s["spans"]).alias("mask"), F.size("pieces").alias("n_turns"))
+        F.aggregate("pieces", start, add, lambda s: s["spans"]).alias("mask"), "n_turns")

@@ -86,3 +86,29 @@ def test_many_turns_without_a_number_follow_in_parts(spark):
     got = chat_perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {(r.conv_id, r.part) for r in got} == {(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (None, 0)}
     assert sum(r.n_turns for r in got) == 603
+
+
+def test_long_dialogues_keep_their_context(spark):
+    # Made-up turns: two speakers take turns, 600 in all.
+    rows = [(1, n, "ab"[n % 2], f"t{n}") for n in range(600)]
+    got = chat_perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for speaker in "ab":
+        parts = sorted((r for r in got if r.speaker == speaker), key=lambda r: r.part)
+        assert [r.n_turns for r in parts] == [256, 256, 88]
+        learned = [r.text[s.start:s.end] for r in parts for s in r.mask]
+        assert learned == [f"t{n}<|im_end|>" for n in range(600) if "ab"[n % 2] == speaker]
+        assert parts[1].text.startswith(f"<|im_start|>{'assistant' if speaker == 'a' else 'user name=a'}\nt192<|im_end|>")
+
+
+def test_names_stay_distinct(spark):
+    # Made-up names that differ only in signs that markers use.
+    names = ["a b", "a_b", "a|b", "a<b", "a\tb", "a%20b", "a  b"]
+    rows = [(1, n, name, "x") for n, name in enumerate([*names, "me"])]
+    got = chat_perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    text = got.where("speaker = 'me'").first().text
+    heads = [line.removeprefix("<|im_start|>user name=") for line in text.split("\n") if "user name=" in line]
+    assert len(set(heads)) == len(names) and not any(set(" <|>\t") & set(h) for h in heads)
+
+
+def test_no_turns_give_no_perspectives(spark):
+    assert not chat_perspectives.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string, part int")).count()
