@@ -2,13 +2,16 @@
 
 Vectors are cut in two halves, each quantised by its own centroids, so ``k`` centroids a half
 make ``k * k`` cells.  A query visits cells in the order of the summed distance of their two
-centroids, taken from a heap, until they hold a set share of all vectors; the vectors visited
-are ranked by their exact distance.  The share is the smallest that finds 97 % of the
-neighbours in a bounded sample, where they are known by brute force.
+centroids, taken from a heap, until they hold a set number of vectors; the vectors visited
+are ranked by their exact distance.  The number is the smallest that finds 97 % of the
+neighbours of some probes, which are known by brute force over the whole table.
+
+The number of cells grows with the table, so that the vectors visited needn't.  Cells with near centroids form groups of about
+equal size at every scale, and queries meet vectors by group: a vector is sent to one task, and a query to
+those of the groups it visits.  Large groups are split into blocks.
 
 Equal vectors share one entry of the index with their smallest ids, so a vector that
-makes up much of the table neither fills a cell nor is searched more than once.  Vectors and queries
-of a cell row meet in blocks of bounded size.
+makes up much of the table neither fills a cell nor is searched more than once.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from pyspark.sql.window import Window
 from clickguard.session import run_folder
 
 SAMPLE = 10_000
-ENTRIES_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 1024
-SAMPLE_RECALL = 0.97
+PROBES, PROBE_RECALL = 200, 0.97
+ENTRIES_PER_GROUP, MOST_GROUPS_A_HALF = 2048, 256
+ENTRIES_PER_BLOCK, QUERIES_PER_BLOCK = 8192, 4096
 
 
 def usable(vector: str) -> Column:
@@ -55,29 +59,29 @@ def _centroids(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _near_groups(centres: np.ndarray, count: int) -> np.ndarray:
+    """A number under ``count`` for each centroid, the same for near ones."""
+    count = min(count, len(centres))
+    return distances(centres, _centroids(centres, count)).argmin(axis=1) if count > 1 else np.zeros(len(centres), int)
+
+
 @dataclass
 class MultiIndex:
-    """Centroids of both halves, the vectors in each cell, and the share of vectors to visit."""
+    """Centroids of both halves and the groups they belong to, the vectors in each cell, and how many of them to visit."""
 
     left: np.ndarray
     right: np.ndarray
-    share: float
+    groups: int = 1
+    visits: int = 0
     counts: np.ndarray | None = None
 
+    def __post_init__(self):
+        self.left_group, self.right_group = _near_groups(self.left, self.groups), _near_groups(self.right, self.groups)
+
     @classmethod
-    def fit(cls, sample: np.ndarray, centroids: int, neighbours: int) -> "MultiIndex":
-        half = sample.shape[1] // 2
-        count = min(centroids, len(sample))
-        index = cls(_centroids(sample[:, :half], count), _centroids(sample[:, half:], count), 1.0)
-        probes = sample[:200]
-        nearest = np.argsort(distances(probes, sample), axis=1)[:, 1:neighbours + 1]
-        a, b = index.cells(sample)
-        to_left, to_right = index.halves(probes)
-        rank = np.argsort(np.argsort(to_left[:, a] + to_right[:, b], axis=1), axis=1)
-        if nearest.size:
-            needed = np.take_along_axis(rank, nearest, axis=1).ravel()
-            index.share = float(min(1.0, (np.quantile(needed, SAMPLE_RECALL) + neighbours) / len(sample)))
-        return index
+    def fit(cls, sample: np.ndarray, centroids: int, groups: int) -> "MultiIndex":
+        half, count = sample.shape[1] // 2, min(centroids, len(sample))
+        return cls(_centroids(sample[:, :half], count), _centroids(sample[:, half:], count), groups)
 
     def halves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.left.shape[1]
@@ -87,29 +91,67 @@ class MultiIndex:
         to_left, to_right = self.halves(vectors)
         return to_left.argmin(axis=1), to_right.argmin(axis=1)
 
-    def visit(self, to_left: np.ndarray, to_right: np.ndarray, least: int) -> list[tuple[int, float]]:
-        """Left centroids visited, each with the distance of the last right centroid visited along it."""
+    def group(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.left_group[a] * self.groups + self.right_group[b]
+
+    def needed(self, vector: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many vectors a query visits up to and with each of the given cells."""
+        to_left, to_right = self.halves(vector[None])
+        reach = to_left[0][:, None] + to_right[0]
+        return np.array([self.counts[reach <= limit].sum() for limit in reach[a, b]])
+
+    def visit(self, to_left: np.ndarray, to_right: np.ndarray, least: int) -> tuple[list[int], float]:
+        """The groups visited, and the summed distance of the last cell."""
         lefts, rights = np.argsort(to_left), np.argsort(to_right)
         near, far = to_left[lefts].tolist(), to_right[rights].tolist()
-        counts = self.counts[np.ix_(lefts, rights)]
-        wanted = max(least, self.share * counts.sum())
-        reached: dict[int, int] = {}
-        heap, seen = [(near[0] + far[0], 0, 0)], 0
+        wanted, seen, limit, groups = max(least, self.visits), 0, 0.0, set()
+        heap = [(near[0] + far[0], 0, 0)]
         while heap and seen < wanted:
-            _, i, j = heapq.heappop(heap)
-            seen += counts[i, j]
-            reached[i] = j
+            limit, i, j = heapq.heappop(heap)
+            a, b = lefts[i], rights[j]
+            if held := int(self.counts[a, b]):
+                seen += held
+                groups.add(int(self.group(a, b)))
             if j + 1 < len(far):
                 heapq.heappush(heap, (near[i] + far[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(near):
                 heapq.heappush(heap, (near[i + 1] + far[0], i + 1, 0))
-        return [(int(lefts[i]), far[j]) for i, j in reached.items()]
+        return sorted(groups), limit
 
 
 def _matrix(vectors) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def _smallest(near: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``count`` smallest finite numbers of each row, ties by id."""
+    if near.shape[1] > count:
+        last = np.partition(near, count - 1, axis=1)[:, count - 1:count]
+        rows, columns = np.nonzero((near <= last) & np.isfinite(near))
+    else:
+        rows, columns = np.nonzero(np.isfinite(near))
+    order = np.lexsort((ids[columns], near[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return rows[first], columns[first]
+
+
+def _visits_needed(cells: DataFrame, index: MultiIndex, ids: np.ndarray, probes: np.ndarray, neighbours: int) -> int:
+    """The vectors a query must visit to find ``PROBE_RECALL`` of its neighbours, by brute force for some probes."""
+    def nearest(batches):
+        for batch in batches:
+            held, entries = _matrix(batch["embedding"]), batch["entry"].to_numpy()
+            near = (probes ** 2).sum(axis=1)[:, None] + (held ** 2).sum(axis=1) - 2 * probes @ held.T
+            near[ids[:, None] == entries] = np.inf
+            rows, columns = _smallest(near, entries, neighbours)
+            yield pd.DataFrame({"probe": rows, "far": near[rows, columns], "a": batch["a"].to_numpy()[columns], "b": batch["b"].to_numpy()[columns]})
+
+    place = F.row_number().over(Window.partitionBy("probe").orderBy("far"))
+    found = cells.mapInPandas(nearest, "probe int, far double, a int, b int").withColumn("place", place).where(F.col("place") <= neighbours).toPandas()
+    needed = [index.needed(probes[probe], part["a"].to_numpy(), part["b"].to_numpy()) for probe, part in found.groupby("probe")]
+    return int(np.quantile(np.concatenate(needed), PROBE_RECALL)) if needed else 0
+
+
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: Column, neighbours: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest other vectors of each row where ``queries`` holds.
 
@@ -141,55 +183,67 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: Column, ne
 
     total = entries.count()
     part = F.pmod(F.xxhash64("entry"), F.lit(1 << 20)) < min(1.0, SAMPLE / total) * (1 << 20)
-    sample = _matrix(entries.where(part).select("embedding").toPandas()["embedding"]) if total > 1 else None
-    if sample is None or length.n < 2 or len(sample) < 2:
-        index = MultiIndex(np.zeros((1, length.n // 2)), np.zeros((1, length.n - length.n // 2)), 1.0)
+    sample = entries.where(part).select("entry", "embedding").toPandas()
+    if length.n < 2 or len(sample) < 2:
+        index = MultiIndex(np.zeros((1, length.n // 2)), np.zeros((1, length.n - length.n // 2)))
     else:
-        index = MultiIndex.fit(sample, int(np.clip(2 ** round(np.log2(total ** 0.5 / 4)), 2, 1024)), neighbours)
+        groups = int(np.clip((total / ENTRIES_PER_GROUP) ** 0.5, 1, MOST_GROUPS_A_HALF))
+        index = MultiIndex.fit(_matrix(sample["embedding"]), int(np.clip(2 ** round(np.log2(total ** 0.5 / 4)), 2, 1024)), groups)
 
     def place(batches):
         for batch in batches:
             a, b = index.cells(_matrix(batch["embedding"]))
-            yield batch.assign(a=a, b=b)
+            yield batch.assign(a=a, b=b, group=index.group(a, b))
 
-    entries.select("entry", "embedding").mapInPandas(place, "entry long, embedding array<float>, a int, b int") \
+    entries.select("entry", "embedding").mapInPandas(place, "entry long, embedding array<float>, a int, b int, group int") \
         .write.parquet(f"{folder}/cells")
     cells = spark.read.parquet(f"{folder}/cells")
     index.counts = np.zeros((len(index.left), len(index.right)), np.int64)
     for cell in cells.groupBy("a", "b").count().collect():
         index.counts[cell.a, cell.b] = cell["count"]
-
-    wanted = asked.select(F.col("query").alias("entry")).distinct()
-    entry_blocks = 1 + int(index.counts.sum(axis=1).max()) // ENTRIES_PER_BLOCK
-    query_blocks = 1 + wanted.count() // QUERIES_PER_BLOCK
+    if index.counts.size > 1:
+        index.visits = _visits_needed(cells, index, sample["entry"].to_numpy()[:PROBES], _matrix(sample["embedding"][:PROBES]), neighbours)
 
     def probe(batches):
         for batch in batches:
-            halves = index.halves(_matrix(batch["embedding"]))
-            found = [index.visit(x, y, kept) for x, y in zip(*halves)]
-            out = batch.loc[batch.index.repeat([len(f) for f in found])]
-            yield out.assign(a=[a for f in found for a, _ in f], limit=[d for f in found for _, d in f])
+            found = [index.visit(x, y, kept) for x, y in zip(*index.halves(_matrix(batch["embedding"])))]
+            out = batch.loc[batch.index.repeat([len(groups) for groups, _ in found])]
+            yield out.assign(group=[g for groups, _ in found for g in groups], limit=[limit for groups, limit in found for _ in groups])
 
     def rank(key, queries, entries):
-        out = []
-        if len(queries) and len(entries):
-            asked, held, ids = _matrix(queries["embedding"]), _matrix(entries["embedding"]), entries["entry"].to_numpy()
+        out = [pd.DataFrame({"query": [], "entry": [], "score": []}, dtype=float)]
+        if not len(entries):
+            return out[0]
+        held, ids = _matrix(entries["embedding"]), entries["entry"].to_numpy()
+        for start in range(0, len(queries), 256):
+            part = queries[start:start + 256]
+            asked = _matrix(part["embedding"])
+            to_left, to_right = index.halves(asked)
             near = distances(asked, held)
-            near[index.halves(asked)[1][:, entries["b"]] > queries["limit"].to_numpy()[:, None]] = np.inf
-            for query, row in zip(queries["entry"], near):
-                best = np.lexsort((ids, row))[:kept]
-                best = best[np.isfinite(row[best])]
-                out.append(pd.DataFrame({"query": query, "entry": ids[best], "score": np.sqrt(row[best])}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "entry": [], "score": []})
-
-    def blocks(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    probes = cells.join(wanted, "entry", "left_semi").select("entry", "embedding") \
-        .mapInPandas(probe, "entry long, embedding array<float>, a int, limit double") \
-        .withColumn("q", F.pmod(F.xxhash64("entry"), F.lit(query_blocks)).cast("int")).withColumn("e", blocks(entry_blocks))
-    held = cells.withColumn("e", F.pmod(F.xxhash64("entry"), F.lit(entry_blocks)).cast("int")).withColumn("q", blocks(query_blocks))
-    found = probes.groupBy("a", "e", "q").cogroup(held.groupBy("a", "e", "q")) \
+            near[to_left[:, entries["a"]] + to_right[:, entries["b"]] > part["limit"].to_numpy()[:, None]] = np.inf
+            rows, columns = _smallest(near, ids, kept)
+            out.append(pd.DataFrame({"query": part["entry"].to_numpy()[rows], "entry": ids[columns], "score": np.sqrt(near[rows, columns])}))
+        return pd.concat(out[1:] or out)
+
+    wanted = asked.select(F.col("query").alias("entry")).distinct()
+    cells.join(wanted, "entry", "left_semi").select("entry", "embedding") \
+        .mapInPandas(probe, "entry long, embedding array<float>, group int, limit double").write.parquet(f"{folder}/probes")
+    probes = spark.read.parquet(f"{folder}/probes")
+
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("group").agg((1 + F.floor(F.count("*") / size)).cast("int").alias(name))
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("entry"), F.col(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # At most MOST_GROUPS_A_HALF ** 2 rows.
+    split = F.broadcast(blocks(cells, ENTRIES_PER_BLOCK, "es").join(blocks(probes, QUERIES_PER_BLOCK, "qs"), "group"))
+    queries = probes.join(split, "group").withColumn("q", block("qs")).withColumn("e", each("es")).drop("es", "qs")
+    held = cells.join(split, "group").withColumn("e", block("es")).withColumn("q", each("qs")).drop("es", "qs")
+    found = queries.groupBy("group", "e", "q").cogroup(held.groupBy("group", "e", "q")) \
         .applyInPandas(rank, "query long, entry long, score double")
     best = Window.partitionBy("query").orderBy("score", "entry")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= kept) \

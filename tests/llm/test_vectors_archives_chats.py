@@ -112,3 +112,35 @@ def test_names_stay_distinct(spark):
 
 def test_no_turns_give_no_perspectives(spark):
     assert not chat_perspectives.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string, part int")).count()
+
+
+def test_many_groups_and_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "ENTRIES_PER_GROUP", 100)
+    monkeypatch.setattr(vector_search, "ENTRIES_PER_BLOCK", 30)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 5)
+    rng = np.random.default_rng(4)
+    data = (rng.normal(size=(40, 8))[rng.integers(40, size=3000)] + rng.normal(size=(3000, 8)) * 0.1).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    got = vector_search.nearest_vectors(spark, table, F.col("vec_id") % 20 == 0).toPandas()
+    assert len(got) == 1500 and not got.duplicated(["query_id", "vec_id"]).any()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        far = ((data.astype(float) - data[query].astype(float)) ** 2).sum(axis=1)
+        far[query] = np.inf
+        hits += len(set(found.vec_id) & set(np.argsort(far)[:10]))
+    assert hits >= 0.9 * 1500
+
+
+def test_visits_stay_few_where_vectors_form_clusters():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(64, 8))
+    data = centres[rng.integers(64, size=20_000)] + rng.normal(size=(20_000, 8)) * 0.05
+    index = vector_search.MultiIndex.fit(data[:5000], 32, 3)
+    a, b = index.cells(data)
+    index.counts = np.zeros((32, 32), np.int64)
+    np.add.at(index.counts, (a, b), 1)
+    index.visits = 500
+    groups, limit = index.visit(*(x[0] for x in index.halves(data[:1])), 11)
+    to_left, to_right = index.halves(data[:1])
+    visited = (to_left[0][a] + to_right[0][b]) <= limit
+    assert 500 <= visited.sum() < 3000 and set(index.group(a, b)[visited]) == set(groups)
