@@ -123,17 +123,23 @@ def _matrix(vectors) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def _smallest(near: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``count`` smallest finite numbers of each row, ties by id."""
-    if near.shape[1] > count:
-        last = np.partition(near, count - 1, axis=1)[:, count - 1:count]
-        rows, columns = np.nonzero((near <= last) & np.isfinite(near))
-    else:
-        rows, columns = np.nonzero(np.isfinite(near))
-    order = np.lexsort((ids[columns], near[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
+def _nearest_pairs(asked: np.ndarray, held: np.ndarray, unseen: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and squared distance of the ``count`` nearest of ``held`` to each row of ``asked``, but for ``unseen`` pairs.
+
+    A matrix product gives all distances up to rounding; only pairs that may be among the nearest are then computed exactly.
+    """
+    sizes = (asked ** 2).sum(axis=1)[:, None] + (held ** 2).sum(axis=1)
+    rough = sizes - 2 * asked @ held.T
+    rough[unseen] = np.inf
+    last = np.partition(rough, count - 1, axis=1)[:, count - 1:count] if rough.shape[1] > count else np.inf
+    rows, columns = np.nonzero((rough <= last + 1e-9 * sizes.max()) & np.isfinite(rough))
+    exact = np.zeros(len(rows))
+    for x, y in zip(asked.T, held.T):
+        exact += (x[rows] - y[columns]) ** 2
+    order = np.lexsort((ids[columns], exact, rows))
+    rows, columns, exact = rows[order], columns[order], exact[order]
     first = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    return rows[first], columns[first]
+    return rows[first], columns[first], exact[first]
 
 
 def _visits_needed(cells: DataFrame, index: MultiIndex, ids: np.ndarray, probes: np.ndarray, neighbours: int) -> int:
@@ -141,10 +147,8 @@ def _visits_needed(cells: DataFrame, index: MultiIndex, ids: np.ndarray, probes:
     def nearest(batches):
         for batch in batches:
             held, entries = _matrix(batch["embedding"]), batch["entry"].to_numpy()
-            near = (probes ** 2).sum(axis=1)[:, None] + (held ** 2).sum(axis=1) - 2 * probes @ held.T
-            near[ids[:, None] == entries] = np.inf
-            rows, columns = _smallest(near, entries, neighbours)
-            yield pd.DataFrame({"probe": rows, "far": near[rows, columns], "a": batch["a"].to_numpy()[columns], "b": batch["b"].to_numpy()[columns]})
+            rows, columns, near = _nearest_pairs(probes, held, ids[:, None] == entries, entries, neighbours)
+            yield pd.DataFrame({"probe": rows, "far": near, "a": batch["a"].to_numpy()[columns], "b": batch["b"].to_numpy()[columns]})
 
     place = F.row_number().over(Window.partitionBy("probe").orderBy("far"))
     found = cells.mapInPandas(nearest, "probe int, far double, a int, b int").withColumn("place", place).where(F.col("place") <= neighbours).toPandas()
@@ -219,10 +223,9 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: Column, ne
             part = queries[start:start + 256]
             asked = _matrix(part["embedding"])
             to_left, to_right = index.halves(asked)
-            near = distances(asked, held)
-            near[to_left[:, entries["a"]] + to_right[:, entries["b"]] > part["limit"].to_numpy()[:, None]] = np.inf
-            rows, columns = _smallest(near, ids, kept)
-            out.append(pd.DataFrame({"query": part["entry"].to_numpy()[rows], "entry": ids[columns], "score": np.sqrt(near[rows, columns])}))
+            unseen = to_left[:, entries["a"]] + to_right[:, entries["b"]] > part["limit"].to_numpy()[:, None]
+            rows, columns, near = _nearest_pairs(asked, held, unseen, ids, kept)
+            out.append(pd.DataFrame({"query": part["entry"].to_numpy()[rows], "entry": ids[columns], "score": np.sqrt(near)}))
         return pd.concat(out[1:] or out)
 
     wanted = asked.select(F.col("query").alias("entry")).distinct()
