@@ -45,19 +45,21 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
     of their own, after the others.  Further columns of ``turns`` are ignored; an empty table gives an empty result.
     """
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |")
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), said.alias("text")).distinct()
-    rows = rows.withColumn("part", F.floor(F.col("turn") / TURNS_PER_PART))
-    ends = rows.groupBy(F.col("conv_id").alias("c")).agg(F.coalesce(F.max("part"), F.lit(0)).alias("last"), F.count_if(F.col("turn").isNull()).alias("loose")) \
-        .where("loose > 0")
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), said.alias("text"))
+    numbered = rows.where("turn is not null").withColumn("part", F.floor(F.col("turn") / TURNS_PER_PART))
+    loose = rows.where("turn is null").distinct()
+    counts = loose.groupBy(F.col("conv_id").alias("c")).agg(F.count("*").alias("loose"))
+    lasts = numbered.groupBy(F.col("conv_id").alias("d")).agg(F.max("part").alias("last"))
+    ends = counts.join(lasts, F.col("c").eqNullSafe(F.col("d")), "left").select("c", "loose", F.coalesce("last", F.lit(0)).alias("last"))
     own = F.col("last") + 1 + F.pmod(F.xxhash64("role", "text"), F.ceil(F.col("loose") / TURNS_PER_PART))
-    loose = rows.where("turn is null").join(ends, F.col("conv_id").eqNullSafe(F.col("c"))) \
-        .withColumn("part", F.when(F.col("loose") > TURNS_PER_PART, own).otherwise(F.col("last"))).select(rows.columns)
-    rows = rows.where("turn is not null").unionByName(loose)
+    loose = loose.join(ends, F.col("conv_id").eqNullSafe(F.col("c"))) \
+        .withColumn("part", F.when(F.col("loose") > TURNS_PER_PART, own).otherwise(F.col("last"))).select(numbered.columns)
+    rows = numbered.unionByName(loose)
     carries = F.col("turn").isNotNull() & (F.pmod("turn", F.lit(TURNS_PER_PART)) >= TURNS_PER_PART - CARRIED_TURNS)
     places = F.when(carries, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     order = F.struct(F.col("turn").isNull().alias("loose"), "turn", "role", "text", (F.col("ahead") == 1).alias("carried"))
     parts = rows.withColumn("ahead", F.explode(places)).groupBy("conv_id", (F.col("part") + F.col("ahead")).alias("part")) \
-        .agg(F.array_sort(F.collect_list(order)).alias("turns")).where(F.exists("turns", lambda t: ~t["carried"]))
+        .agg(F.array_sort(F.collect_set(order)).alias("turns")).where(F.exists("turns", lambda t: ~t["carried"]))
     speakers = rows.where(~F.col("role").isin(*narrators)).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
 
