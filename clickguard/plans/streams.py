@@ -282,7 +282,7 @@ def attention_tracker_publish_job(spark: SparkSession, folder: str) -> DataFrame
 
 def _replay_topic(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery], hours: int = 24) -> None:
     """Replay the topic in order of broker time, some hours at a time; no minute is divided."""
-    rows = read_table(spark, folder, "product_messages").select("partition", "offset", "timestamp", "key", "value")
+    rows = read_table(spark, folder, "product_messages").select("offset", "partition", "timestamp", "key", "value")
     replay_in_steps(rows, F.floor(F.unix_seconds("timestamp") / (3600 * hours)), path, start)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +40,8 @@ from clickguard.streaming.state import (
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 #: Streams exclude before they count, since blocked visits must not move the watermark; so a hot name is salted.
 SALT_BUCKETS = 16
+#: Products and users share keyed state in so many groups: a call of a Python state function costs far more than a row.
+STATE_GROUPS = 128
 #: Timers and large state need this store.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ARCHIVE = "digest string, partition int, offset long, goodID string, browNum double, stayTime double, isColl double, buyNum double, times timestamp"
@@ -64,6 +66,11 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None, name
     return writer.format(sink).option("path", path).start()
 
 
+def _state_group(*columns: str) -> Column:
+    """The number of the state group of a product or user."""
+    return F.pmod(F.xxhash64(*columns), F.lit(STATE_GROUPS)).cast("int").alias("part")
+
+
 def _as_of_now(names: DataFrame) -> DataFrame:
     """A list as it stands, written to a folder of its own, which later changes of its source do not reach."""
     path = run_folder(names.sparkSession, "start_lists")
@@ -296,7 +303,7 @@ def attention_curve(records: DataFrame, out: str, checkpoint: str, length: str =
         raise ValueError("length and memory must be multiples of slide")
     panes = _scored(records, on_error).select("goodID", F.floor(F.unix_micros("times") / step).alias("pane"), "rank") \
         .mapInPandas(combine_panes, PANES)
-    windows = panes.groupBy("goodID").applyInPandasWithState(
+    windows = panes.select(_state_group("goodID"), "*").groupBy("part").applyInPandasWithState(
         pane_ring(duration_us(length) // step, duration_us(memory) // step), WINDOW_ROWS, RING_STATE, "update", "NoTimeout")
     start = F.col("first") * step
     flat = windows.select(F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + duration_us(length)).alias("window_end"),

@@ -3,6 +3,7 @@
 Spark's sliding ``window`` copies each event to every window that holds it, and keeps each window for good.
 Here an event is added once, to the sum of its pane, and a window is the sum of the panes in it.
 Panes older than the ring are forgotten, so a product's state has a fixed size however long the stream runs.
+A key of the state is a group of products, whose windows are computed together.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 import pandas as pd
 
 PANES = "goodID string, pane long, sum double, n long"
-RING_STATE = "panes array<long>, sums array<double>, counts array<long>"
+RING_STATE = "goodIDs array<string>, panes array<long>, sums array<double>, counts array<long>"
 WINDOW_ROWS = "goodID string, first long, avg double, sum double"
 
 
@@ -26,27 +27,34 @@ def combine_panes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def pane_ring(length: int, memory: int):
-    """The state function for ``groupBy("goodID").applyInPandasWithState``: the windows that new events change.
+    """The state function for ``applyInPandasWithState`` over groups of products: the windows that new events change.
 
     A window has ``length`` panes and moves on by one.  An event counts if its pane is less than ``memory`` panes before the
     product's latest one of earlier batches; an older one is dropped, since its windows are no longer whole.
     """
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        panes, sums, counts = state.get if state.exists else ([], [], [])
-        held = pd.DataFrame({"sum": np.array(sums, float), "n": np.array(counts, np.int64)}, index=np.array(panes, np.int64))
-        oldest = held.index.max() - memory if len(held) else None
-        changed = np.zeros(0, np.int64)
-        for chunk in chunks:
-            new = chunk.groupby("pane")[["sum", "n"]].sum()
-            new = new if oldest is None else new[new.index > oldest]
-            held, changed = held.add(new, fill_value=0), np.union1d(changed, new.index)
-        if not len(changed):
+        goods, panes, sums, counts = state.get if state.exists else ([], [], [], [])
+        held = pd.DataFrame({"goodID": np.array(goods, object), "pane": np.array(panes, np.int64), "sum": np.array(sums, float),
+                             "n": np.array(counts, np.int64), "new": 0})
+        new = pd.concat(list(chunks))[["goodID", "pane", "sum", "n"]].assign(new=1)
+        if len(held):
+            new = new[~(new["pane"] <= new["goodID"].map(held.groupby("goodID")["pane"].max()) - memory)]
+        if not len(new):
             return
-        firsts = np.unique(changed[:, None] - np.arange(length))
-        windows = sum(held.reindex(firsts + k, fill_value=0).to_numpy(float) for k in range(length))
+        held = (pd.concat([held, new]) if len(held) else new).groupby(["goodID", "pane"])[["sum", "n", "new"]].sum().reset_index()
+        # Each product has a stretch of whole numbers, one for each pane, with room for the windows at both ends.
+        product, names = pd.factorize(held["goodID"])
+        base, width = held["pane"].min() - length, held["pane"].max() - held["pane"].min() + 2 * length + 1
+        places = product * width + (held["pane"].to_numpy() - base)
+        firsts = np.unique(places[held["new"] > 0][:, None] - np.arange(length))
+        values, windows = held[["sum", "n"]].to_numpy(float), np.zeros((len(firsts), 2))
+        for k in range(length):
+            at = np.minimum(np.searchsorted(places, firsts + k), len(places) - 1)
+            windows += np.where((places[at] == firsts + k)[:, None], values[at], 0)
         # The oldest event still to come changes windows that reach back by up to a window's length.
-        held = held[held.index > held.index.max() - memory - length + 1]
-        state.update((held.index.tolist(), held["sum"].tolist(), held["n"].astype(int).tolist()))
-        yield pd.DataFrame({"goodID": key[0], "first": firsts, "avg": windows[:, 0] / windows[:, 1], "sum": windows[:, 0]})
+        held = held[held["pane"] > held.groupby("goodID")["pane"].transform("max") - memory - length + 1]
+        state.update(tuple(held[c].tolist() for c in ("goodID", "pane", "sum", "n")))
+        yield pd.DataFrame({"goodID": np.asarray(names)[firsts // width], "first": firsts % width + base,
+                            "avg": windows[:, 0] / windows[:, 1], "sum": windows[:, 0]})
 
     return update

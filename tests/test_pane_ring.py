@@ -45,3 +45,19 @@ def test_events_older_than_the_ring_change_nothing():
     kept, _ = run([[(100, 1.0)], [(40, 5.0), (41, 2.0)]])
     assert kept == {**brute_force([(100, 1.0)]), **brute_force([(41, 2.0)])}
     assert run([[(100, 1.0)], [(40, 5.0)]])[0] == brute_force([(100, 1.0)])
+
+
+def test_products_of_one_group_keep_their_own_windows():
+    draw = random.Random(5)
+    events = [(draw.choice("abc"), i // 3 - draw.randrange(9), draw.uniform(-3, 9)) for i in range(300)]
+    state, latest, calls = SimpleNamespace(exists=False, get=None), {}, 0
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    for i in range(0, 300, 100):
+        rows = pd.DataFrame(events[i:i + 100], columns=["goodID", "pane", "rank"])
+        for out in pane_ring(5, 60)((7,), combine_panes(iter([rows])), state):
+            latest |= {(r.goodID, r.first): (r.avg, r.sum) for r in out.itertuples(index=False)}
+            calls += 1
+    want = {(g, first): pair for g in "abc" for first, pair in brute_force([e[1:] for e in events if e[0] == g]).items()}
+    assert calls == 3 and latest.keys() == want.keys()
+    for window, pair in want.items():
+        assert latest[window] == pytest.approx(pair, abs=1e-9)
