@@ -9,7 +9,7 @@ functions take a fresh run folder each time.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,6 @@ TO_END = {"availableNow": True}
 # Files per micro-batch when a table is replayed into a job that drops nothing for lateness:
 # bounds the batch size for tables of many files; a one-file table is one batch.
 REPLAY_FILES_PER_TRIGGER = 256
-# Micro-batches of a replay in order of arrival, where a late line may come after its window has closed.
-ARRIVAL_STEPS = 8
 # Time covered by a step of a replay of lines; most late ones then still meet an open window, but not all.
 REPLAY_HOURS = 12
 
@@ -67,22 +65,6 @@ def catch_up(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _arrivals(spark: SparkSession, folder: str, path: str, table: str, place: Column) -> Iterator[DataFrame]:
-    """The ``value, timestamp`` of a table as a stream that grows in order of arrival.
-
-    The rows are laid down in ``path`` in equal ranges of ``place``, one range before each turn.  Run the job once per turn on one checkpoint:
-    every range is then one micro-batch, however many files the table or the range has.
-    """
-    rows = read_table(spark, folder, table).select("value", "timestamp", place.alias("place"))
-    first, last = rows.agg(F.min("place"), F.max("place")).first()
-    width = ((last or 0) - (first or 0)) // ARRIVAL_STEPS + 1
-    for step in range(ARRIVAL_STEPS):
-        low = (first or 0) + step * width
-        part = rows.where((F.col("place") >= low) & (F.col("place") < low + width)).select("value", "timestamp")
-        part.write.parquet(f"{path}/step={step}")
-        yield spark.readStream.schema(part.schema).option("recursiveFileLookup", "true").parquet(path)
-
-
 def _replay_lines(spark: SparkSession, folder: str, path: str, start: Callable[[DataFrame], list | StreamingQuery],
                  hours: int = REPLAY_HOURS) -> None:
     """Replay ``visit_lines`` in order of its sequence number, in as many equal steps as it covers spans of ``hours``."""
@@ -274,9 +256,8 @@ def attention_tracker_publish_job(spark: SparkSession, folder: str) -> DataFrame
     """A JSON message for each product and minute with its records, from state with a 5-minute timeout."""
     ship_package(spark)
     run = run_folder(spark, "attention_tracker_publish_job")
-    minute = F.floor(F.unix_seconds("timestamp") / 60)
-    for records in _arrivals(spark, folder, f"{run}/arrivals", "product_messages", minute):
-        finish(jobs.publish_attention_by_minute(records, f"{run}/checkpoint", path=f"{run}/topic", trigger=TO_END))
+    _replay_topic(spark, folder, f"{run}/arrivals",
+                  lambda records: jobs.publish_attention_by_minute(records, f"{run}/checkpoint", path=f"{run}/topic"))
     return sinks.all_rows(spark, f"{run}/topic").drop(sinks.EPOCH)
 
 

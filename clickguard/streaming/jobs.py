@@ -364,11 +364,11 @@ def publish_attention_by_minute(records: DataFrame, checkpoint: str, servers: st
     """
     events = parsing.parse_product_events(records, keep=("timestamp",), on_error=on_error)
     minute = F.floor(F.unix_seconds("timestamp") / 60).alias("minute")
-    scored = attention.score(events, keep=("timestamp",)).select("goodID", minute, "rank", "times")
-    tracked = scored.mapInPandas(combine_batches, "goodID string, minute long, rank double, times timestamp") \
-        .groupBy("goodID").applyInPandasWithState(minute_tracker(timeout_minutes), MINUTE_OUTPUT_SCHEMA,
+    scored = attention.score(events, keep=("timestamp",)).select("goodID", minute, "rank", F.unix_micros("times").alias("times"))
+    tracked = scored.mapInPandas(combine_batches, "goodID string, minute long, rank double, times long") \
+        .select(_state_group("goodID"), "*").groupBy("part").applyInPandasWithState(minute_tracker(timeout_minutes), MINUTE_OUTPUT_SCHEMA,
                                                   MINUTE_STATE_SCHEMA, "update", "NoTimeout")
-    states = tracked.withColumn("batch_start", F.timestamp_seconds(F.col("minute") * 60))
+    states = tracked.withColumn("batch_start", F.timestamp_seconds(F.col("minute") * 60)).withColumn("times", F.timestamp_micros("times"))
     messages = attention.state_messages(states, None if servers else "batch_start", f"{timeout_minutes} minutes")
     return sinks.topic_writer(messages, checkpoint, servers, topic, path, "update", trigger)
 

@@ -29,8 +29,8 @@ import pandas as pd
 OUTPUT_SCHEMA = "nowData double, total double, goodID string, times timestamp"
 PARTIAL_SCHEMA = "goodID string, rank double, times timestamp"
 STATE_SCHEMA = "total double, times timestamp, deadline long"
-MINUTE_OUTPUT_SCHEMA = f"minute long, {OUTPUT_SCHEMA}"
-MINUTE_STATE_SCHEMA = "total double, times timestamp, start long, kept boolean"
+MINUTE_OUTPUT_SCHEMA = "minute long, nowData double, total double, goodID string, times long"
+MINUTE_STATE_SCHEMA = "goodIDs array<string>, totals array<double>, times array<long>, starts array<long>, kept array<boolean>"
 EXPIRY_POLICIES = ("first_batch", "lifetime", "none")
 
 
@@ -60,25 +60,25 @@ def minute_tracker(timeout: int):
 
     Follows the ``"first_batch"`` policy: a product with no events in the ``timeout`` minutes after
     its first one starts anew; one seen again in time is kept for good.  Minutes must arrive
-    in order; one split over two micro-batches gives a row for each part.
+    in order; one split over two micro-batches gives a row for each part.  The key is a product, or a group of
+    products if rows have a ``goodID``.
     """
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        minutes: dict = {}
-        for chunk in chunks:
-            for minute, rank, seen in zip(chunk["minute"], chunk["rank"], chunk["times"]):
-                now, first = minutes.get(minute, (0.0, seen))
-                minutes[minute] = now + rank, min(first, seen)
-        total, times, start, kept = state.get if state.exists else (0.0, None, None, False)
-        rows = []
-        for minute, (now, seen) in sorted(minutes.items()):
+        rows = pd.concat(list(chunks))
+        if "goodID" not in rows:
+            rows = rows.assign(goodID=key[0])
+        rows = rows.groupby(["goodID", "minute"]).agg(rank=("rank", "sum"), times=("times", "min")).reset_index()
+        held = {good: rest for good, *rest in zip(*state.get)} if state.exists else {}
+        out = []
+        for good, minute, now, seen in zip(*(rows[c].tolist() for c in ("goodID", "minute", "rank", "times"))):
+            total, times, start, kept = held.get(good, (0.0, None, None, False))
             if start is None or (not kept and minute > start + timeout):
                 total, times, start = 0.0, seen, minute
-            total, kept = total + now, kept or minute > start
-            rows.append((minute, now, total, key[0], times))
-        state.update((float(total), times, int(start), bool(kept)))
-        out = pd.DataFrame(rows, columns=["minute", "nowData", "total", "goodID", "times"])
-        yield out.astype({"times": "datetime64[us]"})
+            held[good] = total, times, start, kept = total + now, times, start, kept or minute > start
+            out.append((minute, now, total, good, times))
+        state.update(tuple(map(list, zip(*((good, *rest) for good, rest in held.items())))))
+        yield pd.DataFrame(out, columns=["minute", "nowData", "total", "goodID", "times"])
 
     return track
 

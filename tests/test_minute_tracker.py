@@ -45,3 +45,14 @@ def test_state_restarts_only_without_events_in_time(minutes, totals):
         rows = pd.DataFrame({"minute": [minute], "rank": [1.0], "times": [pd.Timestamp("2024-01-01")]})
         got += [t for out in minute_tracker(5)(("a",), iter([rows]), state) for t in out["total"]]
     assert got == totals
+
+
+def test_products_of_one_group_keep_their_own_states():
+    """Products and minutes are made up for the test."""
+    state = SimpleNamespace(exists=False, get=None)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    got = []
+    for minutes in ({"a": 0, "b": 0}, {"a": 5, "b": 6}, {"a": 50, "b": 90}):
+        rows = pd.DataFrame({"goodID": list(minutes), "minute": list(minutes.values()), "rank": 1.0, "times": 7})
+        got += [(r.goodID, r.total) for out in minute_tracker(5)((3,), iter([rows]), state) for r in out.itertuples()]
+    assert got == [("a", 1), ("b", 1), ("a", 2), ("b", 1), ("a", 3), ("b", 1)]
