@@ -337,11 +337,12 @@ def track_attention(records: DataFrame, out: str | None, checkpoint: str, timeou
 
 
 def _tracked(records: DataFrame, timeout: str, expiry: str, output_mode: str, on_error: str) -> DataFrame:
-    scored = _scored(records, on_error).select("goodID", "rank", "times")
+    scored = _scored(records, on_error).select("goodID", "rank", F.unix_micros("times").alias("times"))
     combined = scored.mapInPandas(combine_batches, PARTIAL_SCHEMA)
     conf = "NoTimeout" if expiry == "none" else "ProcessingTimeTimeout"
-    return combined.groupBy("goodID").applyInPandasWithState(
+    tracked = combined.select(_state_group("goodID"), "*").groupBy("part").applyInPandasWithState(
         tracker(duration_ms(timeout), expiry), OUTPUT_SCHEMA, STATE_SCHEMA, output_mode, conf)
+    return tracked.withColumn("times", F.timestamp_micros("times"))
 
 
 def publish_tracked_attention(records: DataFrame, checkpoint: str, servers: str | None = None,

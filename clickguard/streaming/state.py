@@ -7,17 +7,17 @@ earlier events arrive later.
 
 Expiry policies (processing time):
 
-* ``"first_batch"`` arms the timeout only when the state is created.  Spark clears a
-  timeout that a call does not set again, so a product seen in a later batch keeps its
-  state for good; one seen in a single batch expires ``timeout`` after it.
+* ``"first_batch"`` sets a deadline only when the state is created, and clears it when the
+  product is seen in a later batch, which then keeps its state for good; one seen in a
+  single batch expires ``timeout`` after it.
 * ``"lifetime"`` keeps a deadline of first sight plus ``timeout`` and re-arms to it on
-  every call; at the deadline the state is dropped and the running total restarts.
+  it; at the deadline the state is dropped and the running total restarts.
 * ``"none"`` never expires state.
 
 An expired product emits ``(0.0, 0.0, goodID, null)`` and loses its state.  Rows are
-combined per product before the shuffle (``combine_batches``), and each group's rows
-arrive as a stream of Arrow chunks that are folded one at a time, so a hot product never
-has to fit in memory at once.
+combined per product before the shuffle (``combine_batches``), so a hot product reaches its
+state with few rows.  A key of the state is a group of products, which times out at the
+earliest deadline among them.
 """
 
 from __future__ import annotations
@@ -26,19 +26,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-OUTPUT_SCHEMA = "nowData double, total double, goodID string, times timestamp"
-PARTIAL_SCHEMA = "goodID string, rank double, times timestamp"
-STATE_SCHEMA = "total double, times timestamp, deadline long"
+OUTPUT_SCHEMA = "nowData double, total double, goodID string, times long"
+PARTIAL_SCHEMA = "goodID string, rank double, times long"
+STATE_SCHEMA = "goodIDs array<string>, totals array<double>, times array<long>, deadlines array<long>"
 MINUTE_OUTPUT_SCHEMA = "minute long, nowData double, total double, goodID string, times long"
 MINUTE_STATE_SCHEMA = "goodIDs array<string>, totals array<double>, times array<long>, starts array<long>, kept array<boolean>"
 EXPIRY_POLICIES = ("first_batch", "lifetime", "none")
 
 
-def _row(now: float, total: float, good_id: str, times) -> pd.DataFrame:
-    return pd.DataFrame({"nowData": [float(now)], "total": [float(total)], "goodID": [good_id],
-                         "times": pd.Series([times], dtype="datetime64[us]")})
-
-
 def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map-side combine for ``mapInPandas``: per Arrow batch, one row per product with the
     summed rank and the earliest time.
@@ -84,37 +79,34 @@ def minute_tracker(timeout: int):
 
 
 def tracker(timeout_ms: int, expiry: str = "first_batch"):
-    """The state function for ``groupBy("goodID").applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState`` over groups of products."""
     if expiry not in EXPIRY_POLICIES:
         raise ValueError(f"expiry must be one of {EXPIRY_POLICIES}")
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        good_id = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            yield _row(0.0, 0.0, good_id, pd.NaT)
-            return
-        batch_sum, first = 0.0, pd.NaT
-        for chunk in chunks:
-            batch_sum += float(chunk["rank"].sum())
-            low = chunk["times"].min()
-            if pd.notna(low) and (pd.isna(first) or low < first):
-                first = low
-        now_ms = state.getCurrentProcessingTimeMs()
-        fresh = not state.exists
-        if not fresh:
-            total, times, deadline = state.get
-            if expiry == "lifetime" and now_ms >= deadline:
-                fresh = True
-        if fresh:
-            total, times, deadline = batch_sum, first, now_ms + timeout_ms
+        held = {good: tuple(rest) for good, *rest in zip(*state.get)} if state.exists else {}
+        now_ms, out = state.getCurrentProcessingTimeMs(), []
+        if not state.hasTimedOut:
+            rows = pd.concat(list(chunks)).groupby("goodID").agg(rank=("rank", "sum"), times=("times", "min")).reset_index()
+            for good, now, first in zip(*(rows[c].tolist() for c in ("goodID", "rank", "times"))):
+                total, times, deadline = held.get(good, (0.0, None, None))
+                if good not in held or (expiry == "lifetime" and now_ms >= deadline):
+                    total, times, deadline = 0.0, first, None if expiry == "none" else now_ms + timeout_ms
+                elif expiry == "first_batch":
+                    deadline = None
+                held[good] = total + now, times, deadline
+                out.append((now, total + now, good, times))
+        for good in [good for good, (_, _, deadline) in held.items() if deadline is not None and deadline <= now_ms]:
+            del held[good]
+            out.append((0.0, 0.0, good, None))
+        if held:
+            state.update(tuple(map(list, zip(*((good, *rest) for good, rest in held.items())))))
         else:
-            total = total + batch_sum
-        state.update((total, None if pd.isna(times) else times, deadline))
-        if expiry == "lifetime":
-            state.setTimeoutDuration(max(deadline - now_ms, 1))
-        elif expiry == "first_batch" and fresh:
-            state.setTimeoutDuration(timeout_ms)
-        yield _row(batch_sum, total, good_id, times)
+            state.remove()
+        deadlines = [deadline for _, _, deadline in held.values() if deadline is not None]
+        if deadlines:
+            state.setTimeoutDuration(max(min(deadlines) - now_ms, 1))
+        yield pd.DataFrame(out, columns=["nowData", "total", "goodID", "times"]).astype(
+            {"nowData": float, "total": float, "goodID": object, "times": "Int64"})
 
     return track

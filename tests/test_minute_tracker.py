@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickguard.operators import attention
 from clickguard.plans import attention as tables
 from clickguard.plans import streams
-from clickguard.streaming.state import minute_tracker
+from clickguard.streaming.state import minute_tracker, tracker
 from tests.conftest import data_folder
 
 
@@ -56,3 +56,18 @@ def test_products_of_one_group_keep_their_own_states():
         rows = pd.DataFrame({"goodID": list(minutes), "minute": list(minutes.values()), "rank": 1.0, "times": 7})
         got += [(r.goodID, r.total) for out in minute_tracker(5)((3,), iter([rows]), state) for r in out.itertuples()]
     assert got == [("a", 1), ("b", 1), ("a", 2), ("b", 1), ("a", 3), ("b", 1)]
+
+
+def test_one_call_tracks_and_expires_many_products():
+    """Products are made up for the test; the clock is in milliseconds."""
+    state = SimpleNamespace(exists=False, get=None, hasTimedOut=False, waits=None)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    state.remove = lambda: vars(state).update(exists=False, get=None)
+    state.setTimeoutDuration = lambda wait: vars(state).update(waits=wait)
+    got = []
+    for clock, goods in ((0, "ab"), (400, "bc"), (1000, "b"), (1400, "")):
+        state.getCurrentProcessingTimeMs, state.hasTimedOut = lambda clock=clock: clock, not goods
+        rows = pd.DataFrame({"goodID": list(goods), "rank": 1.0, "times": 7})
+        got.append([(r.goodID, r.total) for out in tracker(1000)((3,), iter([rows]), state) for r in out.itertuples()])
+    assert got == [[("a", 1), ("b", 1)], [("b", 2), ("c", 1)], [("b", 3), ("a", 0)], [("c", 0)]]
+    assert state.get[0] == ["b"] and state.waits == 400
