@@ -14,7 +14,7 @@ import pandas as pd
 
 VISITS = "id int, name string, at long, received long"
 ALERTS = "id int, name string, raised long"
-ALERT_STATE = "times array<long>, raised long"
+ALERT_STATE = "ids array<int>, names array<string>, times array<array<long>>, raised array<long>"
 
 
 def completes_burst(times: list[int], at: int, threshold: int, span: int) -> bool:
@@ -48,23 +48,25 @@ def until_alert(threshold: int, span: int):
 
 
 def burst_alerts(threshold: int, span: int, memory: int | None = None):
-    """The state function for ``groupBy("id", "name").applyInPandasWithState``: one row when a user's burst is complete.
+    """The state function for ``applyInPandasWithState`` over groups of users: one row for each user whose burst is complete.
 
     With ``memory``, visits more than this before the user's latest one are forgotten.
     """
     def alert(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        times, raised = state.get if state.exists else ([], None)
-        if raised is not None:
-            return
-        visits = pd.concat(list(chunks)).sort_values("received", kind="stable")
-        times = list(times)
-        for at, received in zip(visits["at"].tolist(), visits["received"].tolist()):
-            if completes_burst(times, at, threshold, span):
-                state.update(([], received))
-                yield pd.DataFrame({"id": [key[0]], "name": [key[1]], "raised": [received]})
-                return
+        users = {(user, name): (list(times), raised) for user, name, times, raised in zip(*state.get)} if state.exists else {}
+        visits, alerts, seen = pd.concat(list(chunks)).sort_values("received", kind="stable"), [], set()
+        for user, name, at, received in zip(*(visits[c].tolist() for c in ("id", "name", "at", "received"))):
+            times, raised = users.setdefault((user, name), ([], None))
+            if raised is None:
+                seen.add((user, name))
+                if completes_burst(times, at, threshold, span):
+                    users[user, name] = [], received
+                    alerts.append((user, name, received))
         if memory is not None:
-            times = times[bisect_left(times, times[-1] - memory):]
-        state.update((times, None))
+            for user in seen:
+                times, raised = users[user]
+                users[user] = times[bisect_left(times, times[-1] - memory):] if times else times, raised
+        state.update(tuple(map(list, zip(*((*user, *rest) for user, rest in users.items())))))
+        yield pd.DataFrame(alerts, columns=["id", "name", "raised"]).astype({"id": "int32", "name": object, "raised": "int64"})
 
     return alert

@@ -220,7 +220,8 @@ def alert_bursts(lines: DataFrame, names: DataFrame, out: str, checkpoint: str,
     kept = blacklist.exclude_blacklisted(visits, _as_of_now(names), salt_buckets=SALT_BUCKETS).select(
         "id", "name", F.unix_micros("timestamp").alias("at"), F.unix_micros("received").alias("received")).dropna()
     length = duration_us(span)
-    alerts = kept.mapInPandas(until_alert(threshold, length), VISITS).groupBy("id", "name").applyInPandasWithState(
+    grouped = kept.mapInPandas(until_alert(threshold, length), VISITS).select(_state_group("id", "name"), "*").groupBy("part")
+    alerts = grouped.applyInPandasWithState(
         burst_alerts(threshold, length, duration_us(memory) if memory else None), ALERTS, ALERT_STATE, "append", "NoTimeout")
     return _start(alerts.withColumn("raised", F.timestamp_micros("raised")), "append", checkpoint, trigger, None, "parquet", out)
 

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from clickguard.plans.bans import seed_table
 from clickguard.session import ship_package
 from clickguard.sources.replay import replay_in_steps
 from clickguard.streaming import jobs, sinks
-from clickguard.streaming.bursts import completes_burst
+from clickguard.streaming.bursts import burst_alerts, completes_burst
 from clickguard.streaming.frequent_words import fold
 from tests.helpers import at, names, table
 
@@ -160,3 +162,13 @@ def test_live_view_beside_the_ban_writer(spark, scratch, capsys):
     shown = capsys.readouterr().out
     assert len(queries) == 3 and "\t7\teve\t12" in shown and "bob" not in shown and "listed" not in shown
     assert [tuple(r)[:2] for r in sinks.all_rows(spark, f"{scratch}/bans").collect()] == [(7, "eve")]
+
+
+def test_users_of_one_group_raise_their_own_alerts():
+    state, got = SimpleNamespace(exists=False, get=None), []
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    for start in (0, 2, 4):
+        rows = [(user, "u", start * gap + i * gap, start + i) for i in range(2) for user, gap in ((1, 5), (2, 20))]
+        visits = pd.DataFrame(rows, columns=["id", "name", "at", "received"])
+        got += [tuple(r) for out in burst_alerts(3, 30)((9,), iter([visits]), state) for r in out.itertuples(index=False)]
+    assert got == [(1, "u", 2)]
