@@ -21,6 +21,7 @@ from clickguard.functions.time import duration_us
 # Weights of views, dwell seconds, favouriting and purchases in the attention score.
 DEFAULT_WEIGHTS = (0.8, 0.6, 1.0, 1.0)
 DEFAULT_TIMEOUT = "5 minutes"
+PANE_SUMS = "goodID string, pane long, s double, n long"
 
 
 def score(events: DataFrame, weights: tuple[float, float, float, float] = DEFAULT_WEIGHTS,
@@ -68,15 +69,14 @@ def windowed_attention(scored: DataFrame, length: str = "30 seconds", slide: str
     of event time: ``window_start, window_end, goodID, avg, sum``.
 
     On a table, sliding windows are built from panes: events are first summed per
-    product and ``slide``-long pane, and only those pane sums are spread over the
-    ``length / slide`` windows that contain each pane.  Every event is then aggregated
-    once instead of once per window.  Streams (and ``flat=False``) use Spark's sliding
+    product and ``slide``-long pane, and a window adds up the panes in it.  Every event is
+    then aggregated once instead of once per window.  Streams (and ``flat=False``) use Spark's sliding
     ``window``, since a streaming query allows one aggregation.
     """
     if slide and flat and not scored.isStreaming:
         step, span = duration_us(slide), duration_us(length)
         if span % step == 0 and span > step:
-            return _sliding_by_panes(scored, step, span, time_col)
+            return windows_of_panes(pane_sums(scored, step, time_col), step, span)
     win = F.window(time_col, length, slide) if slide else F.window(time_col, length)
     agg = scored.groupBy(win.alias("window"), "goodID").agg(F.avg("rank").alias("avg"),
                                                             F.sum("rank").alias("sum"))
@@ -101,19 +101,35 @@ def leaderboard(scored: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("position") <= top).select("hour", "goodID", "position", "score", "previous")
 
 
-def _sliding_by_panes(scored: DataFrame, step: int, span: int, time_col: str) -> DataFrame:
-    pane = F.window(time_col, f"{step} microseconds").start
-    panes = (scored.where(F.col(time_col).isNotNull())
-             .groupBy(pane.alias("pane"), "goodID")
-             .agg(F.sum("rank").alias("s"), F.count("rank").alias("n")))
-    offsets = F.array(*[F.lit(k * step) for k in range(span // step)])
-    spread = (panes.select("pane", "goodID", "s", "n", F.explode(offsets).alias("back"))
-              .select(F.timestamp_micros(F.unix_micros("pane") - F.col("back")).alias("window_start"),
-                      "goodID", "s", "n"))
-    agg = spread.groupBy("window_start", "goodID").agg(F.sum("s").alias("sum"), F.sum("n").alias("n"))
-    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(span))
-    return agg.select("window_start", end.alias("window_end"), "goodID",
-                      (F.col("sum") / F.col("n")).alias("avg"), "sum")
+def pane_sums(scored: DataFrame, step: int, time_col: str = "times") -> DataFrame:
+    """``goodID, pane, s, n``: sum and number of ranks per product and pane of ``step`` microseconds, counted from 1970."""
+    start = F.unix_micros(F.window(time_col, f"{step} microseconds").start)
+    return (scored.where(F.col(time_col).isNotNull())
+            .groupBy("goodID", F.call_function("div", start, F.lit(step)).alias("pane"))
+            .agg(F.sum("rank").alias("s"), F.count("rank").alias("n")))
+
+
+def windows_of_panes(panes: DataFrame, step: int, span: int) -> DataFrame:
+    """The sliding windows over panes of ``pane_sums``, of which each product has every pane once.
+
+    A window is made by the first pane in it, from the product's panes that follow, so no task
+    has to hold or group all windows, of which there are ``span / step`` times as many as panes.
+    If panes have a flag ``new``, only windows with a new pane are given.
+    """
+    flag = "new" if "new" in panes.columns else F.lit(True).alias("new")
+    length = span // step
+    order = Window.partitionBy("goodID").orderBy("pane")
+    follow = F.collect_list(F.struct("pane", "s", "n", flag)).over(order.rangeBetween(0, length - 1))
+    fresh = F.least(F.coalesce(F.col("pane") - F.lag("pane").over(order), F.lit(length)), F.lit(length))
+    made = (panes.select("goodID", "pane", follow.alias("follow"), fresh.alias("fresh"))
+            .select("goodID", "follow", F.explode(F.sequence(F.col("pane") - F.col("fresh") + 1, "pane")).alias("first"))
+            .select("goodID", "first", F.filter("follow", lambda p: p["pane"] < F.col("first") + length).alias("held"))
+            .where(F.exists("held", lambda p: p["new"]))
+            .select("goodID", (F.col("first") * step).alias("start"),
+                    F.aggregate("held", F.lit(0.0), lambda total, p: total + p["s"]).alias("sum"),
+                    F.aggregate("held", F.lit(0).cast("long"), lambda total, p: total + p["n"]).alias("n")))
+    return made.select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + span).alias("window_end"),
+                       "goodID", (F.col("sum") / F.col("n")).alias("avg"), "sum")
 
 
 def window_messages(windowed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

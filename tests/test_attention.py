@@ -48,6 +48,25 @@ def test_windows_tumbling_and_sliding(spark):
     assert per_product["g1"] == pytest.approx(5 * 24.2) and per_product["g2"] == pytest.approx(5 * 7.5)
 
 
+def plan_of(df):
+    """The nodes of the plan in order, the last step first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sliding_windows_match_a_loop_and_are_not_grouped(spark):
+    minutes = [("a", m) for m in (0, 0, 1, 4, 5, 11, 30)] + [("b", m) for m in (2, 7)]
+    rows = [(good, float(i + 1), hm(13, m, 59)) for i, (good, m) in enumerate(minutes)]
+    sliding = attention.windowed_attention(spark.createDataFrame(rows, "goodID string, rank double, times timestamp"), "5 minutes", "1 minute")
+    want = {}
+    for good, rank, times in rows:
+        for back in range(5):
+            want.setdefault((good, (times.minute - back) % 60), []).append(rank)
+    got = {(r.goodID, r.window_start.minute): (r.avg, r.sum) for r in sliding.collect()}
+    assert got == {k: (sum(v) / len(v), sum(v)) for k, v in want.items()} and sliding.count() == len(want)
+    plan = plan_of(sliding)
+    assert -1 < plan.index("Generate explode") < plan.index("Aggregate")
+
+
 def test_message_format_and_escaping(spark):
     rows = [(hm(13, 0), hm(13, 5), "g2", 5.0, 5.0), (hm(13, 0), hm(13, 5), 'sku-"7', 7.733333333333333, 23.2),
             (hm(13, 0), hm(13, 5), "big", 1.0e7, 2.5e-7)]
