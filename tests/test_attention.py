@@ -67,6 +67,11 @@ def test_sliding_windows_match_a_loop_and_are_not_grouped(spark):
     assert -1 < plan.index("Generate explode") < plan.index("Aggregate")
 
 
+def test_curve_messages_are_made_from_windows_that_are_not_grouped(spark):
+    plan = plan_of(attention.window_messages(attention.windowed_attention(scored(spark), "5 minutes", "1 minute")))
+    assert -1 < plan.index("Generate explode") < plan.index("Aggregate")
+
+
 def test_message_format_and_escaping(spark):
     rows = [(hm(13, 0), hm(13, 5), "g2", 5.0, 5.0), (hm(13, 0), hm(13, 5), 'sku-"7', 7.733333333333333, 23.2),
             (hm(13, 0), hm(13, 5), "big", 1.0e7, 2.5e-7)]
