@@ -285,13 +285,42 @@ def windowed_attention(records: DataFrame, out: str, checkpoint: str, length: st
                        slide: str | None = None, trigger: dict | None = None,
                        on_error: str = "drop") -> StreamingQuery:
     """Keep mean and sum of scores per product and window up to date (update mode, no
-    watermark, so late events still update their window)."""
+    watermark, so late events still update their window).
+
+    Sliding windows that are made of whole slides are computed from sums per product and slide (see ``_sliding_attention``)."""
+    if slide and duration_us(length) % duration_us(slide) == 0 and length != slide:
+        return _sliding_attention(_scored(records, on_error), out, checkpoint, duration_us(slide), duration_us(length), trigger)
     agg = attention.windowed_attention(_scored(records, on_error), length, slide, flat=False)
     flat = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "goodID", "avg", "sum")
     return _start(flat, "update", checkpoint, trigger, None, sinks.epoch_writer(out))
 
 
+def _sliding_attention(scored: DataFrame, out: str, checkpoint: str, step: int, span: int, trigger: dict | None) -> StreamingQuery:
+    """Emit the sliding windows that each micro-batch changes.
+
+    Every epoch keeps its sums per product and pane of ``step`` microseconds next to ``out``, divided by day. Later ones read
+    those of their own products and days, so the job holds no windows, which are several times as many as the events.
+    """
+    kept, reach = f"{out}-panes", span // step - 1
+    day = F.floor(F.col("pane") * step / 86_400_000_000)
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{kept}/{sinks.EPOCH}={epoch_id}"
+        sinks.write_once(attention.pane_sums(batch, step).withColumn("day", day), path, "day")
+        panes = new = spark.read.schema(f"{attention.PANE_SUMS}, day long").parquet(path)
+        if epoch_id:
+            near = F.explode(F.array(F.col("day"), *[F.floor((F.col("pane") + back) * step / 86_400_000_000) for back in (-reach, reach)]))
+            days = [r.day for r in new.select(near.alias("day")).distinct().collect()]
+            known = spark.read.schema(f"{attention.PANE_SUMS}, {sinks.EPOCH} long, day long").parquet(kept) \
+                .where((F.col(sinks.EPOCH) < epoch_id) & F.col("day").isin(days)).join(new.select("goodID").distinct(), "goodID", "left_semi")
+            panes = new.withColumn("new", F.lit(True)).unionByName(known.drop(sinks.EPOCH).withColumn("new", F.lit(False))) \
+                .groupBy("goodID", "pane").agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("new").alias("new"))
+        sinks.epoch_writer(out)(attention.windows_of_panes(panes, step, span), epoch_id)
+
+    return _start(scored, "append", checkpoint, trigger, None, each)
+
+
 def attention_curve(records: DataFrame, out: str, checkpoint: str, length: str = "5 minutes", slide: str = "1 minute",
                     memory: str = "1 day", trigger: dict | None = None, on_error: str = "drop") -> StreamingQuery:
     """Like ``windowed_attention`` with sliding windows, from one sum per product and ``slide`` in state of fixed size.

@@ -166,6 +166,19 @@ def test_update_mode_resume_matches_the_table_form(spark, scratch):
     assert got == want and len(got) == 18
 
 
+def test_sliding_stream_emits_changed_windows_only(spark, scratch):
+    """Products are made up for the test; the late event comes two days after its window began."""
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    first = 1528329590000  # ten seconds before midnight
+    for turn, events in enumerate(([("a", 0), ("b", 0), ("a", 172_800_000)], [("a", 60_000)])):
+        product_folder(spark, src, [[f"{good}::10::0::0::0::{first + ms}" for good, ms in events]])
+        query = jobs.windowed_attention(replay(spark, src, PRODUCTS), out, f"{scratch}/ckpt", "5 minutes", "1 minute", trigger={"availableNow": True})
+        run_to_end(query)
+        assert not query.lastProgress["stateOperators"]
+    rows = spark.read.parquet(out).where("epoch = 1").orderBy("window_start").collect()
+    assert [(r.goodID, r.sum, r.avg) for r in rows] == [("a", 16.0, 8.0)] * 4 + [("a", 8.0, 8.0)]
+
+
 def test_scripted_ban_scenario(spark, scratch):
     src = f"{scratch}/in"
     table_path = seed_table(spark.createDataFrame([(2, "bob")], "black_id int, black_name string"), f"{scratch}/bl")
