@@ -134,7 +134,7 @@ def parse_product_events(records: DataFrame, keep: tuple[str, ...] = ("partition
     """
     text = F.col(value_col).cast("string")
     parts = F.split(text, PRODUCT_SEPARATOR, -1)
-    valid = text.rlike(VALID_PRODUCT_LINE) & F.get(parts, 5).try_cast("bigint").isNotNull()
+    valid = _valid_product(text)
     if on_error == "null":
         parts = F.when(valid, parts)
         kept = records
@@ -148,6 +148,12 @@ def parse_product_events(records: DataFrame, keep: tuple[str, ...] = ("partition
                        times.alias("times"))
 
 
+def _valid_product(text: Column) -> Column:
+    """Whether a product payload (as text) is a valid event; null for a null payload."""
+    millis = F.get(F.split(text, PRODUCT_SEPARATOR, -1), 5)
+    return text.rlike(VALID_PRODUCT_LINE) & millis.try_cast("bigint").isNotNull()
+
+
 def product_record_reason(text: Column) -> Column:
     """Why a product payload (as text) is not a valid event, or null when it is valid:
     'null_value', 'field_count' (other than six fields) or 'bad_number'."""
@@ -163,8 +169,11 @@ def product_record_reason(text: Column) -> Column:
 def product_record_problems(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
                             value_col: str = "value") -> DataFrame:
     """Records that are not valid product events, with ``value`` as text and a ``reason``:
-    'null_value', 'field_count' (other than six fields) or 'bad_number'."""
+    'null_value', 'field_count' (other than six fields) or 'bad_number'.
+
+    Valid records are left out by their whole line first, so only the others are taken apart."""
     text = F.col(value_col).cast("string")
-    return (records.select(*[F.col(k) for k in keep], text.alias(value_col),
+    invalid = records.where(~F.coalesce(_valid_product(text), F.lit(False)))
+    return (invalid.select(*[F.col(k) for k in keep], text.alias(value_col),
                            product_record_reason(text).alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -44,7 +44,7 @@ SALT_BUCKETS = 16
 STATE_GROUPS = 128
 #: Timers and large state need this store.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ARCHIVE = "digest string, partition int, offset long, goodID string, browNum double, stayTime double, isColl double, buyNum double, times timestamp"
+ARCHIVE = "digest binary, partition int, offset long, goodID string, browNum double, stayTime double, isColl double, buyNum double, times timestamp"
 KEPT_VISITS = "id int, name string, timestamp timestamp"
 
 
@@ -429,17 +429,19 @@ def archive_products(records: DataFrame, out: str, rejected_out: str, checkpoint
     Copies name the same day, so each batch is compared only with what the table has of its own days.
     Records must arrive in order of broker time for the earliest copy to stay.
     """
-    digest = F.sha2(F.concat(F.when(F.col("key").isNull(), F.lit(b"0")).otherwise(F.concat(F.lit(b"1"), F.sha2("key", 256).cast("binary"))), "value"), 256)
+    digest = F.unhex(F.sha2(F.concat(F.when(F.col("key").isNull(), F.lit(b"0")).otherwise(F.concat(F.lit(b"1"), F.sha2("key", 256).cast("binary"))), "value"), 256))
     columns = ("partition", "offset", "timestamp", "digest")
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        batch, spark = batch.withColumn("digest", digest), batch.sparkSession
-        events = parsing.parse_product_events(batch, keep=columns)
+        spark = batch.sparkSession
+        events = parsing.parse_product_events(batch.withColumn("digest", digest), keep=columns)
         days = events.withColumn("event_day", F.expr("date_from_unix_date(cast(floor(unix_micros(times) / 86400000000) AS int))"))
         rest = [c for c in days.columns if c != "digest"]
         first = days.groupBy("digest").agg(F.min_by(F.struct(*rest), F.struct("timestamp", "partition", "offset")).alias("first")).select("digest", "first.*")
         if epoch_id:
-            known = spark.read.schema(f"{ARCHIVE}, {sinks.EPOCH} int, event_day date").parquet(out).where(F.col(sinks.EPOCH) < epoch_id)
+            own_days = [r.event_day for r in days.select("event_day").distinct().collect()]
+            known = spark.read.schema(f"{ARCHIVE}, {sinks.EPOCH} int, event_day date").parquet(out) \
+                .where((F.col(sinks.EPOCH) < epoch_id) & F.col("event_day").isin(own_days))
             first = first.join(known.select("event_day", "digest"), ["event_day", "digest"], "left_anti")
         sinks.write_once(first.selectExpr(*[c.split()[0] for c in ARCHIVE.split(", ")], "event_day"), f"{out}/{sinks.EPOCH}={epoch_id}", "event_day")
         sinks.write_once(parsing.product_record_problems(batch), f"{rejected_out}/{sinks.EPOCH}={epoch_id}")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -181,3 +182,20 @@ def test_users_of_one_group_raise_their_own_alerts():
         visits = pd.DataFrame(rows, columns=["id", "name", "at", "received"])
         got += [tuple(r) for out in burst_alerts(3, 30)((9,), iter([visits]), state) for r in out.itertuples(index=False)]
     assert got == [(1, "u", 2)]
+
+
+def test_archive_reads_only_the_days_of_a_batch(spark, scratch):
+    """The events, and the damage to the first day's files, are made up for the test."""
+    schema = "partition int, offset long, timestamp timestamp, key binary, value binary"
+    for turn in range(2):
+        events = [f"a::1::2::0::0::{(turn + 1) * 86_400_000}".encode()] * 2 + [b"made up"]
+        rows = [(0, 3 * turn + i, at(turn * 86400 + i), None, value) for i, value in enumerate(events)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{turn}")
+        records = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        jobs.archive_products(records, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ckpt", {"availableNow": True}).awaitTermination()
+        if not turn:
+            for file in Path(scratch, "out/epoch=0/event_day=1970-01-02").glob("*.parquet"):
+                file.with_name(f".{file.name}.crc").unlink()
+                file.write_bytes(b"damaged")
+    assert [r.offset for r in spark.read.schema(jobs.ARCHIVE).parquet(f"{scratch}/out/epoch=1").collect()] == [3]
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/bad").collect()) == [2, 5]
