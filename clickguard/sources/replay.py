@@ -12,6 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+#: A file is read by few tasks, so a long step is divided into files of so many rows.
+ROWS_PER_FILE = 200_000
+
 
 def replay_in_steps(rows: DataFrame, step: Column, path: str,
                     start: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]]) -> None:
@@ -24,7 +27,8 @@ def replay_in_steps(rows: DataFrame, step: Column, path: str,
     spark = rows.sparkSession
     staged, feed = f"{path}/staged", f"{path}/feed"
     numbered = rows.withColumn("step", step.cast("long"))
-    numbered.repartitionByRange("step", *rows.columns[:1]).write.partitionBy("step").parquet(staged)
+    numbered.repartitionByRange("step", *rows.columns[:1]).write.option("maxRecordsPerFile", ROWS_PER_FILE) \
+        .partitionBy("step").parquet(staged)
     hadoop = spark._jvm.org.apache.hadoop.fs
     files = hadoop.Path(staged).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     files.mkdirs(hadoop.Path(feed))

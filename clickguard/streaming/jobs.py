@@ -25,7 +25,7 @@ from clickguard.streaming import sinks
 from clickguard.streaming.bursts import ALERT_STATE, ALERTS, VISITS, burst_alerts, until_alert
 from clickguard.streaming.frequent_words import PARTIAL_COUNTS, SUMMARY_ROWS, SUMMARY_STATE, combine_words, frequent_words
 from clickguard.streaming.pane_ring import PANES, RING_STATE, WINDOW_ROWS, combine_panes, pane_ring
-from clickguard.streaming.product_timers import TIMED_INPUT, TIMED_OUTPUT, TimedAttention, combine_minutes
+from clickguard.streaming.product_timers import TIMED_INPUT, TIMED_OUTPUT, TIMED_STATE, combine_minutes, timed_attention
 from clickguard.streaming.state import (
     MINUTE_OUTPUT_SCHEMA,
     MINUTE_STATE_SCHEMA,
@@ -418,7 +418,8 @@ def track_attention_by_timer(records: DataFrame, out: str, checkpoint: str, time
         "goodID", F.floor(F.unix_seconds("timestamp") / 60).alias("minute"), "rank", F.unix_micros("times").alias("times"),
         F.unix_micros("timestamp").alias("clock"))
     timed = scored.mapInPandas(combine_minutes, TIMED_INPUT).withColumn("clock", F.timestamp_micros("clock")).withWatermark("clock", "0 seconds")
-    tracked = timed.groupBy("goodID").transformWithStateInPandas(TimedAttention(timeout_minutes), TIMED_OUTPUT, "Update", "EventTime")
+    tracked = timed.select(_state_group("goodID"), "*").groupBy("part").applyInPandasWithState(
+        timed_attention(timeout_minutes), TIMED_OUTPUT, TIMED_STATE, "update", "EventTimeTimeout")
     return _start(tracked.withColumn("times", F.timestamp_micros("times")), "update", checkpoint, trigger, None, sinks.epoch_writer(out))
 
 

@@ -1,8 +1,9 @@
-"""Attention state per product that expires by a registered timer, on the clock of the topic.
+"""Attention state per product that expires by a timer, on the clock of the topic.
 
 The state's batches are minutes of broker time, and so is the timer's clock: the latest record of
 earlier batches, valid or not.  An idle product expires when other records move that clock, or at the end
 of the stream, without a record of its own.  The state can be read from the checkpoint once the job has stopped.
+A key of the state is a group of products, whose timer is set to the earliest deadline among them.
 """
 
 from __future__ import annotations
@@ -11,10 +12,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-STATE_NAME = "attention"
-TIMED_STATE = "nowData double, total double, times long, start long, kept boolean"
+TIMED_STATE = "goodIDs array<string>, nows array<double>, totals array<double>, times array<long>, minutes array<long>, kept array<boolean>"
 TIMED_INPUT = "goodID string, minute long, rank double, times long, clock long"
 TIMED_OUTPUT = "goodID string, minute long, nowData double, total double, times long"
 MINUTE_MS = 60_000
@@ -34,53 +33,47 @@ def combine_minutes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.assign(clock=batch["clock"].max())[["goodID", "minute", "rank", "times", "clock"]]
 
 
-class TimedAttention(StatefulProcessor):
-    """Starts with a product's first minute; expires ``timeout`` minutes later unless the product is seen again by then.
+def timed_attention(timeout: int):
+    """The state function for ``applyInPandasWithState`` over groups of products, with an event-time timeout.
 
-    A product seen again in time is kept for good.  Minutes must arrive in order, each in one batch.
+    A product's state starts with its first minute and expires ``timeout`` minutes later unless the product is seen
+    again by then; in that case it is kept for good.  Minutes must arrive in order, each in one batch.
     """
 
-    def __init__(self, timeout: int):
-        self.timeout = timeout
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(STATE_NAME, TIMED_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] is None:
-            return
-        minutes: dict = {}
-        for chunk in rows:
-            for minute, rank, times in zip(chunk["minute"].tolist(), chunk["rank"].tolist(), chunk["times"].tolist()):
-                now, first = minutes.get(minute, (0.0, times))
-                minutes[minute] = now + rank, min(first, times)
-        now, total, times, start, kept = self.state.get() if self.state.exists() else (0.0, 0.0, None, None, False)
-        before, out = None if kept else start, []
-        for minute, (now, first) in sorted(minutes.items()):
-            if start is None or (not kept and minute > start + self.timeout):
-                total, times, start = 0.0, first, minute
-            total, kept = total + now, kept or minute > start
-            out.append((key[0], minute, now, total, times))
-        self.state.update((float(now), float(total), int(times), int(start), bool(kept)))
-        after = None if kept else start
-        if before != after:
-            if before is not None:
-                self.handle.deleteTimer((before + self.timeout) * MINUTE_MS)
-            if after is not None:
-                self.handle.registerTimer((after + self.timeout) * MINUTE_MS)
-        yield pd.DataFrame(out, columns=["goodID", "minute", "nowData", "total", "times"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.state.clear()
-        yield pd.DataFrame({"goodID": [key[0]], "minute": [expiredTimerInfo.getExpiryTimeInMs() // MINUTE_MS], "nowData": [0.0], "total": [0.0],
-                            "times": pd.array([None], "Int64")})
-
-    def close(self) -> None:
-        pass
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        clock, columns = state.getCurrentWatermarkMs(), ["goodID", "now", "total", "times", "minute", "kept"]
+        rows = pd.DataFrame(dict(zip(columns, state.get if state.exists else [[]] * 6))).assign(new=False)
+        if not state.hasTimedOut:
+            seen = pd.concat(list(chunks)).dropna(subset=["goodID"]).groupby(["goodID", "minute"]) \
+                .agg(now=("rank", "sum"), times=("times", "min")).reset_index()
+            seen = seen.assign(total=seen["now"], kept=False, new=True)
+            rows = pd.concat([rows, seen]) if len(rows) else seen
+        # The state so far comes first, as if it were one minute; each minute of a product that is not kept starts a new state.
+        rows = rows.sort_values(["goodID", "new", "minute"], ignore_index=True)
+        again = rows["goodID"].eq(rows["goodID"].shift())
+        rows["kept"] = (rows["kept"].astype(bool) | (again & (rows["minute"].diff() <= timeout))).groupby(rows["goodID"]).cummax()
+        states = rows.groupby((~rows["kept"] | ~again).cumsum())
+        rows["total"], rows["times"] = states["total"].cumsum(), states["times"].transform("first")
+        held = rows.drop_duplicates("goodID", keep="last")
+        expired = ~held["kept"] & ((held["minute"] + timeout) * MINUTE_MS <= clock)
+        gone, held = held[expired], held[~expired]
+        if len(held):
+            state.update(tuple(held[c].tolist() for c in columns))
+        elif state.exists:
+            state.remove()
+        waiting = held.loc[~held["kept"], "minute"]
+        if len(waiting):
+            # A timeout is due once the clock has passed it, a deadline as soon as the clock reaches it.
+            state.setTimeoutTimestamp((int(waiting.min()) + timeout) * MINUTE_MS - 1)
+        for part in (rows[rows["new"]], gone.assign(minute=gone["minute"] + timeout, now=0.0, total=0.0, times=None)):
+            if len(part):
+                yield part[["goodID", "minute", "now", "total", "times"]].rename(columns={"now": "nowData"}).astype({"times": "Int64"})
+
+    return track
 
 
 def saved_attention(spark: SparkSession, checkpoint: str) -> DataFrame:
     """``goodID, nowData, total, times`` of every product that a stopped job still tracks, from its checkpoint, which stays as it is."""
-    saved = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
-    return saved.selectExpr("key.goodID", "value.nowData", "value.total", "timestamp_micros(value.times) AS times")
+    groups = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
+    products = groups.selectExpr("inline(arrays_zip(goodIDs, nows, totals, times))")
+    return products.selectExpr("goodIDs AS goodID", "nows AS nowData", "totals AS total", "timestamp_micros(times) AS times")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickguard.operators import attention
 from clickguard.plans import attention as tables
 from clickguard.plans import streams
+from clickguard.streaming.product_timers import timed_attention
 from clickguard.streaming.state import minute_tracker, tracker
 from tests.conftest import data_folder
 
@@ -71,3 +72,21 @@ def test_one_call_tracks_and_expires_many_products():
         got.append([(r.goodID, r.total) for out in tracker(1000)((3,), iter([rows]), state) for r in out.itertuples()])
     assert got == [[("a", 1), ("b", 1)], [("b", 2), ("c", 1)], [("b", 3), ("a", 0)], [("c", 0)]]
     assert state.get[0] == ["b"] and state.waits == 400
+
+
+def test_one_call_times_many_products():
+    """Products and minutes are made up for the test; each step has the minutes of its products and the clock of the step before."""
+    state = SimpleNamespace(exists=False, get=None, waits=None)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    state.remove = lambda: vars(state).update(exists=False, get=None)
+    state.setTimeoutTimestamp = lambda at: vars(state).update(waits=at)
+    got = []
+    steps = [([("a", 0), ("b", 0), ("c", 0), ("c", 9), (None, 0)], 0), ([("a", 10), ("a", 15), ("d", 12)], 9), ([("a", 90)], 16), ([], 17)]
+    for seen, clock in steps:
+        state.getCurrentWatermarkMs, state.hasTimedOut = lambda clock=clock: clock * 60_000, not seen
+        rows = pd.DataFrame({"goodID": [g for g, _ in seen], "minute": [m for _, m in seen], "rank": 1.0, "times": [m for _, m in seen]})
+        got.append([tuple(r)[:4] for out in timed_attention(5)((3,), iter([rows]), state) for r in out.itertuples(index=False)])
+    assert got == [[("a", 0, 1, 1), ("b", 0, 1, 1), ("c", 0, 1, 1), ("c", 9, 1, 1)],
+                   [("a", 10, 1, 1), ("a", 15, 1, 2), ("d", 12, 1, 1), ("b", 5, 0, 0)],
+                   [("a", 90, 1, 3), ("c", 14, 0, 0)], [("d", 17, 0, 0)]]
+    assert state.get == (["a"], [1], [3], [10], [90], [True]) and state.waits == 17 * 60_000 - 1
