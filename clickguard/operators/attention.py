@@ -76,7 +76,9 @@ def windowed_attention(scored: DataFrame, length: str = "30 seconds", slide: str
     if slide and flat and not scored.isStreaming:
         step, span = duration_us(slide), duration_us(length)
         if span % step == 0 and span > step:
-            return windows_of_panes(pane_sums(scored, step, time_col), step, span)
+            # A fixed number of parts, not merged into larger ones, keeps the memory of a task small while it sorts its products.
+            panes = pane_sums(scored, step, time_col, spread=True).repartition(_shuffle_partitions(scored), "goodID")
+            return windows_of_panes(panes, step, span)
     win = F.window(time_col, length, slide) if slide else F.window(time_col, length)
     agg = scored.groupBy(win.alias("window"), "goodID").agg(F.avg("rank").alias("avg"),
                                                             F.sum("rank").alias("sum"))
@@ -101,12 +103,21 @@ def leaderboard(scored: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("position") <= top).select("hour", "goodID", "position", "score", "previous")
 
 
-def pane_sums(scored: DataFrame, step: int, time_col: str = "times") -> DataFrame:
-    """``goodID, pane, s, n``: sum and number of ranks per product and pane of ``step`` microseconds, counted from 1970."""
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def pane_sums(scored: DataFrame, step: int, time_col: str = "times", spread: bool = False) -> DataFrame:
+    """``goodID, pane, s, n``: sum and number of ranks per product and pane of ``step`` microseconds, counted from 1970.
+
+    Most panes hold a single event, so summing before the shuffle saves little, yet keeps a task's whole share of the table in
+    memory.  With ``spread``, events are first dealt over all shuffle partitions, and each task sums only its own panes.
+    """
     start = F.unix_micros(F.window(time_col, f"{step} microseconds").start)
-    return (scored.where(F.col(time_col).isNotNull())
-            .groupBy("goodID", F.call_function("div", start, F.lit(step)).alias("pane"))
-            .agg(F.sum("rank").alias("s"), F.count("rank").alias("n")))
+    events = scored.where(F.col(time_col).isNotNull()).select("goodID", F.call_function("div", start, F.lit(step)).alias("pane"), "rank")
+    if spread:
+        events = events.repartition(_shuffle_partitions(scored), "goodID", "pane")
+    return events.groupBy("goodID", "pane").agg(F.sum("rank").alias("s"), F.count("rank").alias("n"))
 
 
 def windows_of_panes(panes: DataFrame, step: int, span: int) -> DataFrame:

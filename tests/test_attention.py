@@ -72,6 +72,12 @@ def test_curve_messages_are_made_from_windows_that_are_not_grouped(spark):
     assert -1 < plan.index("Generate explode") < plan.index("Aggregate")
 
 
+def test_curve_sums_only_after_events_are_dealt_out(spark):
+    """No task may hold sums for all the products and minutes in its share of the table."""
+    plan = plan_of(attention.window_messages(attention.windowed_attention(scored(spark), "5 minutes", "1 minute")))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_message_format_and_escaping(spark):
     rows = [(hm(13, 0), hm(13, 5), "g2", 5.0, 5.0), (hm(13, 0), hm(13, 5), 'sku-"7', 7.733333333333333, 23.2),
             (hm(13, 0), hm(13, 5), "big", 1.0e7, 2.5e-7)]
